@@ -199,8 +199,15 @@ def dispense_rows(valid: DataFrame) -> DataFrame:
 
 
 def dedup_order() -> list[Column]:
-    """Latest create date, then greatest operation (null lowest), then first position."""
-    return [F.col("messageCreateDate"), F.col("operation"), -F.col("position")]
+    """Latest create date, then greatest operation (null lowest), then first position.
+
+    Ties beyond that (the same message in several envelopes) go to the greatest
+    (source_file, line) so the choice never depends on row order.
+    """
+    return [
+        F.col("messageCreateDate"), F.col("operation"), -F.col("position"),
+        F.col("source_file"), F.col("line_sha256"),
+    ]
 
 
 def dedup_dispenses(rows: DataFrame) -> DataFrame:
