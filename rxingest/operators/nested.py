@@ -71,6 +71,8 @@ def align_column(c: Column, src: T.DataType, dst: T.DataType) -> Column:
     if isinstance(src, T.NullType):
         return F.lit(None).cast(dst)
     if isinstance(dst, T.StringType):
+        if isinstance(src, (T.TimestampType, T.TimestampNTZType)):
+            return F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss")
         if _is_scalar(src):
             return c.cast("string")
         return F.to_json(c)
