@@ -318,7 +318,8 @@ def _publish_and_read(spark: SparkSession, df: DataFrame, name: str, batch_date:
 
 def table_messages(spark: SparkSession, tables_dir: str, batch_date: str | None = None) -> DataFrame:
     """The messages table: one row per dispense with a patient key, written and read back."""
-    return _publish_and_read(spark, tables.messages_table(M.dispenses(spark, tables_dir)), MESSAGES, batch_date)
+    d = M.dispenses(spark, tables_dir, *tables.MESSAGE_COLUMNS)
+    return _publish_and_read(spark, tables.messages_table(d), MESSAGES, batch_date)
 
 
 def table_patient(spark: SparkSession, tables_dir: str, batch_date: str | None = None) -> DataFrame:
@@ -340,25 +341,28 @@ def table_product(spark: SparkSession, tables_dir: str, batch_date: str | None =
 
 def table_hcparty(spark: SparkSession, tables_dir: str, batch_date: str | None = None) -> DataFrame:
     """The care-party table, written and read back."""
-    return _publish_and_read(spark, tables.hcparty_table(M.dispenses(spark, tables_dir)), HCPARTY, batch_date)
+    d = M.dispenses(spark, tables_dir, *tables.KEY_COLUMNS, "hcparty")
+    return _publish_and_read(spark, tables.hcparty_table(d), HCPARTY, batch_date)
 
 
 def table_metadata(spark: SparkSession, tables_dir: str, batch_date: str | None = None) -> DataFrame:
     """The event-metadata table, written and read back."""
-    return _publish_and_read(spark, tables.metadata_table(M.dispenses(spark, tables_dir)), METADATA, batch_date)
+    d = M.dispenses(spark, tables_dir, *tables.KEY_COLUMNS, "metaData")
+    return _publish_and_read(spark, tables.metadata_table(d), METADATA, batch_date)
 
 
 def table_care_activities(spark: SparkSession, tables_dir: str, batch_date: str | None = None) -> DataFrame:
     """The event care-activities table, written and read back."""
     return _publish_and_read(
-        spark, tables.care_activities_table(M.dispenses(spark, tables_dir)), CARE, batch_date
+        spark, tables.care_activities_table(M.dispenses(spark, tables_dir, *tables.KEY_COLUMNS, "drugRelatedProblem")),
+        CARE, batch_date,
     )
 
 
 def sink_parquet_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the messages table to a folder twice (replacing) and read back what is there."""
     path = f"{storage.new_run_dir(spark, 'outputs')}/{MESSAGES}"
-    d = tables.messages_table(M.dispenses(spark, tables_dir))
+    d = tables.messages_table(M.dispenses(spark, tables_dir, *tables.MESSAGE_COLUMNS))
     sinks.sink_parquet(d.limit(0), path)
     sinks.sink_parquet(d, path)
     return spark.read.parquet(path)
@@ -367,7 +371,7 @@ def sink_parquet_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sink_catalog_table_query(spark: SparkSession, tables_dir: str, database: str = "bronze",
                              table: str = "messages") -> DataFrame:
     """Publish the messages table as ``bronze.messages`` and read it back from the catalog."""
-    d = tables.messages_table(M.dispenses(spark, tables_dir))
+    d = tables.messages_table(M.dispenses(spark, tables_dir, *tables.MESSAGE_COLUMNS))
     name = sinks.sink_catalog_table(spark, d, database, table)
     return spark.table(name)
 

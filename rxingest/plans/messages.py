@@ -43,9 +43,25 @@ def xsd_catalog(spark: SparkSession, tables_dir: str) -> XsdCatalog:
     return XsdCatalog.from_table(df, profile.TYPE_OVERRIDES).ship(spark)
 
 
+def spread_for_parsing(lines: DataFrame, per_core: int = 4) -> DataFrame:
+    """Give the CPU-heavy decode/validate/parse stage at least ``per_core`` tasks per core.
+
+    Landed lines arrive in few, large splits when the input is a handful of
+    files; the parse then runs on a few cores.  A round-robin repartition fixes
+    that.  Inputs that already have enough splits (any large input) pass
+    through untouched, so no shuffle is added where the scan is wide enough.
+    """
+    if lines.isStreaming:
+        return lines
+    want = lines.sparkSession.sparkContext.defaultParallelism * per_core
+    if lines.rdd.getNumPartitions() >= want:
+        return lines
+    return lines.repartition(want)
+
+
 def decode_envelopes(lines: DataFrame) -> DataFrame:
     """Envelope fields plus status, decoded ``xml``, ``stripped`` text, ``version`` and route."""
-    env = landing.parse_envelopes(lines)
+    env = landing.parse_envelopes(spread_for_parsing(lines))
     status = P.payload_status(F.col("malformed"), F.col("smc"))
     df = env.withColumn("status", status)
     ok = F.col("status") == P.OK
@@ -215,6 +231,20 @@ def dedup_dispenses(rows: DataFrame) -> DataFrame:
     return keep_latest(rows, list(profile.DISPENSE_KEY), dedup_order())
 
 
-def dispenses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The dispense table of all days as one batch."""
-    return dedup_dispenses(dispense_rows(valid_messages(validated_envelopes(spark, tables_dir))))
+ORDER_COLUMNS = ("messageCreateDate", "operation", "position", "source_file", "line_sha256")
+
+
+def dispenses(spark: SparkSession, tables_dir: str, *columns: str | Column) -> DataFrame:
+    """The dispense table of all days as one batch.
+
+    With ``columns``, only those (plus key and ordering columns) travel through
+    the dedup shuffle.  The winner rule ends in (source_file, line), which pins
+    down one envelope line, so pruning never changes which row wins.
+    """
+    rows = dispense_rows(valid_messages(validated_envelopes(spark, tables_dir)))
+    if columns:
+        names = [c for c in columns if isinstance(c, str)]
+        extra = [c for c in columns if not isinstance(c, str)]
+        keep = list(dict.fromkeys([*profile.DISPENSE_KEY, *ORDER_COLUMNS, *names]))
+        rows = rows.select(*keep, *extra)
+    return dedup_dispenses(rows)

@@ -23,20 +23,25 @@ def _count() -> Column:
     return F.count(F.lit(1))
 
 
-def _dispenses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.dispenses(spark, tables_dir)
+def _dispenses(spark: SparkSession, tables_dir: str, *columns) -> DataFrame:
+    """Deduplicated dispenses carrying only the columns a report needs."""
+    return M.dispenses(spark, tables_dir, *columns)
 
 
 def pharmacy_dispense_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products each pharmacy dispensed with and without prescription, each dispense once."""
-    return _dispenses(spark, tables_dir).groupBy("nihiiPharmacyNumber", "dispensedWithPrescription").agg(
+    return _dispenses(spark, tables_dir, "nihiiPharmacyNumber", "dispensedWithPrescription").groupBy(
+        "nihiiPharmacyNumber", "dispensedWithPrescription"
+    ).agg(
         _count().alias("dispenses")
     )
 
 
 def daily_dispenses_by_pharmacy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dispenses, sessions, packs and prescribed dispenses per pharmacy and UTC session day."""
-    d = _dispenses(spark, tables_dir).withColumn("session_day", utc_date(F.col("sessionDateTime")))
+    d = _dispenses(
+        spark, tables_dir, "nihiiPharmacyNumber", "sessionDateTime", "quantity", "dispensedWithPrescription"
+    ).withColumn("session_day", utc_date(F.col("sessionDateTime")))
     return d.groupBy("nihiiPharmacyNumber", "session_day").agg(
         _count().alias("dispenses"),
         F.count_distinct("sessionID").alias("sessions"),
@@ -47,7 +52,9 @@ def daily_dispenses_by_pharmacy(spark: SparkSession, tables_dir: str) -> DataFra
 
 def top_pharmacies(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k pharmacies with the most dispenses (ties broken by pharmacy number)."""
-    counts = _dispenses(spark, tables_dir).groupBy("nihiiPharmacyNumber").agg(_count().alias("dispenses"))
+    counts = _dispenses(spark, tables_dir, "nihiiPharmacyNumber").groupBy("nihiiPharmacyNumber").agg(
+        _count().alias("dispenses")
+    )
     top = counts.orderBy(F.desc("dispenses"), F.asc("nihiiPharmacyNumber")).limit(k)
     w = Window.orderBy(F.desc("dispenses"), F.asc("nihiiPharmacyNumber"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "nihiiPharmacyNumber", "dispenses")
@@ -55,7 +62,7 @@ def top_pharmacies(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFra
 
 def top_products(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The k product codes with the most packs dispensed."""
-    counts = _dispenses(spark, tables_dir).groupBy("cnk").agg(
+    counts = _dispenses(spark, tables_dir, "cnk", "quantity", "nihiiPharmacyNumber").groupBy("cnk").agg(
         F.sum(F.col("quantity").cast("bigint")).alias("packs"),
         _count().alias("dispenses"),
         F.count_distinct("nihiiPharmacyNumber").alias("pharmacies"),
@@ -70,8 +77,11 @@ def top_products(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame
 
 def magistral_signature_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each magistral recipe is dispensed and by how many pharmacies."""
-    compounds = F.col("product.description.magistralPreparation.compound")
-    d = _dispenses(spark, tables_dir).select(
+    compounds = F.col("compounds")
+    d = _dispenses(
+        spark, tables_dir, "nihiiPharmacyNumber",
+        F.col("product.description.magistralPreparation.compound").alias("compounds"),
+    ).select(
         "nihiiPharmacyNumber",
         K.compound_signature(compounds).alias("compoundsID"),
         K.list_size(compounds).alias("components"),
@@ -85,7 +95,9 @@ def magistral_signature_counts(spark: SparkSession, tables_dir: str) -> DataFram
 
 def prescriber_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per prescriber: dispenses, patients, pharmacies, first and last session."""
-    d = _dispenses(spark, tables_dir).where(F.col("prescriber_id").isNotNull())
+    d = _dispenses(
+        spark, tables_dir, "prescriber_id", "patient", "nihiiPharmacyNumber", "sessionDateTime"
+    ).where(F.col("prescriber_id").isNotNull())
     return d.groupBy("prescriber_id").agg(
         _count().alias("dispenses"),
         F.count_distinct("patient").alias("patients"),
@@ -97,7 +109,10 @@ def prescriber_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def patient_dispense_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per patient: dispenses, sessions, pharmacies, prescribed, packs and period."""
-    d = _dispenses(spark, tables_dir).where(F.col("patient").isNotNull())
+    d = _dispenses(
+        spark, tables_dir, "patient", "nihiiPharmacyNumber", "dispensedWithPrescription", "quantity",
+        "sessionDateTime",
+    ).where(F.col("patient").isNotNull())
     return d.groupBy("patient").agg(
         _count().alias("dispenses"),
         F.count_distinct("sessionID").alias("sessions"),
@@ -111,7 +126,9 @@ def patient_dispense_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unprescribed_share_by_pharmacy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each pharmacy's dispenses sold without prescription."""
-    agg = _dispenses(spark, tables_dir).groupBy("nihiiPharmacyNumber").agg(
+    agg = _dispenses(spark, tables_dir, "nihiiPharmacyNumber", "dispensedWithPrescription").groupBy(
+        "nihiiPharmacyNumber"
+    ).agg(
         _count().alias("dispenses"),
         F.count_if(~F.col("dispensedWithPrescription")).alias("unprescribed"),
     )
@@ -120,7 +137,7 @@ def unprescribed_share_by_pharmacy(spark: SparkSession, tables_dir: str) -> Data
 
 def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions per basket size (products handed over in one session)."""
-    per_session = _dispenses(spark, tables_dir).groupBy("messageID", "sessionID").agg(
+    per_session = _dispenses(spark, tables_dir, "quantity").groupBy("messageID", "sessionID").agg(
         _count().alias("products_per_session"),
         F.sum(F.col("quantity").cast("bigint")).alias("packs"),
     )
@@ -131,8 +148,10 @@ def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def administration_instruction_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each administration site and day period is instructed."""
-    instr = F.col("product.dispensation.administrationInstructions")
-    d = _dispenses(spark, tables_dir).select(
+    instr = F.col("instr")
+    d = _dispenses(
+        spark, tables_dir, F.col("product.dispensation.administrationInstructions").alias("instr")
+    ).select(
         F.explode(
             F.array(
                 F.struct(F.lit("site").alias("kind"), instr.getField("site").alias("vals")),
@@ -156,7 +175,7 @@ def administration_instruction_counts(spark: SparkSession, tables_dir: str) -> D
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days between the session and the batch day it landed in."""
-    d = _dispenses(spark, tables_dir).withColumn(
+    d = _dispenses(spark, tables_dir, "batch_day", "sessionDateTime", "nihiiPharmacyNumber").withColumn(
         "lag_days", F.datediff(F.col("batch_day"), utc_date(F.col("sessionDateTime"))).cast("int")
     )
     return d.groupBy("batch_day", "lag_days").agg(
@@ -166,7 +185,7 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product codes that arrive under more than one exact name."""
-    d = _dispenses(spark, tables_dir).select("cnk", F.col("product.description.name").alias("name"))
+    d = _dispenses(spark, tables_dir, "cnk", F.col("product.description.name").alias("name"))
     per_code = d.groupBy("cnk").agg(
         _count().alias("dispenses"),
         F.array_sort(F.collect_set("name")).alias("name_list"),
@@ -275,7 +294,7 @@ def resend_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_patients_by_pharmacy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact dispenses and a HyperLogLog++ estimate of distinct patients per pharmacy."""
-    return _dispenses(spark, tables_dir).groupBy("nihiiPharmacyNumber").agg(
+    return _dispenses(spark, tables_dir, "nihiiPharmacyNumber", "patient").groupBy("nihiiPharmacyNumber").agg(
         _count().alias("dispenses"),
         F.approx_count_distinct("patient", 0.01).alias("patients_estimate"),
     )
@@ -300,7 +319,7 @@ def frequent_products(spark: SparkSession, tables_dir: str, share: float = 0.01)
     Counts per code are exact (a map-side combined aggregate over a bounded code
     list); the total is a scalar subquery, so no join or single-task window is needed.
     """
-    d = _dispenses(spark, tables_dir)
+    d = _dispenses(spark, tables_dir, "cnk")
     total = d.select(_count()).scalar()
     counts = d.groupBy("cnk").agg(_count().alias("dispenses_estimate"))
     return counts.where(F.col("dispenses_estimate") >= F.lit(share) * total)

@@ -194,13 +194,13 @@ DISPENSE_COLUMNS = (
 
 def dedup_dispenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per dispense key across all resends, the latest version winning."""
-    return M.dispenses(spark, tables_dir).select(*DISPENSE_COLUMNS)
+    return M.dispenses(spark, tables_dir, *DISPENSE_COLUMNS).select(*DISPENSE_COLUMNS)
 
 
 def compound_signature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each dispense's magistral preparation signature and component count."""
-    d = M.dispenses(spark, tables_dir)
-    compounds = F.col("product.description.magistralPreparation.compound")
+    d = M.dispenses(spark, tables_dir, F.col("product.description.magistralPreparation.compound").alias("c"))
+    compounds = F.col("c")
     return d.select(
         "messageID", "sessionID", "dispensationGUID",
         K.list_size(compounds).cast("int").alias("compounds"),
@@ -210,7 +210,7 @@ def compound_signature(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def coerce_to_array(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item counts of every repeatable element of each dispense, after list coercion."""
-    d = M.dispenses(spark, tables_dir)
+    d = M.dispenses(spark, tables_dir, "product", "hcparty", "metaData", "drugRelatedProblem")
     d = nested.coerce_to_array(
         d.select(*profile.DISPENSE_KEY, "product", "hcparty", "metaData", "drugRelatedProblem"),
         [

@@ -20,6 +20,10 @@ KEY_COLUMNS = (
     "operation", "sessionID", "sessionDateTime", "messageID", "messageCreateDate", "dispensationGUID",
 )
 
+MESSAGE_COLUMNS = (
+    *KEY_COLUMNS, "nihiiPharmacyNumber", "dispensedWithPrescription", "patientConcat", "batch_day",
+)
+
 BATCH_DATE = "BatchDate"
 
 
@@ -30,9 +34,7 @@ def stamp(df: DataFrame, batch_date: str) -> DataFrame:
 
 def messages_table(dispenses: DataFrame) -> DataFrame:
     """Dispense facts without entity subtrees, with a patient key."""
-    return dispenses.select(
-        *KEY_COLUMNS, "nihiiPharmacyNumber", "dispensedWithPrescription", "patientConcat", "batch_day",
-    )
+    return dispenses.select(*MESSAGE_COLUMNS)
 
 
 def patient_table(dispense_rows: DataFrame) -> DataFrame:
