@@ -323,3 +323,21 @@ def frequent_products(spark: SparkSession, tables_dir: str, share: float = 0.01)
     total = d.select(_count()).scalar()
     counts = d.groupBy("cnk").agg(_count().alias("dispenses_estimate"))
     return counts.where(F.col("dispenses_estimate") >= F.lit(share) * total)
+
+
+def quarantine_by_sender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sending pharmacy (from the landed file name) and reason: rejected envelopes and their share.
+
+    Landed files are named ``<pharmacy>_<seq>.annon.gz``; a sender whose files
+    keep failing validation shows up here before its dispenses go missing.
+    """
+    v = M.validated_envelopes(spark, tables_dir).withColumn(
+        "sender", F.regexp_extract(F.col("source_file"), r"([^/]+)_[^/_]*$", 1)
+    )
+    totals = v.groupBy("sender").agg(_count().alias("envelopes"))
+    rejected = v.where(F.col("outcome") != P.VALID).groupBy("sender", F.col("outcome").alias("reason")).agg(
+        _count().alias("rejected")
+    )
+    return rejected.join(totals, "sender").select(
+        "sender", "reason", "rejected", "envelopes", (F.col("rejected") / F.col("envelopes")).alias("share")
+    )

@@ -20,6 +20,40 @@ from rxingest.plans import profile
 from rxingest.sources import landing
 
 
+# The scan stated in DuckDB SQL over the ``envelopes`` table (used by the tests).
+SCAN_ENVELOPES_SQL = r"""
+WITH e AS (
+  SELECT source_file, file_time, line,
+         TRY(json_valid(line) AND json_type(line::JSON) = 'OBJECT') AS obj
+  FROM envelopes
+)
+SELECT source_file,
+       TRY(strptime(regexp_extract(source_file, '(?:^|/)(\d{8})/[^/]*$', 1), '%Y%m%d')::DATE) AS batch_day,
+       file_time,
+       sha256(line) AS line_sha256,
+       NOT coalesce(obj, false) AS malformed,
+       CASE WHEN obj THEN line::JSON->>'smc' END AS smc,
+       CASE WHEN obj THEN line::JSON->>'operation' END AS operation,
+       CASE WHEN obj THEN line::JSON->>'patient' END AS patient,
+       CASE WHEN obj THEN TRY_CAST(trim(line::JSON->>'patientBirthYear') AS BIGINT) END AS patientBirthYear,
+       CASE WHEN obj THEN line::JSON->>'patientGender' END AS patientGender,
+       CASE WHEN obj THEN line::JSON->>'patientPostcode' END AS patientPostcode
+FROM e
+"""
+
+# The patient key stated in DuckDB SQL over the ``envelopes`` table (used by the tests).
+PATIENT_KEY_SQL = (
+    "WITH s AS (" + SCAN_ENVELOPES_SQL + r""")
+SELECT source_file, line_sha256, patient, patientBirthYear, patientGender, patientPostcode,
+       concat_ws('||', patient, CAST(patientBirthYear AS VARCHAR), patientGender, patientPostcode)
+         AS patientConcat,
+       concat_ws('||', coalesce(patient, '\N'), coalesce(CAST(patientBirthYear AS VARCHAR), '\N'),
+                 coalesce(patientGender, '\N'), coalesce(patientPostcode, '\N')) AS patientConcatNullSafe
+FROM s WHERE NOT malformed
+"""
+)
+
+
 def scan_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Envelope lines with a declared schema, file lineage and batch day."""
     env = landing.parse_envelopes(M.envelope_lines(spark, tables_dir))
