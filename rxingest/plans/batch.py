@@ -81,8 +81,12 @@ def audit_rows(validated: DataFrame) -> DataFrame:
     )
 
 
+def _event_has(field: str):
+    return F.exists(M.events_col(), lambda e: e.getField(field).isNotNull())
+
+
 def _has_event_subtree(staged_valid: DataFrame, field: str) -> bool:
-    flag = F.exists(M.events_col(), lambda e: e.getField(field).isNotNull())
+    flag = _event_has(field)
     row = staged_valid.agg(F.max(flag.cast("int")).alias("f")).first()
     return bool(row and row["f"])
 
@@ -173,8 +177,14 @@ def ingest_days(
         built[PATIENT] = tables.stamp(
             rows.select("batch_day", "patientConcat", *profile.PATIENT_COLUMNS).distinct(), batch_date
         )
+        # As in a one-day batch, the metadata and care tables only get days where
+        # some valid message has that subtree (a semi-join with a set of days).
+        for name, field in ((METADATA, "metaDataList"), (CARE, "pharmaceuticalCareActivities")):
+            with_subtree = valid.where(_event_has(field)).select("batch_day").distinct()
+            built[name] = built[name].join(with_subtree, "batch_day", "left_semi")
         outputs.update(built)
-        outputs[AUDIT] = tables.stamp(audit_rows(staged), batch_date)
+        audit = tables.stamp(audit_rows(staged), batch_date)
+        sinks.sink_parquet(audit, f"{out}/{AUDIT}", partition_by=["batch_day"])
         for name, df in outputs.items():
             path = f"{out}/{name}"
             if name == QUARANTINE:

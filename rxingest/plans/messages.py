@@ -183,9 +183,11 @@ def prescriber_id(hcparty: Column) -> Column:
 
 def dispense_rows(valid: DataFrame) -> DataFrame:
     """One row per product of every valid message (both branches, repeats kept, no dedup)."""
-    df = with_items(valid)
+    # Identifies the envelope row itself (repeated identical lines get distinct
+    # values); computed before the explode so all products of a row share it.
+    df = with_items(valid).withColumn("envelope_row", F.monotonically_increasing_id())
     df = df.select(
-        "source_file", "line_sha256", "batch_day", "operation", *profile.PATIENT_COLUMNS,
+        "source_file", "line_sha256", "batch_day", "operation", *profile.PATIENT_COLUMNS, "envelope_row",
         header("messageID").alias("messageID"),
         utc_timestamp(header("messageCreateDate")).alias("messageCreateDate"),
         events_col().alias("_events"),
@@ -195,7 +197,7 @@ def dispense_rows(valid: DataFrame) -> DataFrame:
     product = F.col("_it.product")
     hcparty = F.col("_it.hcparty")
     return df.select(
-        "source_file", "line_sha256", "batch_day", "operation", "messageID", "messageCreateDate",
+        "source_file", "line_sha256", "envelope_row", "batch_day", "operation", "messageID", "messageCreateDate",
         ev.getField("id").alias("sessionID"),
         utc_timestamp(ev.getField("sessionDateTime")).alias("sessionDateTime"),
         ev.getField("PharmacyID").getField("nihiiPharmacyNumber").alias("nihiiPharmacyNumber"),

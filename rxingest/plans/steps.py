@@ -110,6 +110,20 @@ def quarantine_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantine_rows(M.validated_envelopes(spark, tables_dir))
 
 
+def quarantined_message_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Message IDs of envelopes rejected as invalid XML, read from the raw text, per batch day."""
+    v = M.validated_envelopes(spark, tables_dir).where(F.col("outcome") == P.INVALID_XML)
+    found = v.select(
+        "batch_day",
+        F.when(
+            F.col("stripped").contains("<messageID>"),
+            P.trim_space(F.regexp_extract(F.col("stripped"), r"(?s)<messageID>(.*?)</messageID>", 1)),
+        ).alias("messageID"),
+        F.col("stripped").rlike(r"(?s)<messageID>.*?</messageID>").alias("_found"),
+    ).where("_found")
+    return found.groupBy("batch_day", "messageID").agg(F.count(F.lit(1)).alias("envelopes"))
+
+
 def outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Envelopes per batch day and outcome."""
     v = M.validated_envelopes(spark, tables_dir)
