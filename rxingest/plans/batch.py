@@ -54,10 +54,13 @@ QUARANTINE_SCHEMA = T.StructType(
     ]
 )
 
-_STAGED_COLUMNS = (
-    "source_file", "batch_day", "line_sha256", "line", "status", "version", "outcome", "xml",
-    "operation", *profile.PATIENT_COLUMNS, "msg",
-)
+def _staged(validated: DataFrame) -> DataFrame:
+    """What later writes need from the parse: the raw line only for rejected rows (the quarantine)."""
+    return validated.select(
+        "source_file", "batch_day", "line_sha256",
+        F.when(F.col("outcome") != P.VALID, F.col("line")).alias("line"),
+        "status", "version", "outcome", "operation", *profile.PATIENT_COLUMNS, "msg",
+    )
 
 
 def default_batch_date() -> str:
@@ -114,7 +117,7 @@ def ingest_batch(
     out = output_dir.rstrip("/")
     run = storage.new_run_dir(spark, "staging")
     try:
-        validated = M.validate_lines(lines, catalog).select(*_STAGED_COLUMNS)
+        validated = _staged(M.validate_lines(lines, catalog))
         staged = sinks.stage_parquet(spark, validated, f"{run}/validated")
         sinks.sink_json(quarantine_rows(staged), f"{out}/{QUARANTINE}")
         valid = M.valid_messages(staged)
@@ -165,7 +168,7 @@ def ingest_days(
     lines = lines.where(folder_day(F.col("source_file")).isin(days))
     run = storage.new_run_dir(spark, "staging")
     try:
-        validated = M.validate_lines(lines, catalog).select(*_STAGED_COLUMNS)
+        validated = _staged(M.validate_lines(lines, catalog))
         staged = sinks.stage_parquet(spark, validated, f"{run}/validated")
         outputs: dict[str, DataFrame] = {QUARANTINE: quarantine_rows(staged)}
         valid = M.valid_messages(staged)
