@@ -21,8 +21,18 @@ def patient_concat_null_safe(cols: Sequence[Column]) -> Column:
 
 
 def double_text(c: Column) -> Column:
-    """A decimal text as a double, printed in Spark's shortest form (2.50 -> 2.5, 148 -> 148.0)."""
-    return (F.trim(c)).try_cast("double").cast("string")
+    """A decimal text as a double in shortest round-trip form, plain notation (2.50 -> 2.5, 148 -> 148.0).
+
+    Spark prints doubles outside 1e-3..1e7 in E notation; those go through an
+    exact decimal and lose their trailing zeros instead.
+    """
+    d = F.trim(c).try_cast("double")
+    shortest = d.cast("string")
+    plain = F.regexp_replace(
+        F.regexp_replace(d.cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", ".0"
+    )
+    in_range = (F.abs(d) < F.lit(1e20)) & (F.abs(d) >= F.lit(1e-18))
+    return F.when(shortest.contains("E") & in_range, plain).otherwise(shortest)
 
 
 def compound_key(compound: Column) -> Column:

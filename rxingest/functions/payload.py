@@ -28,7 +28,7 @@ DEFAULT_PREFIXES = ("ns2", "ns3", "ns4")
 
 
 def _blank(c: Column) -> Column:
-    return c.rlike(r"^\s*$")
+    return c.rlike(r"(?U)^\s*$")
 
 
 def payload_status(malformed: Column, payload: Column) -> Column:
@@ -60,7 +60,7 @@ def strip_tag_prefixes(xml: Column, prefixes: Iterable[str] = DEFAULT_PREFIXES)
 
 def trim_space(c: Column) -> Column:
     """Trim leading and trailing white space (not only the space character)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
 def first_element_text(xml: Column, tag: str) -> Column:

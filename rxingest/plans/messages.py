@@ -181,11 +181,16 @@ def prescriber_id(hcparty: Column) -> Column:
     return F.get(ids, 0).getField("_VALUE")
 
 
-def dispense_rows(valid: DataFrame) -> DataFrame:
-    """One row per product of every valid message (both branches, repeats kept, no dedup)."""
-    # Identifies the envelope row itself (repeated identical lines get distinct
-    # values); computed before the explode so all products of a row share it.
-    df = with_items(valid).withColumn("envelope_row", F.monotonically_increasing_id())
+def dispense_rows(valid: DataFrame, envelope_row: bool = False) -> DataFrame:
+    """One row per product of every valid message (both branches, repeats kept, no dedup).
+
+    With ``envelope_row`` each row also carries an id of the envelope row it came
+    from (repeated identical lines get distinct ids).
+    """
+    df = with_items(valid)
+    # Computed before the explode so all products of one envelope row share it.
+    row_id = F.monotonically_increasing_id() if envelope_row else F.lit(None).cast("bigint")
+    df = df.withColumn("envelope_row", row_id)
     df = df.select(
         "source_file", "line_sha256", "batch_day", "operation", *profile.PATIENT_COLUMNS, "envelope_row",
         header("messageID").alias("messageID"),

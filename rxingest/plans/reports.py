@@ -252,7 +252,7 @@ def metadata_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_guid_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dispense keys used by more than one product inside a single envelope."""
-    rows = M.dispense_rows(M.valid_messages(M.validated_envelopes(spark, tables_dir)))
+    rows = M.dispense_rows(M.valid_messages(M.validated_envelopes(spark, tables_dir)), envelope_row=True)
     per_envelope = rows.groupBy("envelope_row", "batch_day", *profile.DISPENSE_KEY).agg(
         _count().alias("products")
     ).where(F.col("products") >= 2)
