@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import json
 import re
+import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -51,6 +52,13 @@ def _fact_schema(group_cols: Sequence[T.StructField]) -> T.StructType:
     return T.StructType(list(group_cols) + FACT_FIELDS)
 
 
+def _ship_by_value() -> None:
+    """Send this module's task helpers with the task, so workers need not import the package."""
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 # ---------------------------------------------------------------- JSON
 
 
@@ -124,6 +132,7 @@ def json_node_facts(df: DataFrame, group_cols: Sequence[str], text_col: str) ->
     non-null value (inside lists: in at least one element).
     """
     group_fields = [df.schema[c] for c in group_cols]
+    _ship_by_value()
     facts = df.select(*group_cols, text_col).mapInPandas(
         _json_facts_fn(list(group_cols), text_col), _fact_schema(group_fields)
     )
@@ -278,6 +287,7 @@ def xml_node_facts(
     scopes = scopes or {"": ()}
     group_fields = [df.schema[c] for c in group_cols]
     schema = T.StructType(list(group_fields) + [T.StructField("scope", T.StringType())] + FACT_FIELDS)
+    _ship_by_value()
     facts = df.select(*group_cols, text_col).mapInPandas(
         _xml_facts_fn(list(group_cols), text_col, scopes), schema
     )
