@@ -125,6 +125,33 @@ def union_aligned(*frames: DataFrame) -> DataFrame:
     return out
 
 
+def select_present(
+    df: DataFrame, path: str, names: Sequence[str], fill: dict[str, T.DataType] | None = None
+) -> list[Column]:
+    """Columns for the children of struct ``path`` that the schema really has.
+
+    A wanted child the struct lacks is left out, or, when ``fill`` names its
+    type, given as a typed null, so one projection serves schemas that drift.
+    """
+    t: T.DataType = df.schema
+    for part in path.split("."):
+        while isinstance(t, T.ArrayType):
+            t = t.elementType
+        if not isinstance(t, T.StructType) or part not in t.fieldNames():
+            t = T.StructType([])
+            break
+        t = t[part].dataType
+    have = set(t.fieldNames()) if isinstance(t, T.StructType) else set()
+    fill = fill or {}
+    cols = []
+    for n in names:
+        if n in have:
+            cols.append(F.col(path).getField(n).alias(n))
+        elif n in fill:
+            cols.append(F.lit(None).cast(fill[n]).alias(n))
+    return cols
+
+
 def _as_list_at(t: T.DataType, path: Sequence[str]) -> T.DataType:
     """``t`` with the node at ``path`` turned into a list (descending through lists)."""
     if isinstance(t, T.ArrayType):

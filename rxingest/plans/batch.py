@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,6 +42,7 @@ HCPARTY = "smc_hcparty"
 METADATA = "smc_metaDataList"
 CARE = "smc_pharmaceuticalCareActivities"
 AUDIT = "validation_audit"
+TOTALS = "validation_totals"
 
 QUARANTINE_SCHEMA = T.StructType(
     [
@@ -117,8 +118,23 @@ def ingest_batch(
     out = output_dir.rstrip("/")
     run = storage.new_run_dir(spark, "staging")
     try:
-        validated = _staged(M.validate_lines(lines, catalog))
+        # Totals are observed while the parse is staged: no extra pass over the input.
+        totals = Observation("validation_totals")
+        validated = _staged(M.validate_lines(lines, catalog)).observe(
+            totals,
+            F.count(F.lit(1)).alias("envelopes"),
+            F.count_if(F.col("outcome") == P.VALID).alias("valid"),
+            F.count_if(F.col("outcome") != P.VALID).alias("quarantined"),
+        )
         staged = sinks.stage_parquet(spark, validated, f"{run}/validated")
+        observed = totals.get
+        sinks.sink_parquet(
+            spark.createDataFrame(
+                [(batch_date, observed["envelopes"], observed["valid"], observed["quarantined"])],
+                "BatchDate string, envelopes bigint, valid bigint, quarantined bigint",
+            ),
+            f"{out}/{TOTALS}",
+        )
         sinks.sink_json(quarantine_rows(staged), f"{out}/{QUARANTINE}")
         valid = M.valid_messages(staged)
         rows = M.dispense_rows(valid)

@@ -32,6 +32,10 @@ def test_one_day_batch_rerun_is_identical(spark, small_tables):
     assert counts[batch.QUARANTINE] == steps.quarantine_envelopes(spark, small_tables).where(
         F.col("batch_day") == F.lit(day)
     ).count()
+    totals = spark.read.parquet(f"{out}/{batch.TOTALS}").first()
+    assert totals.envelopes == day_lines.count()
+    assert totals.quarantined == counts[batch.QUARANTINE]
+    assert totals.valid + totals.quarantined == totals.envelopes
     assert storage.list_names(spark, f"{storage.shared_dir(spark)}/staging") == [] or all(
         not storage.list_names(spark, f"{storage.shared_dir(spark)}/staging/{d}")
         for d in storage.list_names(spark, f"{storage.shared_dir(spark)}/staging")

@@ -102,3 +102,11 @@ def test_keep_latest_independent_of_order_and_partitioning(spark):
     got = {r[0]: r for r in results[0]}
     for k, r in want.items():
         assert got[k][1:4] == r[1:4]
+
+
+def test_select_present_fills_or_skips(spark):
+    df = spark.createDataFrame([({"a": 1, "b": "x"},)], "s struct<a:int,b:string>")
+    cols = nested.select_present(df, "s", ["a", "c", "b"], fill={"c": T.LongType()})
+    out = df.select(*cols)
+    assert out.columns == ["a", "c", "b"] and out.first().asDict() == {"a": 1, "c": None, "b": "x"}
+    assert df.select(*nested.select_present(df, "s", ["a", "zz"])).columns == ["a"]
