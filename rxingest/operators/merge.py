@@ -1,0 +1,97 @@
+"""A Parquet table that takes keyed merges, copy-on-write, with a commit log.
+
+Each merge:
+
+1. finds the data files that hold any incoming key, with a semi-join of the
+   table's key columns (a column-pruned scan) against the incoming keys,
+   null-safe on every key part;
+2. resolves those files' rows together with the incoming rows (for example
+   "latest version wins") and writes the result as new files;
+3. commits a log entry naming the table's files: the untouched ones carried
+   over by reference plus the new ones.
+
+Only files that actually hold a merged key are rewritten, so a day of mostly new
+keys costs a key scan plus its own rows, not a rewrite of the table.  A commit
+id that is already in the log is skipped, so replaying a merge changes nothing,
+and a run that stopped before its commit left no visible change.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Callable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rxingest.sources import storage
+
+
+class LastingTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.log = f"{self.root}/_log"
+
+    def entries(self) -> dict[str, dict]:
+        """Commit id -> entry, for every committed merge."""
+        out = {}
+        for name in storage.list_names(self.spark, self.log):
+            if name.endswith(".json"):
+                text = self.spark.read.text(f"{self.log}/{name}", wholetext=True).first()["value"]
+                out[name[: -len(".json")]] = json.loads(text)
+        return out
+
+    def current(self) -> dict | None:
+        entries = self.entries()
+        return entries[max(entries)] if entries else None
+
+    def read(self) -> DataFrame | None:
+        entry = self.current()
+        if entry is None or not entry["files"]:
+            return None
+        return self.spark.read.parquet(*entry["files"])
+
+    def merge(
+        self,
+        incoming: DataFrame,
+        keys: Sequence[str],
+        resolve: Callable[[DataFrame], DataFrame],
+        commit_id: str,
+    ) -> dict | None:
+        """Merge ``incoming`` by ``keys``; returns the new entry, or None if already committed."""
+        entries = self.entries()
+        if commit_id in entries:
+            return None
+        if entries and commit_id < max(entries):
+            raise ValueError(f"commit {commit_id} comes before the latest commit {max(entries)}")
+        files = entries[max(entries)]["files"] if entries else []
+        touched: list[str] = []
+        if files:
+            target = self.spark.read.parquet(*files).select(
+                *keys, F.col("_metadata.file_path").alias("_file")
+            )
+            wanted = incoming.select(*keys).distinct()
+            cond = reduce(lambda a, b: a & b, [target[k].eqNullSafe(wanted[k]) for k in keys])
+            touched = sorted(
+                r["_file"] for r in target.join(wanted, cond, "left_semi").select("_file").distinct().collect()
+            )
+        rows = incoming
+        if touched:
+            rows = self.spark.read.parquet(*touched).unionByName(incoming)
+        out = f"{self.root}/data/{commit_id}-{uuid.uuid4().hex}"
+        resolve(rows).write.mode("errorifexists").parquet(out)
+        written = self._files(out)
+        kept = [f for f in files if f not in set(touched)]
+        entry = {"files": kept + written, "replaced": touched, "written": written}
+        storage.write_marker(self.spark, f"{self.log}/{commit_id}.json", json.dumps(entry))
+        return entry
+
+    def _files(self, folder: str) -> list[str]:
+        """Data files of a folder just written, named as Spark's file metadata names them."""
+        if not any(n.endswith(".parquet") for n in storage.list_names(self.spark, folder)):
+            return []
+        df = self.spark.read.parquet(folder).select(F.col("_metadata.file_path").alias("f")).distinct()
+        return sorted(r["f"] for r in df.collect())

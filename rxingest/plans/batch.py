@@ -19,7 +19,6 @@ resumes at the first day not yet merged.
 from __future__ import annotations
 
 import datetime as dt
-import json
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +26,7 @@ from pyspark.sql import types as T
 
 from rxingest.functions import payload as P
 from rxingest.operators.dedup import keep_latest
+from rxingest.operators.merge import LastingTable
 from rxingest.operators.xml import XsdCatalog
 from rxingest.plans import messages as M
 from rxingest.plans import profile, tables
@@ -242,48 +242,34 @@ def upsert_dispenses(
 ) -> DataFrame:
     """Merge each day's dispenses, in day order, into one lasting dispense table.
 
-    The table lives in ``target_dir/snapshots/<day>-<id>``; ``target_dir/_log/<day>``
-    commits a day by naming its snapshot, written only after the snapshot is
-    complete, so each day's merge is one atomic change.  Days already in the log
-    are skipped (replay changes nothing) and a stopped run resumes at the first
-    day without a commit.  The winner rule is the dedup rule, so the final table
-    equals deduplicating all days at once.
+    The table takes copy-on-write merges (``LastingTable``): only the files that
+    hold a key of the day are rewritten, and each day is committed in the log
+    under its date, so a day's merge is one atomic change.  Days already in the
+    log are skipped (replay changes nothing) and a stopped run resumes at the
+    first day without a commit.  The winner rule is the dedup rule, so the final
+    table equals deduplicating all days at once.
     """
-    target = target_dir.rstrip("/")
-    log = f"{target}/_log"
-    committed = {}
-    for name in storage.list_names(spark, log):
-        if name.endswith(".json"):
-            committed[name[: -len(".json")]] = None
+    table = LastingTable(spark, target_dir)
+    committed = set(table.entries())
     days = sorted(
         r["d"] for r in lines.select(folder_day(F.col("source_file")).alias("d")).distinct().collect()
         if r["d"] is not None
     )
-    current = _latest_snapshot(spark, log)
     for day in days:
         if day.isoformat() in committed:
             continue
         day_lines = lines.where(folder_day(F.col("source_file")) == F.lit(day))
         rows = M.dispense_rows(M.valid_messages(M.validate_lines(day_lines, catalog)))
-        incoming = rows.select(*UPSERT_COLUMNS)
-        if current is not None:
-            incoming = spark.read.parquet(current).unionByName(incoming)
-        merged = keep_latest(incoming, list(profile.DISPENSE_KEY), M.dedup_order())
-        snapshot = f"{target}/snapshots/{day.isoformat()}-{storage.uuid.uuid4().hex}"
-        merged.select(*UPSERT_COLUMNS).write.mode("errorifexists").parquet(snapshot)
-        storage.write_marker(spark, f"{log}/{day.isoformat()}.json", json.dumps({"snapshot": snapshot}))
-        current = snapshot
+        table.merge(
+            rows.select(*UPSERT_COLUMNS),
+            list(profile.DISPENSE_KEY),
+            lambda df: keep_latest(df, list(profile.DISPENSE_KEY), M.dedup_order()).select(*UPSERT_COLUMNS),
+            day.isoformat(),
+        )
+    current = table.read()
     if current is None:
         return spark.createDataFrame([], _upsert_schema(lines, catalog))
-    return spark.read.parquet(current)
-
-
-def _latest_snapshot(spark: SparkSession, log: str) -> str | None:
-    names = [n for n in storage.list_names(spark, log) if n.endswith(".json")]
-    if not names:
-        return None
-    text = spark.read.text(f"{log}/{sorted(names)[-1]}", wholetext=True).first()["value"]
-    return json.loads(text)["snapshot"]
+    return current
 
 
 def _upsert_schema(lines: DataFrame, catalog: XsdCatalog) -> T.StructType:

@@ -1,0 +1,31 @@
+"""Copy-on-write keyed merges into a lasting table."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import functions as F
+
+from rxingest.operators.dedup import keep_latest
+from rxingest.operators.merge import LastingTable
+from rxingest.sources import storage
+
+
+def _resolve(df):
+    return keep_latest(df, ["k1", "k2"], [F.col("version")])
+
+
+def test_merge_rewrites_only_touched_files_and_skips_replays(spark):
+    table = LastingTable(spark, f"{storage.shared_dir(spark)}/lasting-{uuid.uuid4().hex}")
+    schema = "k1 string, k2 string, version int, v string"
+    first = spark.createDataFrame([(f"m{i}", None if i % 3 == 0 else "g", 1, "a") for i in range(40)], schema)
+    e1 = table.merge(first.repartition(4), ["k1", "k2"], _resolve, "0001")
+    assert e1 is not None and e1["replaced"] == []
+    # One key updated (its null part must match null-safely), one key new.
+    second = spark.createDataFrame([("m3", None, 2, "b"), ("new", "g", 1, "c")], schema)
+    e2 = table.merge(second, ["k1", "k2"], _resolve, "0002")
+    assert 1 <= len(e2["replaced"]) < len(e1["files"])
+    got = {(r.k1, r.k2): (r.version, r.v) for r in table.read().collect()}
+    assert len(got) == 41 and got[("m3", None)] == (2, "b") and got[("new", "g")] == (1, "c")
+    assert table.merge(second, ["k1", "k2"], _resolve, "0002") is None
+    assert table.read().count() == 41
