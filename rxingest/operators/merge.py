@@ -11,7 +11,9 @@ Each merge:
    over by reference plus the new ones.
 
 Only files that actually hold a merged key are rewritten, so a day of mostly new
-keys costs a key scan plus its own rows, not a rewrite of the table.  A commit
+keys costs a key scan plus its own rows, not a rewrite of the table; files are
+range-clustered on a chosen column (session time) so that updates of recent
+rows find them in few files.  A commit
 id that is already in the log is skipped, so replaying a merge changes nothing,
 and a run that stopped before its commit left no visible change.
 """
@@ -60,8 +62,14 @@ class LastingTable:
         keys: Sequence[str],
         resolve: Callable[[DataFrame], DataFrame],
         commit_id: str,
+        cluster_by: Sequence[str] = (),
     ) -> dict | None:
-        """Merge ``incoming`` by ``keys``; returns the new entry, or None if already committed."""
+        """Merge ``incoming`` by ``keys``; returns the new entry, or None if already committed.
+
+        ``cluster_by`` range-partitions what is written, so each file covers a
+        narrow range (e.g. of session time); later merges of recent keys then
+        touch few files.
+        """
         entries = self.entries()
         if commit_id in entries:
             return None
@@ -82,7 +90,10 @@ class LastingTable:
         if touched:
             rows = self.spark.read.parquet(*touched).unionByName(incoming)
         out = f"{self.root}/data/{commit_id}-{uuid.uuid4().hex}"
-        resolve(rows).write.mode("errorifexists").parquet(out)
+        result = resolve(rows)
+        if cluster_by:
+            result = result.repartitionByRange(*cluster_by)
+        result.write.mode("errorifexists").parquet(out)
         written = self._files(out)
         kept = [f for f in files if f not in set(touched)]
         entry = {"files": kept + written, "replaced": touched, "written": written}

@@ -265,6 +265,7 @@ def upsert_dispenses(
             list(profile.DISPENSE_KEY),
             lambda df: keep_latest(df, list(profile.DISPENSE_KEY), M.dedup_order()).select(*UPSERT_COLUMNS),
             day.isoformat(),
+            cluster_by=["messageCreateDate"],
         )
     current = table.read()
     if current is None:

@@ -16,14 +16,23 @@ def _resolve(df):
 
 
 def test_merge_rewrites_only_touched_files_and_skips_replays(spark):
+    # Keep one file per range partition even for this tiny table.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        _check_merge(spark)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def _check_merge(spark):
     table = LastingTable(spark, f"{storage.shared_dir(spark)}/lasting-{uuid.uuid4().hex}")
     schema = "k1 string, k2 string, version int, v string"
     first = spark.createDataFrame([(f"m{i}", None if i % 3 == 0 else "g", 1, "a") for i in range(40)], schema)
-    e1 = table.merge(first.repartition(4), ["k1", "k2"], _resolve, "0001")
+    e1 = table.merge(first, ["k1", "k2"], _resolve, "0001", cluster_by=["k1"])
     assert e1 is not None and e1["replaced"] == []
     # One key updated (its null part must match null-safely), one key new.
     second = spark.createDataFrame([("m3", None, 2, "b"), ("new", "g", 1, "c")], schema)
-    e2 = table.merge(second, ["k1", "k2"], _resolve, "0002")
+    e2 = table.merge(second, ["k1", "k2"], _resolve, "0002", cluster_by=["k1"])
     assert 1 <= len(e2["replaced"]) < len(e1["files"])
     got = {(r.k1, r.k2): (r.version, r.v) for r in table.read().collect()}
     assert len(got) == 41 and got[("m3", None)] == (2, "b") and got[("new", "g")] == (1, "c")
