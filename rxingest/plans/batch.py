@@ -33,6 +33,7 @@ from rxingest.plans import profile, tables
 from rxingest.plans.steps import quarantine_rows
 from rxingest.sources import sinks, storage
 from rxingest.sources.landing import batch_day as folder_day
+from rxingest.sources.landing import on_days
 
 QUARANTINE = "corruptedRecords"
 MESSAGES = "smc_messages"
@@ -181,7 +182,7 @@ def ingest_days(
     if days is None:
         days = [r["d"] for r in lines.select(folder_day(F.col("source_file")).alias("d")).distinct().collect()]
     days = sorted(d for d in days if d is not None)
-    lines = lines.where(folder_day(F.col("source_file")).isin(days))
+    lines = lines.where(on_days(days))
     run = storage.new_run_dir(spark, "staging")
     try:
         validated = _staged(M.validate_lines(lines, catalog))
@@ -253,20 +254,26 @@ def upsert_dispenses(
     committed = set(table.entries())
     days = sorted(
         r["d"] for r in lines.select(folder_day(F.col("source_file")).alias("d")).distinct().collect()
-        if r["d"] is not None
+        if r["d"] is not None and r["d"].isoformat() not in committed
     )
-    for day in days:
-        if day.isoformat() in committed:
-            continue
-        day_lines = lines.where(folder_day(F.col("source_file")) == F.lit(day))
-        rows = M.dispense_rows(M.valid_messages(M.validate_lines(day_lines, catalog)))
-        table.merge(
-            rows.select(*UPSERT_COLUMNS),
-            list(profile.DISPENSE_KEY),
-            lambda df: keep_latest(df, list(profile.DISPENSE_KEY), M.dedup_order()).select(*UPSERT_COLUMNS),
-            day.isoformat(),
-            cluster_by=["messageCreateDate"],
-        )
+    if days:
+        # Parse every pending day in one pass; each merge then reads its own partition.
+        run = storage.new_run_dir(spark, "staging")
+        try:
+            rows = M.dispense_rows(M.valid_messages(M.validate_lines(lines.where(on_days(days)), catalog)))
+            staged = f"{run}/dispense_rows"
+            sinks.sink_parquet(rows.select(*UPSERT_COLUMNS), staged, partition_by=["batch_day"])
+            for day in days:
+                incoming = spark.read.parquet(staged).where(F.col("batch_day") == F.lit(day))
+                table.merge(
+                    incoming.select(*UPSERT_COLUMNS),
+                    list(profile.DISPENSE_KEY),
+                    lambda df: keep_latest(df, list(profile.DISPENSE_KEY), M.dedup_order()).select(*UPSERT_COLUMNS),
+                    day.isoformat(),
+                    cluster_by=["messageCreateDate"],
+                )
+        finally:
+            storage.remove_own_dir(spark, run)
     current = table.read()
     if current is None:
         return spark.createDataFrame([], _upsert_schema(lines, catalog))
@@ -295,7 +302,7 @@ def ingest_messages(spark: SparkSession, tables_dir: str, day: dt.date | None =
     lines, catalog = _landed(spark, tables_dir)
     day = day or first_batch_day(lines)
     output_dir = output_dir or storage.new_run_dir(spark, "outputs")
-    day_lines = lines.where(folder_day(F.col("source_file")) == F.lit(day))
+    day_lines = lines.where(on_days([day]))
     counts = ingest_batch(spark, day_lines, catalog, output_dir, batch_date)
     return spark.createDataFrame(counts, "output string, rows bigint")
 

@@ -91,7 +91,7 @@ def validate_lines(lines: DataFrame, catalog: XsdCatalog) -> DataFrame:
 def validated_envelopes(spark: SparkSession, tables_dir: str, days: Iterable | None = None) -> DataFrame:
     lines = envelope_lines(spark, tables_dir)
     if days is not None:
-        lines = lines.where(landing.batch_day(F.col("source_file")).isin(list(days)))
+        lines = lines.where(landing.on_days(days))
     return validate_lines(lines, xsd_catalog(spark, tables_dir))
 
 

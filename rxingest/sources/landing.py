@@ -65,6 +65,19 @@ def batch_day(source_file: Column) -> Column:
     return F.to_date(F.nullif(folder, F.lit("")), "yyyyMMdd")
 
 
+def on_days(days) -> Column:
+    """Lines landed in the given batch days, as a file-path prefix test.
+
+    Files sit under ``yyyyMM/yyyyMMdd/``, so a day is a path prefix, which Spark
+    pushes into the Parquet scan (row groups outside the prefix are skipped).
+    """
+    cond = None
+    for d in days:
+        c = F.col("source_file").startswith(f"{d:%Y%m}/{d:%Y%m%d}/")
+        cond = c if cond is None else cond | c
+    return cond if cond is not None else F.lit(False)
+
+
 def parse_envelopes(lines: DataFrame) -> DataFrame:
     """Lines to envelope columns plus lineage: batch_day, line_sha256, malformed."""
     parsed = F.from_json(F.col("line"), _TEXT_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
