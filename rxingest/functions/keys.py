@@ -50,7 +50,7 @@ def compound_signature(compounds: Column) -> Column:
     keyed = F.transform(
         compounds,
         lambda c: F.struct(
-            (F.trim(c["order"])).try_cast("int").alias("o"), compound_key(c).alias("k")
+            F.trim(c["order"]).try_cast("int").alias("o"), compound_key(c).alias("k")
         ),
     )
     joined = F.array_join(F.transform(F.array_sort(keyed), lambda x: x["k"]), "||")

@@ -19,7 +19,7 @@ def utc_timestamp(text: Column) -> Column:
     """Read an ISO-8601 date-time text as an instant; zone-less text counts as UTC."""
     t = trim_space(text)
     zoned = F.when(t.rlike(_HAS_ZONE), t).otherwise(F.concat(t, F.lit("Z")))
-    return (zoned).try_cast("timestamp")
+    return zoned.try_cast("timestamp")
 
 
 def utc_date(ts: Column) -> Column:

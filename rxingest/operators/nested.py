@@ -97,7 +97,7 @@ def align_column(c: Column, src: T.DataType, dst: T.DataType) -> Column:
             F.array(align_column(c, src, dst.elementType))
         )
     if _is_scalar(src) and _is_scalar(dst):
-        return (c).try_cast(dst) if not isinstance(src, T.StringType) else (F.trim(c)).try_cast(dst)
+        return c.try_cast(dst) if not isinstance(src, T.StringType) else F.trim(c).try_cast(dst)
     raise TypeError(f"cannot align {src.simpleString()} to {dst.simpleString()}")
 
 

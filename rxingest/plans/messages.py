@@ -209,7 +209,7 @@ def dispense_rows(valid: DataFrame, envelope_row: bool = False) -> DataFrame:
         product.getField("dispensationGUID").alias("dispensationGUID"),
         (F.col("_pos") + 1).cast("int").alias("position"),
         product.getField("description").getField("cnk").alias("cnk"),
-        (F.trim(product.getField("dispensation").getField("quantity"))).try_cast("int").alias("quantity"),
+        F.trim(product.getField("dispensation").getField("quantity")).try_cast("int").alias("quantity"),
         prescriber_id(hcparty).alias("prescriber_id"),
         F.col("_it.prescribed").alias("dispensedWithPrescription"),
         *profile.PATIENT_COLUMNS,

@@ -273,22 +273,30 @@ def patient_attribute_conflicts(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def resend_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per batch day: repeated lines, corrected resends and superseded dispense rows."""
+    """Per batch day: repeated lines, corrected resends and superseded dispense rows.
+
+    Day totals, including the dispense rows each valid message yields, come from
+    one aggregate over the envelopes; the kept rows per day come from the dedup.
+    Superseded rows are the difference, so no row-level join is needed.
+    """
     v = M.validated_envelopes(spark, tables_dir)
+    valid = F.col("outcome") == P.VALID
+    products = F.when(valid, F.size(M.product_items(v.schema["msg"].dataType)))
     per_day = v.groupBy("batch_day").agg(
         _count().alias("envelopes"),
         F.count_distinct("line").alias("_distinct_lines"),
-        F.count_if((F.col("outcome") == P.VALID) & (F.col("operation") == "update")).alias("updates"),
+        F.count_if(valid & (F.col("operation") == "update")).alias("updates"),
+        F.coalesce(F.sum(products), F.lit(0)).alias("_rows"),
     )
-    rows = M.dispense_rows(M.valid_messages(v))
-    landed = rows.groupBy("batch_day").agg(_count().alias("_rows"))
-    kept = M.dedup_dispenses(rows).groupBy("batch_day").agg(_count().alias("_kept"))
-    out = per_day.join(landed, "batch_day", "left").join(kept, "batch_day", "left")
+    kept = M.dedup_dispenses(
+        M.dispense_rows(M.valid_messages(v)).select(*profile.DISPENSE_KEY, *M.ORDER_COLUMNS, "batch_day")
+    ).groupBy("batch_day").agg(_count().alias("_kept"))
+    out = per_day.join(kept, "batch_day", "left")
     return out.select(
         "batch_day", "envelopes",
         (F.col("envelopes") - F.col("_distinct_lines")).alias("duplicate_lines"),
         "updates",
-        (F.coalesce(F.col("_rows"), F.lit(0)) - F.coalesce(F.col("_kept"), F.lit(0))).alias("superseded_dispenses"),
+        (F.col("_rows") - F.coalesce(F.col("_kept"), F.lit(0))).alias("superseded_dispenses"),
     )
 
 
@@ -317,12 +325,14 @@ def frequent_products(spark: SparkSession, tables_dir: str, share: float = 0.01)
     """Product codes making up at least ``share`` of all dispenses, with their counts.
 
     Counts per code are exact (a map-side combined aggregate over a bounded code
-    list); the total is a scalar subquery, so no join or single-task window is needed.
+    list).
     """
-    d = _dispenses(spark, tables_dir, "cnk")
-    total = d.select(_count()).scalar()
-    counts = d.groupBy("cnk").agg(_count().alias("dispenses_estimate"))
-    return counts.where(F.col("dispenses_estimate") >= F.lit(share) * total)
+    counts = _dispenses(spark, tables_dir, "cnk").groupBy("cnk").agg(_count().alias("dispenses_estimate"))
+    # One row per product code: the code list is a bounded catalogue, so the
+    # grand total is a window over the aggregated rows rather than a second pass.
+    total = F.sum("dispenses_estimate").over(Window.partitionBy())
+    with_total = counts.withColumn("_total", total)
+    return with_total.where(F.col("dispenses_estimate") >= F.lit(share) * F.col("_total")).drop("_total")
 
 
 def quarantine_by_sender(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -334,10 +344,11 @@ def quarantine_by_sender(spark: SparkSession, tables_dir: str) -> DataFrame:
     v = M.validated_envelopes(spark, tables_dir).withColumn(
         "sender", F.regexp_extract(F.col("source_file"), r"([^/]+)_[^/_]*$", 1)
     )
-    totals = v.groupBy("sender").agg(_count().alias("envelopes"))
-    rejected = v.where(F.col("outcome") != P.VALID).groupBy("sender", F.col("outcome").alias("reason")).agg(
-        _count().alias("rejected")
-    )
-    return rejected.join(totals, "sender").select(
-        "sender", "reason", "rejected", "envelopes", (F.col("rejected") / F.col("envelopes")).alias("share")
+    per_outcome = v.groupBy("sender", "outcome").agg(_count().alias("rejected"))
+    # A sender has at most one row per outcome, so this window is tiny.
+    envelopes = F.sum("rejected").over(Window.partitionBy("sender"))
+    with_total = per_outcome.withColumn("envelopes", envelopes)
+    return with_total.where(F.col("outcome") != P.VALID).select(
+        "sender", F.col("outcome").alias("reason"), "rejected", "envelopes",
+        (F.col("rejected") / F.col("envelopes")).alias("share"),
     )

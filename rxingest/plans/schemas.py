@@ -17,6 +17,7 @@ from rxingest.operators.xml import CORRUPT_FIELD, XsdCatalog, is_corrupt, parse_
 from rxingest.operators.xsd import tree_paths
 from rxingest.plans import messages as M
 from rxingest.plans import profile, tables
+from rxingest.sources import landing
 
 EVENT_PATH = tuple(profile.EVENTS.split("."))
 
@@ -32,26 +33,36 @@ def infer_xml_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cumulative_schema_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For every batch day, the schema inferred over all valid payloads up to that day."""
-    valid = _valid(spark, tables_dir)
-    facts = inference.xml_node_facts(valid, ["batch_day"], "stripped")
-    upto = Window.partitionBy("node").orderBy("batch_day").rowsBetween(Window.unboundedPreceding, 0)
+    """For every batch day, the schema inferred over all valid payloads up to that day.
+
+    Node facts are inferred per day in one pass; a running ``bit_or`` per node
+    (a window over that node's days) gives the merged facts up to each day, and
+    each node then holds for every batch day until it is seen again.  The batch
+    days come from the landed file paths (a cheap column-pruned scan).
+    """
+    lines = M.envelope_lines(spark, tables_dir)
+    days = sorted(
+        r["d"] for r in lines.select(landing.batch_day(F.col("source_file")).alias("d")).distinct().collect()
+        if r["d"] is not None
+    )
+    if not days:
+        return spark.createDataFrame([], "batch_day date, path string, type string")
+    facts = inference.xml_node_facts(_valid(spark, tables_dir), ["batch_day"], "stripped")
+    per_node = Window.partitionBy("node").orderBy("batch_day")
     cum = facts.select(
         "node", "batch_day",
-        F.bit_or("flags").over(upto).alias("flags"),
-        F.lead("batch_day").over(Window.partitionBy("node").orderBy("batch_day")).alias("_next"),
+        F.bit_or("flags").over(per_node.rowsBetween(Window.unboundedPreceding, 0)).alias("flags"),
+        F.lead("batch_day").over(per_node).alias("_next"),
     )
-    days = valid.select("batch_day").distinct()
-    last_day = days.select(F.max("batch_day")).scalar()
-    # A node seen on day d holds until the day before it is seen again (or the last day).
-    spans = cum.select(
-        "node", "flags",
-        F.explode(
-            F.sequence(F.col("batch_day"), F.coalesce(F.date_sub(F.col("_next"), 1), last_day))
-        ).alias("batch_day"),
+    all_days = F.array(*[F.lit(d) for d in days])
+    held = F.filter(
+        all_days,
+        lambda d: (d >= F.col("batch_day")) & (F.col("_next").isNull() | (d < F.col("_next"))),
     )
-    return spans.join(days, "batch_day").select(
-        "batch_day", F.col("node").alias("path"), inference.xml_type(F.col("flags")).alias("type")
+    return cum.select(
+        F.explode(held).alias("batch_day"),
+        F.col("node").alias("path"),
+        inference.xml_type(F.col("flags")).alias("type"),
     )
 
 
@@ -63,13 +74,17 @@ def branch_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     }
     facts = inference.xml_node_facts(_valid(spark, tables_dir), [], "stripped", scopes)
     typed = facts.select("scope", "node", inference.xml_type(F.col("flags")).alias("type"), "rows")
-    p = typed.where(F.col("scope") == "prescribed").select(
-        "node", F.col("type").alias("type_prescribed"), F.col("rows").alias("rows_prescribed")
-    )
-    u = typed.where(F.col("scope") == "unprescribed").select(
-        "node", F.col("type").alias("type_unprescribed"), F.col("rows").alias("rows_unprescribed")
+
+    def side(scope: str, col: str):
+        return F.max(F.when(F.col("scope") == scope, F.col(col)))
+
+    # One row per path with both sides side by side: a pivot, not a join.
+    both = typed.groupBy("node").agg(
+        side("prescribed", "type").alias("type_prescribed"),
+        side("unprescribed", "type").alias("type_unprescribed"),
+        side("prescribed", "rows").alias("rows_prescribed"),
+        side("unprescribed", "rows").alias("rows_unprescribed"),
     )
-    both = p.join(u, "node", "full_outer")
     status = (
         F.when(F.col("type_prescribed").isNull(), F.lit("only_unprescribed"))
         .when(F.col("type_unprescribed").isNull(), F.lit("only_prescribed"))

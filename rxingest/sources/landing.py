@@ -92,7 +92,7 @@ def parse_envelopes(lines: DataFrame) -> DataFrame:
     for name, dtype in ENVELOPE_FIELDS:
         v = F.col(f"_env.{name}")
         if dtype != "string":
-            v = (F.trim(v)).try_cast(dtype)
+            v = F.trim(v).try_cast(dtype)
         fields.append(F.when(~malformed, v).alias(name))
     return df.select(
         "source_file", "batch_day", "file_time", "line_sha256", "line",
