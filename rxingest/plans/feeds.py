@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rxingest.operators import inference, nested
+from rxingest.operators.dedup import keep_latest
+from rxingest.plans import reports
 from rxingest.plans.messages import SIDE_FEED_TABLE, table_path
 from rxingest.sources import landing, sinks, storage
 
@@ -223,3 +225,23 @@ def ingest_json_files(spark: SparkSession, tables_dir: str, output_dir: str | No
     output_dir = output_dir or storage.new_run_dir(spark, "outputs")
     result = ingest_json(spark, side_feed_lines(spark, tables_dir), output_dir)
     return spark.createDataFrame(result, "output string, rows bigint, malformed bigint, columns array<string>")
+
+
+def pharmacy_directory_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each dispensing pharmacy's volume next to its latest pharmacy-register entry.
+
+    The register (both weeks aligned to one schema) is reduced to its latest
+    line per pharmacy number and joined to the per-pharmacy dispense counts; both
+    sides are aggregates, one row per pharmacy, so the join is small.  Pharmacies
+    without a register entry keep null name and address.
+    """
+    register = align_register_weeks(spark, tables_dir).withColumn(
+        "file_day", F.to_date(F.regexp_extract(F.col("source_file"), r"\.(\d{8})\.", 1), "yyyyMMdd")
+    )
+    latest = keep_latest(
+        register.where(F.col("nihii").isNotNull()), ["nihii"], [F.col("file_day"), F.col("source_file")]
+    ).select(F.col("nihii").alias("nihiiPharmacyNumber"), "name", "street", "postcode", "city")
+    activity = reports.unprescribed_share_by_pharmacy(spark, tables_dir)
+    return activity.join(latest, "nihiiPharmacyNumber", "left").select(
+        "nihiiPharmacyNumber", "name", "city", "postcode", "dispenses", "unprescribed", "share"
+    )
