@@ -18,7 +18,7 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def shared_dir(spark: SparkSession) -> str:
     """Return the session's shared checkpoint folder, creating one only in local mode."""
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if path:
         return path.rstrip("/")
     master = spark.sparkContext.master
@@ -26,10 +26,10 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; a cluster run needs a shared folder for staging"
         )
-    path = tempfile.mkdtemp(prefix="rxingest-")
-    spark.conf.set(CHECKPOINT_CONF, path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    # Local mode only: a fresh folder, registered as the context's checkpoint folder
+    # (getCheckpointDir then answers for the rest of the session).
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rxingest-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
