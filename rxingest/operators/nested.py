@@ -152,6 +152,29 @@ def select_present(
     return cols
 
 
+def prune_to_paths(t: T.DataType, paths: Iterable[str]) -> T.DataType:
+    """``t`` keeping only the nodes on the given dotted paths (and everything below them).
+
+    Lists are descended transparently (paths name fields, not list levels).
+    """
+    wanted = [tuple(p.split(".")) for p in paths]
+
+    def walk(dt: T.DataType, prefix: tuple[str, ...]) -> T.DataType:
+        if isinstance(dt, T.ArrayType):
+            return T.ArrayType(walk(dt.elementType, prefix))
+        if not isinstance(dt, T.StructType):
+            return dt
+        fields = []
+        for f in dt.fields:
+            p = prefix + (f.name,)
+            if any(w[: len(p)] == p for w in wanted):
+                full = any(len(w) <= len(p) and p[: len(w)] == w for w in wanted)
+                fields.append(T.StructField(f.name, f.dataType if full else walk(f.dataType, p)))
+        return T.StructType(fields)
+
+    return walk(t, ())
+
+
 def _as_list_at(t: T.DataType, path: Sequence[str]) -> T.DataType:
     """``t`` with the node at ``path`` turned into a list (descending through lists)."""
     if isinstance(t, T.ArrayType):

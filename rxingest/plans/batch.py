@@ -329,7 +329,7 @@ def upsert_dispenses_query(spark: SparkSession, tables_dir: str, target_dir: str
 
 def validation_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch day, file and version: envelopes read, valid, quarantined, valid without products."""
-    return audit_rows(M.validated_envelopes(spark, tables_dir))
+    return audit_rows(M.validated_envelopes(spark, tables_dir, paths=M.CORE_PATHS))
 
 
 def _publish_and_read(spark: SparkSession, df: DataFrame, name: str, batch_date: str | None) -> DataFrame:
@@ -347,8 +347,8 @@ def table_messages(spark: SparkSession, tables_dir: str, batch_date: str | None
 
 def table_patient(spark: SparkSession, tables_dir: str, batch_date: str | None = None) -> DataFrame:
     """The patient dimension, written and read back."""
-    rows = M.dispense_rows(M.valid_messages(M.validated_envelopes(spark, tables_dir)))
-    return _publish_and_read(spark, tables.patient_table(rows), PATIENT, batch_date)
+    valid = M.valid_messages(M.validated_envelopes(spark, tables_dir, paths=M.CORE_PATHS))
+    return _publish_and_read(spark, tables.patient_table(M.dispense_rows(valid)), PATIENT, batch_date)
 
 
 def table_product(spark: SparkSession, tables_dir: str, batch_date: str | None = None) -> DataFrame:
@@ -402,5 +402,5 @@ def sink_catalog_table_query(spark: SparkSession, tables_dir: str, database: str
 def sink_quarantine_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write rejected envelopes as JSON lines and read back exactly what was written."""
     path = f"{storage.new_run_dir(spark, 'outputs')}/{QUARANTINE}"
-    sinks.sink_json(quarantine_rows(M.validated_envelopes(spark, tables_dir)), path)
+    sinks.sink_json(quarantine_rows(M.validated_envelopes(spark, tables_dir, paths=())), path)
     return sinks.read_json(spark, path, QUARANTINE_SCHEMA)

@@ -10,7 +10,7 @@ shipped once per session; each payload is parsed once.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,8 @@ from rxingest.functions import keys as K
 from rxingest.functions import payload as P
 from rxingest.functions.timeutil import utc_timestamp
 from rxingest.operators.dedup import keep_latest
-from rxingest.operators.xml import XsdCatalog, is_corrupt, parse_once, validating_parse
+from rxingest.operators import nested
+from rxingest.operators.xml import CORRUPT_FIELD, XsdCatalog, is_corrupt, parse_once, validating_parse
 from rxingest.plans import profile
 from rxingest.sources import landing
 
@@ -74,10 +75,18 @@ def decode_envelopes(lines: DataFrame) -> DataFrame:
     )
 
 
-def validate_lines(lines: DataFrame, catalog: XsdCatalog) -> DataFrame:
-    """One row per line with ``outcome`` (valid or a reason) and the parsed message ``msg``."""
+def validate_lines(lines: DataFrame, catalog: XsdCatalog, paths: Sequence[str] | None = None) -> DataFrame:
+    """One row per line with ``outcome`` (valid or a reason) and the parsed message ``msg``.
+
+    With ``paths`` only those message paths are parsed into ``msg``.  Validation
+    still checks the whole document against its XSD, so outcomes do not change;
+    the parse just skips subtrees nobody reads (Catalyst cannot prune inside
+    ``from_xml`` by itself).
+    """
     df = decode_envelopes(lines)
     schema = catalog.parse_schema(leaves_as_text=True)
+    if paths is not None:
+        schema = nested.prune_to_paths(schema, [*paths, CORRUPT_FIELD])
     parsed = validating_parse(F.col("stripped"), F.col("xsd_name"), catalog, schema)
     df = parse_once(df, F.when(F.col("status") == P.OK, parsed), "msg")
     outcome = (
@@ -88,11 +97,13 @@ def validate_lines(lines: DataFrame, catalog: XsdCatalog) -> DataFrame:
     return df.withColumn("outcome", outcome)
 
 
-def validated_envelopes(spark: SparkSession, tables_dir: str, days: Iterable | None = None) -> DataFrame:
+def validated_envelopes(
+    spark: SparkSession, tables_dir: str, days: Iterable | None = None, paths: Sequence[str] | None = None
+) -> DataFrame:
     lines = envelope_lines(spark, tables_dir)
     if days is not None:
         lines = lines.where(landing.on_days(days))
-    return validate_lines(lines, xsd_catalog(spark, tables_dir))
+    return validate_lines(lines, xsd_catalog(spark, tables_dir), paths)
 
 
 def valid_messages(validated: DataFrame) -> DataFrame:
@@ -187,6 +198,10 @@ def dispense_rows(valid: DataFrame, envelope_row: bool = False) -> DataFrame:
     With ``envelope_row`` each row also carries an id of the envelope row it came
     from (repeated identical lines get distinct ids).
     """
+    msg_t = valid.schema["msg"].dataType
+    event_t = _field_type(msg_t, "unsigned.eventFolder.events.event")
+    while isinstance(event_t, T.ArrayType):
+        event_t = event_t.elementType
     df = with_items(valid)
     # Computed before the explode so all products of one envelope row share it.
     row_id = F.monotonically_increasing_id() if envelope_row else F.lit(None).cast("bigint")
@@ -216,11 +231,18 @@ def dispense_rows(valid: DataFrame, envelope_row: bool = False) -> DataFrame:
         K.patient_concat([F.col(c) for c in profile.PATIENT_COLUMNS]).alias("patientConcat"),
         product.alias("product"),
         hcparty.alias("hcparty"),
-        ev.getField("metaDataList").getField("metaData").alias("metaData"),
-        ev.getField("pharmaceuticalCareActivities").getField("drugRelatedProblem").alias("drugRelatedProblem"),
+        _event_list(ev, event_t, "metaDataList", "metaData").alias("metaData"),
+        _event_list(ev, event_t, "pharmaceuticalCareActivities", "drugRelatedProblem").alias("drugRelatedProblem"),
     )
 
 
+def _event_list(ev: Column, event_t: T.DataType, holder: str, name: str) -> Column:
+    """``ev.holder.name``, or a null when the parse left that subtree out."""
+    if isinstance(event_t, T.StructType) and holder in event_t.fieldNames():
+        return ev.getField(holder).getField(name)
+    return F.lit(None)
+
+
 def dedup_order() -> list[Column]:
     """Latest create date, then greatest operation (null lowest), then first position.
 
@@ -240,18 +262,62 @@ def dedup_dispenses(rows: DataFrame) -> DataFrame:
 
 ORDER_COLUMNS = ("messageCreateDate", "operation", "position", "source_file", "line_sha256")
 
+# Message paths every dispense row reads: header, event and product keys, pack
+# count and the prescriber id.
+_E = profile.EVENTS
+CORE_PATHS = (
+    "unsigned.header.messageID",
+    "unsigned.header.messageCreateDate",
+    f"{_E}.id",
+    f"{_E}.sessionDateTime",
+    f"{_E}.PharmacyID.nihiiPharmacyNumber",
+    f"{_E}.{profile.PRESCRIBED_BRANCH}.hcparty.id",
+) + tuple(
+    f"{_E}.{branch}.product.{leaf}"
+    for branch in (profile.PRESCRIBED_BRANCH, profile.UNPRESCRIBED_BRANCH)
+    for leaf in ("dispensationGUID", "description.cnk", "dispensation.quantity")
+)
+
+# Dispense-row columns that carry whole message subtrees, and the paths they need.
+_SUBTREE_PATHS = {
+    "product": tuple(f"{_E}.{b}.product" for b in (profile.PRESCRIBED_BRANCH, profile.UNPRESCRIBED_BRANCH)),
+    "hcparty": (f"{_E}.{profile.PRESCRIBED_BRANCH}.hcparty",),
+    "metaData": (f"{_E}.metaDataList",),
+    "drugRelatedProblem": (f"{_E}.pharmaceuticalCareActivities",),
+}
+
+
+def product_paths(*leaves: str) -> tuple[str, ...]:
+    """Message paths of a product leaf in both branches (e.g. ``description.name``)."""
+    return tuple(
+        f"{_E}.{b}.product.{leaf}" for b in (profile.PRESCRIBED_BRANCH, profile.UNPRESCRIBED_BRANCH) for leaf in leaves
+    )
+
+
+def parse_paths(names: Iterable[str], extra: Iterable[str] = ()) -> tuple[str, ...]:
+    """The message paths needed for dispense rows carrying the named columns."""
+    out = list(CORE_PATHS) + list(extra)
+    for n in names:
+        out.extend(_SUBTREE_PATHS.get(n, ()))
+    return tuple(out)
+
 
-def dispenses(spark: SparkSession, tables_dir: str, *columns: str | Column) -> DataFrame:
+def dispenses(
+    spark: SparkSession, tables_dir: str, *columns: str | Column, paths: Sequence[str] = ()
+) -> DataFrame:
     """The dispense table of all days as one batch.
 
     With ``columns``, only those (plus key and ordering columns) travel through
-    the dedup shuffle.  The winner rule ends in (source_file, line), which pins
-    down one envelope line, so pruning never changes which row wins.
+    the dedup shuffle, and only the message paths they need are parsed
+    (``paths`` adds paths that column expressions read).  The winner rule ends
+    in (source_file, line), which pins down one envelope line, so pruning never
+    changes which row wins.
     """
-    rows = dispense_rows(valid_messages(validated_envelopes(spark, tables_dir)))
-    if columns:
-        names = [c for c in columns if isinstance(c, str)]
-        extra = [c for c in columns if not isinstance(c, str)]
-        keep = list(dict.fromkeys([*profile.DISPENSE_KEY, *ORDER_COLUMNS, *names]))
-        rows = rows.select(*keep, *extra)
-    return dedup_dispenses(rows)
+    if not columns:
+        return dedup_dispenses(dispense_rows(valid_messages(validated_envelopes(spark, tables_dir))))
+    names = [c for c in columns if isinstance(c, str)]
+    parsed = validated_envelopes(spark, tables_dir, paths=parse_paths(names, paths))
+    rows = dispense_rows(valid_messages(parsed))
+    extra = [c for c in columns if not isinstance(c, str)]
+    keep = list(dict.fromkeys([*profile.DISPENSE_KEY, *ORDER_COLUMNS, *names]))
+    return dedup_dispenses(rows.select(*keep, *extra))

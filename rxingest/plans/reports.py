@@ -23,9 +23,9 @@ def _count() -> Column:
     return F.count(F.lit(1))
 
 
-def _dispenses(spark: SparkSession, tables_dir: str, *columns) -> DataFrame:
-    """Deduplicated dispenses carrying only the columns a report needs."""
-    return M.dispenses(spark, tables_dir, *columns)
+def _dispenses(spark: SparkSession, tables_dir: str, *columns, paths=()) -> DataFrame:
+    """Deduplicated dispenses carrying only the columns (and message paths) a report needs."""
+    return M.dispenses(spark, tables_dir, *columns, paths=paths)
 
 
 def pharmacy_dispense_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,6 +81,7 @@ def magistral_signature_counts(spark: SparkSession, tables_dir: str) -> DataFram
     d = _dispenses(
         spark, tables_dir, "nihiiPharmacyNumber",
         F.col("product.description.magistralPreparation.compound").alias("compounds"),
+        paths=M.product_paths("description.magistralPreparation.compound"),
     ).select(
         "nihiiPharmacyNumber",
         K.compound_signature(compounds).alias("compoundsID"),
@@ -150,7 +151,8 @@ def administration_instruction_counts(spark: SparkSession, tables_dir: str) -> D
     """How often each administration site and day period is instructed."""
     instr = F.col("instr")
     d = _dispenses(
-        spark, tables_dir, F.col("product.dispensation.administrationInstructions").alias("instr")
+        spark, tables_dir, F.col("product.dispensation.administrationInstructions").alias("instr"),
+        paths=M.product_paths("dispensation.administrationInstructions"),
     ).select(
         F.explode(
             F.array(
@@ -185,7 +187,10 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product codes that arrive under more than one exact name."""
-    d = _dispenses(spark, tables_dir, "cnk", F.col("product.description.name").alias("name"))
+    d = _dispenses(
+        spark, tables_dir, "cnk", F.col("product.description.name").alias("name"),
+        paths=M.product_paths("description.name"),
+    )
     per_code = d.groupBy("cnk").agg(
         _count().alias("dispenses"),
         F.array_sort(F.collect_set("name")).alias("name_list"),
@@ -197,7 +202,12 @@ def product_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per (messageID, sessionID) event: the latest version of its message."""
-    v = M.valid_messages(M.validated_envelopes(spark, tables_dir))
+    paths = (
+        *M.CORE_PATHS,
+        f"{profile.EVENTS}.pharmaceuticalCareActivities",
+        f"{profile.EVENTS}.metaDataList",
+    )
+    v = M.valid_messages(M.validated_envelopes(spark, tables_dir, paths=paths))
     ev = v.select(
         "operation",
         M.header("messageID").alias("messageID"),
@@ -252,7 +262,8 @@ def metadata_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_guid_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dispense keys used by more than one product inside a single envelope."""
-    rows = M.dispense_rows(M.valid_messages(M.validated_envelopes(spark, tables_dir)), envelope_row=True)
+    valid = M.valid_messages(M.validated_envelopes(spark, tables_dir, paths=M.CORE_PATHS))
+    rows = M.dispense_rows(valid, envelope_row=True)
     per_envelope = rows.groupBy("envelope_row", "batch_day", *profile.DISPENSE_KEY).agg(
         _count().alias("products")
     ).where(F.col("products") >= 2)
@@ -263,7 +274,7 @@ def duplicate_guid_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def patient_attribute_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Patients whose attributes differ between valid envelopes."""
-    v = M.valid_messages(M.validated_envelopes(spark, tables_dir)).where(F.col("patient").isNotNull())
+    v = M.valid_messages(M.validated_envelopes(spark, tables_dir, paths=())).where(F.col("patient").isNotNull())
     tuples = v.groupBy("patient", "patientBirthYear", "patientGender", "patientPostcode").agg(
         _count().alias("n")
     )
@@ -279,7 +290,7 @@ def resend_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     one aggregate over the envelopes; the kept rows per day come from the dedup.
     Superseded rows are the difference, so no row-level join is needed.
     """
-    v = M.validated_envelopes(spark, tables_dir)
+    v = M.validated_envelopes(spark, tables_dir, paths=M.CORE_PATHS)
     valid = F.col("outcome") == P.VALID
     products = F.when(valid, F.size(M.product_items(v.schema["msg"].dataType)))
     per_day = v.groupBy("batch_day").agg(
@@ -310,7 +321,7 @@ def approx_distinct_patients_by_pharmacy(spark: SparkSession, tables_dir: str) -
 
 def approx_payload_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, p90 and p99 of valid payload sizes per batch day."""
-    v = M.valid_messages(M.validated_envelopes(spark, tables_dir))
+    v = M.valid_messages(M.validated_envelopes(spark, tables_dir, paths=()))
     q = F.percentile_approx(F.char_length("xml"), [0.5, 0.9, 0.99], 10000)
     agg = v.groupBy("batch_day").agg(_count().alias("valid_envelopes"), q.alias("q"))
     return agg.select(
@@ -341,7 +352,7 @@ def quarantine_by_sender(spark: SparkSession, tables_dir: str) -> DataFrame:
     Landed files are named ``<pharmacy>_<seq>.annon.gz``; a sender whose files
     keep failing validation shows up here before its dispenses go missing.
     """
-    v = M.validated_envelopes(spark, tables_dir).withColumn(
+    v = M.validated_envelopes(spark, tables_dir, paths=()).withColumn(
         "sender", F.regexp_extract(F.col("source_file"), r"([^/]+)_[^/_]*$", 1)
     )
     per_outcome = v.groupBy("sender", "outcome").agg(_count().alias("rejected"))

@@ -23,7 +23,7 @@ EVENT_PATH = tuple(profile.EVENTS.split("."))
 
 
 def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.valid_messages(M.validated_envelopes(spark, tables_dir))
+    return M.valid_messages(M.validated_envelopes(spark, tables_dir, paths=()))
 
 
 def infer_xml_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,7 +162,7 @@ def _struct_from_types(types: dict[str, str]) -> T.StructType:
 
 def ingest_inferred_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The product table, parsed with an inferred-then-patched schema instead of a declared one."""
-    validated = M.validated_envelopes(spark, tables_dir)
+    validated = M.validated_envelopes(spark, tables_dir, paths=())
     catalog = M.xsd_catalog(spark, tables_dir)
     facts = inference.xml_node_facts(M.valid_messages(validated), [], "stripped")
     inferred = {

@@ -91,7 +91,7 @@ def route_by_version(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exactly one outcome per envelope: valid or the reason it is rejected."""
-    v = M.validated_envelopes(spark, tables_dir)
+    v = M.validated_envelopes(spark, tables_dir, paths=())
     return v.select("source_file", "batch_day", "line_sha256", "outcome")
 
 
@@ -107,12 +107,12 @@ def quarantine_rows(validated: DataFrame) -> DataFrame:
 
 def quarantine_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rejected envelope, raw line kept, with its reason."""
-    return quarantine_rows(M.validated_envelopes(spark, tables_dir))
+    return quarantine_rows(M.validated_envelopes(spark, tables_dir, paths=()))
 
 
 def quarantined_message_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Message IDs of envelopes rejected as invalid XML, read from the raw text, per batch day."""
-    v = M.validated_envelopes(spark, tables_dir).where(F.col("outcome") == P.INVALID_XML)
+    v = M.validated_envelopes(spark, tables_dir, paths=()).where(F.col("outcome") == P.INVALID_XML)
     found = v.select(
         "batch_day",
         F.when(
@@ -126,13 +126,14 @@ def quarantined_message_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Envelopes per batch day and outcome."""
-    v = M.validated_envelopes(spark, tables_dir)
+    v = M.validated_envelopes(spark, tables_dir, paths=())
     return v.groupBy("batch_day", "outcome").agg(F.count(F.lit(1)).alias("envelopes"))
 
 
 def parse_xml(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Header facts and element counts of every valid message."""
-    v = M.valid_messages(M.validated_envelopes(spark, tables_dir))
+    paths = (*M.CORE_PATHS, "unsigned.header.version", "unsigned.header.channel")
+    v = M.valid_messages(M.validated_envelopes(spark, tables_dir, paths=paths))
     v = M.with_items(v)
     return v.select(
         "source_file", "line_sha256",
@@ -148,7 +149,8 @@ def parse_xml(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_with_overrides(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per product: the product code as written and its compounds' intended products."""
-    v = M.valid_messages(M.validated_envelopes(spark, tables_dir))
+    paths = (*M.CORE_PATHS, *M.product_paths("description.magistralPreparation.compound"))
+    v = M.valid_messages(M.validated_envelopes(spark, tables_dir, paths=paths))
     items = M.with_items(v).select(
         M.header("messageID").alias("messageID"), F.explode("items").alias("it")
     )
@@ -170,7 +172,7 @@ def parse_with_overrides(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def project_nested_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Header and event identifiers lifted to columns, one row per event."""
-    v = M.valid_messages(M.validated_envelopes(spark, tables_dir))
+    v = M.valid_messages(M.validated_envelopes(spark, tables_dir, paths=M.CORE_PATHS))
     ev = v.select(
         "operation",
         M.header("messageID").alias("messageID"),
@@ -201,7 +203,7 @@ def patient_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def messages_with_unprescribed_branch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events that have at least one no-prescription wrapper, with wrapper and product counts."""
-    v = M.valid_messages(M.validated_envelopes(spark, tables_dir))
+    v = M.valid_messages(M.validated_envelopes(spark, tables_dir, paths=M.CORE_PATHS))
     ev = v.select(M.header("messageID").alias("messageID"), F.explode(M.events_col()).alias("e"))
     wrappers = F.col("e").getField(profile.UNPRESCRIBED_BRANCH)
     products = F.aggregate(wrappers, F.lit(0), lambda acc, w: acc + K.list_size(w.getField("product")))
@@ -222,13 +224,13 @@ _PRESCRIBED_COLUMNS = (
 
 def dispenses_prescribed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per product handed over on a prescription (repeats kept, no dedup)."""
-    rows = M.dispense_rows(M.valid_messages(M.validated_envelopes(spark, tables_dir)))
+    rows = M.dispense_rows(M.valid_messages(M.validated_envelopes(spark, tables_dir, paths=M.CORE_PATHS)))
     return rows.where(F.col("dispensedWithPrescription")).select(*_PRESCRIBED_COLUMNS)
 
 
 def dispenses_unprescribed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per product sold without prescription, across every wrapper."""
-    rows = M.dispense_rows(M.valid_messages(M.validated_envelopes(spark, tables_dir)))
+    rows = M.dispense_rows(M.valid_messages(M.validated_envelopes(spark, tables_dir, paths=M.CORE_PATHS)))
     cols = [c for c in _PRESCRIBED_COLUMNS if c != "prescriber_id"]
     return rows.where(~F.col("dispensedWithPrescription")).select(*cols)
 
@@ -247,7 +249,10 @@ def dedup_dispenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compound_signature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each dispense's magistral preparation signature and component count."""
-    d = M.dispenses(spark, tables_dir, F.col("product.description.magistralPreparation.compound").alias("c"))
+    d = M.dispenses(
+        spark, tables_dir, F.col("product.description.magistralPreparation.compound").alias("c"),
+        paths=M.product_paths("description.magistralPreparation.compound"),
+    )
     compounds = F.col("c")
     return d.select(
         "messageID", "sessionID", "dispensationGUID",
