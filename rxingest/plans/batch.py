@@ -19,6 +19,7 @@ resumes at the first day not yet merged.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -140,27 +141,34 @@ def ingest_batch(
         valid = M.valid_messages(staged)
         rows = M.dispense_rows(valid)
         dispenses = sinks.stage_parquet(spark, M.dedup_dispenses(rows), f"{run}/dispenses")
-        written = [QUARANTINE]
         subtree_present = {
             METADATA: _has_event_subtree(valid, "metaDataList"),
             CARE: _has_event_subtree(valid, "pharmaceuticalCareActivities"),
         }
-        for name, df in _tables(dispenses, rows, batch_date).items():
-            if not subtree_present.get(name, True):
-                continue
-            sinks.sink_parquet(df, f"{out}/{name}")
-            written.append(name)
-        sinks.sink_parquet(tables.stamp(audit_rows(staged), batch_date), f"{out}/{AUDIT}")
+        writes = {
+            name: df for name, df in _tables(dispenses, rows, batch_date).items()
+            if subtree_present.get(name, True)
+        }
+        writes[AUDIT] = tables.stamp(audit_rows(staged), batch_date)
+        # The tables read the same staged data and do not depend on each other, so
+        # their jobs are submitted together and Spark schedules them side by side.
+        _concurrently([lambda n=n, df=df: sinks.sink_parquet(df, f"{out}/{n}") for n, df in writes.items()])
+        written = [QUARANTINE] + [n for n in writes if n != AUDIT]
     finally:
         storage.remove_own_dir(spark, run)
-    counts = []
-    for name in written:
+
+    def read_back(name: str) -> tuple[str, int]:
         if name == QUARANTINE:
-            n = sinks.read_json(spark, f"{out}/{name}", QUARANTINE_SCHEMA).count()
-        else:
-            n = spark.read.parquet(f"{out}/{name}").count()
-        counts.append((name, n))
-    return counts
+            return name, sinks.read_json(spark, f"{out}/{name}", QUARANTINE_SCHEMA).count()
+        return name, spark.read.parquet(f"{out}/{name}").count()
+
+    return _concurrently([lambda n=n: read_back(n) for n in written])
+
+
+def _concurrently(tasks: list, workers: int = 4) -> list:
+    """Run independent Spark actions from a few driver threads; results in task order."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
 
 
 def ingest_days(
