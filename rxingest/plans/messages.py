@@ -133,10 +133,11 @@ def _field_type(schema: T.StructType, path: str) -> T.DataType:
 
 
 def product_items(msg_schema: T.StructType) -> Column:
-    """Every product of the message in document order, tagged with event index, branch and care party.
+    """Every product of the message, tagged with event index, branch and care party.
 
-    Within an event the prescription groups come first, then the no-prescription
-    wrappers, as the XSD sequence orders them; events follow each other.
+    Order (the product's position in its message): the products of all
+    prescription groups, event after event and group after group, then those of
+    all no-prescription wrappers in the same way.
     """
     event_path = "unsigned.eventFolder.events.event"
     product_t = _field_type(msg_schema, f"{event_path}.{profile.PRESCRIBED_BRANCH}.product")
@@ -172,14 +173,19 @@ def product_items(msg_schema: T.StructType) -> Column:
         )
         return F.coalesce(F.flatten(per_group), _empty_array(item_t))
 
-    per_event = F.transform(
-        F.col(f"msg.{event_path}"),
-        lambda e, ei: F.concat(
-            branch_items(e, ei, profile.PRESCRIBED_BRANCH, True),
-            branch_items(e, ei, profile.UNPRESCRIBED_BRANCH, False),
+    def branch_over_events(branch: str, prescribed: bool) -> Column:
+        per_event = F.transform(
+            F.col(f"msg.{event_path}"), lambda e, ei: branch_items(e, ei, branch, prescribed)
+        )
+        return F.coalesce(F.flatten(per_event), _empty_array(item_t))
+
+    return F.coalesce(
+        F.concat(
+            branch_over_events(profile.PRESCRIBED_BRANCH, True),
+            branch_over_events(profile.UNPRESCRIBED_BRANCH, False),
         ),
+        _empty_array(item_t),
     )
-    return F.coalesce(F.flatten(per_event), _empty_array(item_t))
 
 
 def with_items(valid: DataFrame) -> DataFrame:

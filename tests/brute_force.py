@@ -53,12 +53,14 @@ def sha(line: str) -> str:
 
 
 def products(stripped: str):
-    """(event index, prescribed, position, product element, group element) in document order."""
+    """(event, prescribed, position, product element, group element): all prescription
+    groups of the message first (event by event), then all no-prescription wrappers."""
     root = ET.fromstring(stripped)
     out = []
     pos = 0
-    for ei, ev in enumerate(root.findall("unsigned/eventFolder/events/event")):
-        for branch, presc in (("dispensedForSamePrescription", True), ("dispensedWithoutPrescription", False)):
+    events = root.findall("unsigned/eventFolder/events/event")
+    for branch, presc in (("dispensedForSamePrescription", True), ("dispensedWithoutPrescription", False)):
+        for ev in events:
             for g in ev.findall(branch):
                 for p in g.findall("product"):
                     pos += 1
