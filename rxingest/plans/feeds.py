@@ -245,3 +245,34 @@ def pharmacy_directory_activity(spark: SparkSession, tables_dir: str) -> DataFra
     return activity.join(latest, "nihiiPharmacyNumber", "left").select(
         "nihiiPharmacyNumber", "name", "city", "postcode", "dispenses", "unprescribed", "share"
     )
+
+
+def prescriber_directory_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each prescriber's dispense activity next to the latest prescriber-directory entry.
+
+    The directory's ``id`` arrives as a number in early files and as text later;
+    inference settles it as text (digits kept), so it joins the prescriber id of
+    the dispenses exactly.  The latest line per id wins (by file day, then file).
+    Both sides hold one row per prescriber before the join.
+    """
+    lines = _feed(spark, tables_dir, "prescriber_directory")
+    found = feed_schemas(lines, ["feed"])
+    if not found:
+        directory = spark.createDataFrame(
+            [], "prescriber_id string, type string, given string, family string, file_day date, source_file string"
+        )
+    else:
+        (schema, _), = found.values()
+        parsed = nested.drop_namespaced_fields(parse_feed(lines, schema))
+        flat = nested.flatten_structs(parsed, keep=["source_file", "file_day"])
+        directory = flat.select(
+            F.col("id").cast("string").alias("prescriber_id"),
+            *[F.col(c) for c in ("type", "given", "family") if c in flat.columns],
+            "file_day", "source_file",
+        ).where(F.col("prescriber_id").isNotNull())
+    latest = keep_latest(directory, ["prescriber_id"], [F.col("file_day"), F.col("source_file")])
+    activity = reports.prescriber_activity(spark, tables_dir)
+    cols = [c for c in ("type", "given", "family") if c in latest.columns]
+    return activity.join(latest.select("prescriber_id", *cols), "prescriber_id", "left").select(
+        "prescriber_id", *cols, "dispenses", "patients", "pharmacies", "first_session", "last_session"
+    )
