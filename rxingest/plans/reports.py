@@ -295,7 +295,9 @@ def resend_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     products = F.when(valid, F.size(M.product_items(v.schema["msg"].dataType)))
     per_day = v.groupBy("batch_day").agg(
         _count().alias("envelopes"),
-        F.count_distinct("line").alias("_distinct_lines"),
+        # Distinct lines by their SHA-256: the same equality, a 64-byte shuffle key
+        # instead of the whole line text.
+        F.count_distinct("line_sha256").alias("_distinct_lines"),
         F.count_if(valid & (F.col("operation") == "update")).alias("updates"),
         F.coalesce(F.sum(products), F.lit(0)).alias("_rows"),
     )
