@@ -105,3 +105,36 @@ def dedup(rows):
         if r["key"] not in best or order > best[r["key"]][0]:
             best[r["key"]] = (order, r)
     return {k: v[1] for k, v in best.items()}
+
+
+def winners(lines_with_outcome):
+    """Winning (product element, group element or None) per dispense key, by the dedup rule."""
+    best = {}
+    for source_file, line, outcome in lines_with_outcome:
+        if outcome != "valid":
+            continue
+        _, text = status(line)
+        root, items = products(strip(text))
+        h = root.find("unsigned/header")
+        op = envelope(line).get("operation")
+        for ev, presc, pos, p, g in items:
+            key = (h.findtext("messageID"), ev.findtext("id"), p.findtext("dispensationGUID"))
+            order = (h.findtext("messageCreateDate").strip(), (op is not None, op or ""), -pos, source_file, sha(line))
+            if key not in best or order > best[key][0]:
+                best[key] = (order, p, g if presc else None)
+    return {k: (p, g) for k, (_, p, g) in best.items()}
+
+
+def signature(p) -> str:
+    parts = []
+    for c in p.findall("description/magistralPreparation/compound"):
+        code = c.findtext("substance/substancecode") or c.findtext("medicinalproduct/intendedProduct")
+        dec = c.findtext("quantity/decimal")
+        q = repr(float(dec)) if dec is not None else None
+        parts.append((int(c.findtext("order")), "|".join(x for x in (code, q, c.findtext("quantity/unit")) if x is not None)))
+    return "||".join(k for _, k in sorted(parts))
+
+
+def texts(el, tag):
+    found = [x.text or "" for x in el.findall(tag)] if el is not None else []
+    return found or None
