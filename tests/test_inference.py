@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -139,3 +140,48 @@ def test_message_schema_covers_xsd_paths(spark, small_tables):
     days = schemas.cumulative_schema_by_day(spark, small_tables)
     last = days.agg(F.max("batch_day")).first()[0]
     assert {r.path: r.type for r in days.where(F.col("batch_day") == last).collect()} == inferred
+
+
+def _filled(v, path, out):
+    if v is None:
+        return
+    if path:
+        out.add(path)
+    if isinstance(v, dict):
+        for k, x in v.items():
+            _filled(x, f"{path}.{k}" if path else k, out)
+    elif isinstance(v, list):
+        for x in v:
+            _filled(x, path, out)
+
+
+def test_drift_report_matches_python(spark, odd_tables):
+    rows = spark.read.parquet(f"{odd_tables}/json_drops.parquet").collect()
+    weeks = {}
+    for r in rows:
+        name = r.source_file.split("/")[-1]
+        feed, day = name.split(".")[0], name.split(".")[1]
+        weeks.setdefault((feed, "week1" if day <= "20230907" else "week2"), []).append(r.line)
+    want = {}
+    for (feed, week), lines in weeks.items():
+        schema = _python_schema(lines)
+        counts = Counter()
+        for line in lines:
+            try:
+                doc = json.loads(line)
+            except ValueError:
+                continue
+            if isinstance(doc, dict):
+                found = set()
+                _filled(doc, "", found)
+                counts.update(found)
+        for path, t in schema.items():
+            want.setdefault((feed, path), {})[week] = (t, counts[path])
+    got = {(r.feed, r.path): r for r in feeds.schema_drift_report(spark, odd_tables).collect()}
+    assert set(got) == set(want)
+    for key, w in want.items():
+        r = got[key]
+        t1, n1 = w.get("week1", (None, 0))
+        t2, n2 = w.get("week2", (None, 0))
+        status = "only_week2" if t1 is None else "only_week1" if t2 is None else "same" if t1 == t2 else "type_changed"
+        assert (r.type_week1, r.type_week2, r.rows_week1, r.rows_week2, r.status) == (t1, t2, n1, n2, status)
