@@ -185,3 +185,60 @@ def test_drift_report_matches_python(spark, odd_tables):
         t2, n2 = w.get("week2", (None, 0))
         status = "only_week2" if t1 is None else "only_week1" if t2 is None else "same" if t1 == t2 else "type_changed"
         assert (r.type_week1, r.type_week2, r.rows_week1, r.rows_week2, r.status) == (t1, t2, n1, n2, status)
+
+
+def _python_xml_schema(docs):
+    """Collect every text, child and repeat per path, then type each path by the stated rules."""
+    import re
+    import xml.etree.ElementTree as ET
+
+    texts, struct, repeated = {}, set(), set()
+
+    def walk(el, path):
+        names = [c.tag for c in el]
+        for n in set(names):
+            if names.count(n) > 1:
+                repeated.add(f"{path}.{n}" if path else n)
+        if len(el) or el.attrib:
+            if path:
+                struct.add(path)
+            for k, v in el.attrib.items():
+                texts.setdefault(f"{path}._{k}", []).append(v.strip())
+            if el.attrib and (el.text or "").strip():
+                texts.setdefault(f"{path}._VALUE", []).append(el.text.strip())
+        elif path:
+            texts.setdefault(path, []).append((el.text or "").strip())
+        for c in el:
+            walk(c, f"{path}.{c.tag}" if path else c.tag)
+
+    for d in docs:
+        walk(ET.fromstring(d), "")
+
+    def leaf(values):
+        vals = [v for v in values if v]
+        if not vals:
+            return "string"
+        if all(re.fullmatch(r"[+-]?\d+", v) for v in vals):
+            return "bigint"
+        if all(re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", v) for v in vals):
+            return "double"
+        if all(v in ("true", "false") for v in vals):
+            return "boolean"
+        if all(re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d", v) for v in vals):
+            return "timestamp"
+        return "string"
+
+    out = {}
+    for p in set(texts) | struct:
+        base = "struct" if p in struct else leaf(texts.get(p, []))
+        out[p] = f"array<{base}>" if p in repeated else base
+    return out
+
+
+def test_xml_schema_matches_python(spark, small_tables):
+    from rxingest.plans import messages as M
+
+    valid = M.valid_messages(M.validated_envelopes(spark, small_tables, paths=()))
+    docs = [r.stripped for r in valid.select("stripped").collect()]
+    got = {r.path: r.type for r in schemas.infer_xml_schema(spark, small_tables).collect()}
+    assert got == _python_xml_schema(docs)
