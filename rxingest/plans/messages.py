@@ -23,7 +23,7 @@ from rxingest.operators.dedup import keep_latest
 from rxingest.operators import nested
 from rxingest.operators.xml import CORRUPT_FIELD, XsdCatalog, is_corrupt, parse_once, validating_parse
 from rxingest.plans import profile
-from rxingest.sources import landing
+from rxingest.sources import landing, storage
 
 ENVELOPE_TABLE = "envelopes"
 XSD_TABLE = "xsd_files"
@@ -38,10 +38,21 @@ def envelope_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.read_line_table(spark, table_path(tables_dir, ENVELOPE_TABLE))
 
 
+_CATALOGS: dict[tuple, XsdCatalog] = {}
+
+
 def xsd_catalog(spark: SparkSession, tables_dir: str) -> XsdCatalog:
-    """The feed's XSDs, shipped to the executors."""
-    df = spark.read.parquet(table_path(tables_dir, XSD_TABLE))
-    return XsdCatalog.from_table(df, profile.TYPE_OVERRIDES).ship(spark)
+    """The feed's XSDs, shipped to the executors once per application.
+
+    Kept per (application, table, modification time), so a rewritten XSD table
+    is read and shipped again.
+    """
+    path = table_path(tables_dir, XSD_TABLE)
+    key = (spark.sparkContext.applicationId, path, storage.modification_time(spark, path))
+    if key not in _CATALOGS:
+        df = spark.read.parquet(path)
+        _CATALOGS[key] = XsdCatalog.from_table(df, profile.TYPE_OVERRIDES).ship(spark)
+    return _CATALOGS[key]
 
 
 def spread_for_parsing(lines: DataFrame, per_core: int = 4) -> DataFrame:

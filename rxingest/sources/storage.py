@@ -49,6 +49,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def modification_time(spark: SparkSession, path: str) -> int:
+    """Modification time (ms) of a file or folder, 0 if it does not exist."""
+    fs, jpath = _fs_path(spark, path)
+    return int(fs.getFileStatus(jpath).getModificationTime()) if fs.exists(jpath) else 0
+
+
 def remove_own_dir(spark: SparkSession, path: str) -> None:
     """Delete a folder that this run created itself (staging, scratch output)."""
     fs, jpath = _fs_path(spark, path)
