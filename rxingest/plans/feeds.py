@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rxingest.functions.timeutil import utc_timestamp
 from rxingest.operators import inference, nested
 from rxingest.operators.dedup import keep_latest
 from rxingest.plans import reports
@@ -276,3 +277,33 @@ def prescriber_directory_activity(spark: SparkSession, tables_dir: str) -> DataF
     return activity.join(latest.select("prescriber_id", *cols), "prescriber_id", "left").select(
         "prescriber_id", *cols, "dispenses", "patients", "pharmacies", "first_session", "last_session"
     )
+
+
+def stock_cover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest stock per pharmacy and product code against the packs dispensed since.
+
+    The newest stock line per (nihii, cnk) (by ``asOf``, then file) is joined on
+    that pair to the deduplicated dispenses; dispenses whose session is at or
+    after the stock time count towards ``packs_since``.  The stock side holds one
+    row per pair, so the join is an equi-join that Spark can broadcast when it is
+    small enough; the time condition is a filter after it.
+    """
+    union = union_stock_levels(spark, tables_dir)
+    stock = union.select(
+        F.col("nihii").alias("nihiiPharmacyNumber"), "cnk", "onHand", "reorderLevel",
+        utc_timestamp(F.col("asOf")).alias("as_of"), "source_file",
+    ).where(F.col("nihiiPharmacyNumber").isNotNull() & F.col("cnk").isNotNull())
+    latest = keep_latest(stock, ["nihiiPharmacyNumber", "cnk"], [F.col("as_of"), F.col("source_file")])
+    d = reports._dispenses(spark, tables_dir, "nihiiPharmacyNumber", "cnk", "quantity", "sessionDateTime")
+    joined = latest.join(
+        d.select("nihiiPharmacyNumber", "cnk", "quantity", "sessionDateTime"),
+        ["nihiiPharmacyNumber", "cnk"], "left",
+    )
+    since = F.col("sessionDateTime") >= F.col("as_of")
+    out = joined.groupBy("nihiiPharmacyNumber", "cnk", "onHand", "reorderLevel", "as_of").agg(
+        F.coalesce(F.sum(F.when(since, F.col("quantity").cast("bigint"))), F.lit(0)).alias("packs_since"),
+        F.count_if(since).alias("dispenses_since"),
+    )
+    return out.withColumn(
+        "below_reorder", F.col("onHand") - F.col("packs_since") < F.col("reorderLevel")
+    )

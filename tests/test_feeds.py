@@ -57,3 +57,29 @@ def test_align_register_weeks_keeps_every_line_and_value(spark, odd_tables):
         a = a[0] if isinstance(a, list) and a else a
         return None if not isinstance(a, dict) or a.get("postcode") is None else str(a["postcode"])
     assert sorted(map(str, (first_postcode(d) for _, _, d in lines))) == sorted(map(str, (r.postcode for r in got)))
+
+
+def test_stock_cover_against_python(spark, odd_tables):
+    import datetime as dt
+
+    from rxingest.plans import steps
+
+    latest = {}
+    for _, source, doc in _feed_lines(spark, odd_tables, "stock_levels"):
+        if doc.get("nihii") is None or doc.get("cnk") is None:
+            continue
+        key = (str(doc["nihii"]), str(doc["cnk"]))
+        as_of = doc.get("asOf")
+        order = (as_of is not None, as_of or "", source)
+        if key not in latest or order > latest[key][0]:
+            latest[key] = (order, doc)
+    dispenses = steps.dedup_dispenses(spark, odd_tables).collect()
+    got = {(r.nihiiPharmacyNumber, r.cnk): r for r in feeds.stock_cover(spark, odd_tables).collect()}
+    assert set(got) == set(latest)
+    for key, (_, doc) in latest.items():
+        as_of = dt.datetime.fromisoformat(doc["asOf"]) if doc.get("asOf") else None
+        since = [d for d in dispenses if (d.nihiiPharmacyNumber, d.cnk) == key and as_of is not None
+                 and d.sessionDateTime is not None and d.sessionDateTime >= as_of]
+        r = got[key]
+        assert r.packs_since == sum(d.quantity or 0 for d in since)
+        assert r.dispenses_since == len(since)
