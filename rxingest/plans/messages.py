@@ -74,15 +74,19 @@ def spread_for_parsing(lines: DataFrame, per_core: int = 4) -> DataFrame:
 def decode_envelopes(lines: DataFrame) -> DataFrame:
     """Envelope fields plus status, decoded ``xml``, ``stripped`` text, ``version`` and route."""
     env = landing.parse_envelopes(spread_for_parsing(lines))
-    status = P.payload_status(F.col("malformed"), F.col("smc"))
-    df = env.withColumn("status", status)
+    # Two projections (each DataFrame step is analysed again on the driver, so
+    # dependent columns are built as expressions rather than one withColumn each).
+    df = env.select("*", P.payload_status(F.col("malformed"), F.col("smc")).alias("status"))
     ok = F.col("status") == P.OK
-    df = df.withColumn("xml", P.decoded_xml(F.col("status"), F.col("smc")))
-    df = df.withColumn("stripped", P.strip_tag_prefixes(F.col("xml"), profile.TAG_PREFIXES))
-    df = df.withColumn("version", F.when(ok, P.first_element_text(F.col("stripped"), "version")))
-    return df.withColumn(
-        "xsd_name",
-        F.when(ok, P.route_xsd(F.col("version"), profile.VERSION_ROUTES, profile.DEFAULT_XSD)),
+    xml = P.decoded_xml(F.col("status"), F.col("smc"))
+    stripped = P.strip_tag_prefixes(xml, profile.TAG_PREFIXES)
+    version = F.when(ok, P.first_element_text(stripped, "version"))
+    return df.select(
+        "*",
+        xml.alias("xml"),
+        stripped.alias("stripped"),
+        version.alias("version"),
+        F.when(ok, P.route_xsd(version, profile.VERSION_ROUTES, profile.DEFAULT_XSD)).alias("xsd_name"),
     )
 
 
@@ -219,10 +223,9 @@ def dispense_rows(valid: DataFrame, envelope_row: bool = False) -> DataFrame:
     event_t = _field_type(msg_t, "unsigned.eventFolder.events.event")
     while isinstance(event_t, T.ArrayType):
         event_t = event_t.elementType
-    df = with_items(valid)
     # Computed before the explode so all products of one envelope row share it.
     row_id = F.monotonically_increasing_id() if envelope_row else F.lit(None).cast("bigint")
-    df = df.withColumn("envelope_row", row_id)
+    df = valid.select("*", product_items(msg_t).alias("items"), row_id.alias("envelope_row"))
     df = df.select(
         "source_file", "line_sha256", "batch_day", "operation", *profile.PATIENT_COLUMNS, "envelope_row",
         header("messageID").alias("messageID"),
