@@ -4,8 +4,9 @@
           -> version -> XSD route -> validated parse (once) -> outcome
     valid messages -> one row per product of either branch -> dispenses (dedup)
 
-Everything is lazy and declarative; the only shuffle is the dedup.  The XSDs are
-shipped once per session; each payload is parsed once.
+Everything is lazy and declarative.  The dedup is the only shuffle, plus a
+round-robin spread before the parse when the input has too few splits.  The
+XSDs are shipped once per application; each payload is parsed once.
 """
 
 from __future__ import annotations
