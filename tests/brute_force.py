@@ -108,7 +108,7 @@ def dedup(rows):
 
 
 def winners(lines_with_outcome):
-    """Winning (product element, group element or None) per dispense key, by the dedup rule."""
+    """Winning (product element, group element or None, event element) per dispense key, by the dedup rule."""
     best = {}
     for source_file, line, outcome in lines_with_outcome:
         if outcome != "valid":
@@ -121,8 +121,8 @@ def winners(lines_with_outcome):
             key = (h.findtext("messageID"), ev.findtext("id"), p.findtext("dispensationGUID"))
             order = (h.findtext("messageCreateDate").strip(), (op is not None, op or ""), -pos, source_file, sha(line))
             if key not in best or order > best[key][0]:
-                best[key] = (order, p, g if presc else None)
-    return {k: (p, g) for k, (_, p, g) in best.items()}
+                best[key] = (order, p, g if presc else None, ev)
+    return {k: (p, g, ev) for k, (_, p, g, ev) in best.items()}
 
 
 def signature(p) -> str:
