@@ -216,7 +216,7 @@ def matches(text: Column, index: list[Shard]) -> Column:
             kind = pa.list_(pa.struct(list(zip(names, [pa.int64(), *[pa.float64()] * 3, pa.int64()]))))
             yield pa.array([[dict(zip(names, m)) for _, m in sorted(r.items())] for r in rows], kind)
 
-    return found(text)
+    return found.asNondeterministic()(text)  # else a filter on the result searches again
 
 
 def without_benchmark(docs: DataFrame, items: DataFrame, text_col: str = "text") -> DataFrame:
