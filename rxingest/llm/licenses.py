@@ -73,12 +73,10 @@ def _shingles() -> Column:
     return F.transform(starts, lambda i: F.xxhash64(F.array_join(F.slice("words", i, SHINGLE), " ")))
 
 
-def _bands(shingle: Column) -> list[Column]:
-    return [F.min(F.xxhash64(shingle, F.lit(band))).alias(f"b{band}") for band in range(BANDS)]
-
-
-def _band_rows() -> Column:
-    return F.explode(F.array(*(F.struct(F.lit(b).alias("band"), F.col(f"b{b}").alias("least")) for b in range(BANDS))))
+def _bands(shingles: str) -> Column:
+    """The least hash of a set of shingles under each band's hash function."""
+    least = lambda band: F.array_min(F.transform(F.col(shingles), lambda s: F.xxhash64(s, band)))
+    return F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), least)
 
 
 def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", notices: tuple[Notice, ...] = NOTICES) -> DataFrame:
@@ -95,26 +93,26 @@ def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     size = F.pow(2, F.ceil(F.log2(F.size("wanted")))).cast("int")
     templates = templates.withColumn("size", size)
     sizes = sorted({1 << math.ceil(math.log2(max(1, len(words(t)) - SHINGLE + 1))) for _, t in notices})
-    index = templates.select("n", "license", "notice", "wanted", "size", F.explode("wanted").alias("shingle"))
-    index = index.groupBy("n", "license", "notice", "wanted", "size").agg(*_bands(F.col("shingle")))
-    index = index.select("n", "license", "notice", "wanted", "size", _band_rows().alias("b")).select("*", "b.*").drop("b")
+    index = templates.select("n", "license", "notice", "wanted", "size", F.explode(_bands("wanted")).alias("least"))
+    retrieving = sorted({r.least for r in index.select("least").collect()})  # some hundred numbers
 
     text = F.lower(F.col(text_col))
     likely = docs.where(reduce(or_, (text.contains(w) for w in needed_words(notices))))
     likely = _with_words(likely.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text")
-    shingles = likely.select("id", F.posexplode(_shingles()).alias("at", "shingle"))
+    hashed = likely.select("id", F.explode(F.array(_shingles())).alias("shingles"))
     # A window is half again as long as its class and starts at every half, so it holds any notice of the class whole.
     classes = F.explode(F.array(*(
         F.struct(F.lit(s).alias("size"), F.lit(max(1, s // 2)).alias("step"), F.lit(s + s // 2).alias("width")) for s in sizes
     )))
-    placed = shingles.select("*", classes.alias("c")).select("id", "at", "shingle", "c.*")
-    first = F.greatest(F.lit(0), F.ceil((F.col("at") - F.col("width") + 1) / F.col("step"))).cast("int")
-    placed = placed.withColumn("window", F.explode(F.sequence(first, F.floor(F.col("at") / F.col("step")).cast("int"))))
-    windows = placed.groupBy("id", "size", "step", "width", "window").agg(F.collect_set("shingle").alias("held"), *_bands(F.col("shingle")))
-    met = windows.select("id", "size", "step", "width", "window", "held", _band_rows().alias("b")).select("*", "b.*").drop("b")
+    placed = hashed.select("id", "shingles", classes.alias("c")).select("id", "shingles", "c.*")
+    starts = F.sequence(F.lit(0), F.size("shingles") - 1, F.col("step"))
+    window = lambda at: F.struct(at.alias("first_word"), F.slice("shingles", at + 1, F.col("width")).alias("held"))
+    windows = placed.select("id", "size", "width", F.explode(F.transform(starts, window)).alias("w")).select("id", "size", "width", "w.*")
+    windows = windows.select("*", F.explode(F.array(_bands("held"))).alias("bands"))
+    met = windows.where(F.exists("bands", lambda b: b.isin(retrieving))).withColumn("least", F.explode("bands"))
     share = F.size(F.array_intersect("held", "wanted")) / F.size("wanted")
-    found = met.join(index, ["size", "band", "least"]).select(
-        "id", "license", "notice", (F.col("window") * F.col("step")).alias("first_word"), "width", share.alias("share")
+    found = met.join(index, ["size", "least"]).select(
+        "id", "license", "notice", "first_word", "width", share.alias("share")
     ).where(F.col("share") >= SHARE).distinct()
     # Windows that overlap hold the same notice.
     in_order = Window.partitionBy("id", "license", "notice").orderBy("first_word")
