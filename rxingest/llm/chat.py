@@ -61,19 +61,23 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         levels.append(links)
         count, open_links = links.agg(F.count("*"), F.count("to")).first()
         size = size or count
+        ended = [level.where("to is null") for level in levels]
         if not open_links or 1 << len(levels) > 2 * size:
             break
-        upper = links.select("tree", F.col("id").alias("to"), F.col("to").alias("further"), F.col("total").alias("more"))
-        links = links.join(upper, ["tree", "to"], "left").select(
-            "tree", "id", F.col("further").alias("to"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total")
+        # Only links that go on are joined again, with those that end and those of their own length.
+        upper = reduce(DataFrame.union, ended[:-1], links)
+        upper = upper.select("tree", F.col("id").alias("to"), F.col("to").alias("further"), F.col("total").alias("more"))
+        links = links.where("to is not null").join(upper, ["tree", "to"]).select(
+            "tree", "id", F.col("further").alias("to"), (F.col("total") + F.col("more")).alias("total")
         )
     answered = levels[0].select("tree", F.col("to").alias("id")).where("id is not null").distinct()
-    leaves = levels[-1].where("to is null").join(answered, ["tree", "id"], "left_anti")
+    leaves = reduce(DataFrame.union, ended).join(answered, ["tree", "id"], "left_anti")
     place = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("total"), "id"))
     paths = leaves.withColumn("place", place).where(F.col("place") <= branches).select(
         "tree", F.col("id").alias("leaf"), "id", F.lit(0).cast("long").alias("up")
     )
-    for k, level in enumerate(levels):
+    # Far steps first: each message on a path is then reached once.
+    for k, level in reversed(list(enumerate(levels))):
         higher = level.where("to is not null").select("tree", "id", "to")
         steps = F.array(F.struct("id", "up"), F.struct(F.col("to").alias("id"), (F.col("up") + (1 << k)).alias("up")))
         paths = paths.join(higher, ["tree", "id"], "left").select(
