@@ -21,7 +21,7 @@ VALID = "valid"
 
 # Strict standard base64: the standard alphabet, '=' only as trailing padding.
 # (Length being a multiple of four is checked separately.)
-_BASE64_ALPHABET = r"^[A-Za-z0-9+/]*={0,2}$"
+_BASE64_ALPHABET = r"^[A-Za-z0-9+/]*={0,2}\z"
 
 # Tag prefixes the landing zone puts on header and event elements.
 DEFAULT_PREFIXES = ("ns2", "ns3", "ns4")
@@ -51,11 +51,12 @@ def decoded_xml(status: Column, payload: Column) -> Column:
 def strip_tag_prefixes(xml: Column, prefixes: Iterable[str] = DEFAULT_PREFIXES) -> Column:
     """Remove ``prefix:`` where it begins an element name in a start or end tag.
 
-    Text between tags, attribute values and ``xmlns:prefix`` declarations keep
+    Text between tags, CDATA sections, comments, attribute values and ``xmlns:prefix`` declarations keep
     their prefixes, since only the characters right after ``<`` or ``</`` match.
     """
     alternatives = "|".join(rf"\Q{p}\E" for p in prefixes)
-    return F.regexp_replace(xml, rf"<(/?)(?:{alternatives}):", "<$1")
+    kept = r"(<!\[CDATA\[.*?\]\]>|<!--.*?-->)"
+    return F.regexp_replace(xml, rf"(?s){kept}|(?<=<|</)(?:{alternatives}):", "$1")
 
 
 def trim_space(c: Column) -> Column:

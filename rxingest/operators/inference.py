@@ -343,3 +343,12 @@ def xml_struct(path_types: dict[str, str]) -> T.StructType:
 
     top = sorted(set(children.get((), [])))
     return T.StructType([T.StructField(n, build((n,))) for n in top])
+
+
+def text_leaves(kind: T.DataType) -> T.DataType:
+    """The same nesting with every leaf as text."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, text_leaves(f.dataType)) for f in kind.fields])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(text_leaves(kind.elementType))
+    return T.StringType()

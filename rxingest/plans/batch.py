@@ -149,6 +149,11 @@ def ingest_batch(
             name: df for name, df in _tables(dispenses, rows, batch_date).items()
             if subtree_present.get(name, True)
         }
+        # A table without its subtree isn't written, but must not keep an earlier run's rows.
+        built = _tables(dispenses, rows, batch_date)
+        for name in subtree_present.keys() - writes.keys():
+            if storage.path_exists(spark, f"{out}/{name}"):
+                sinks.sink_parquet(built[name].limit(0), f"{out}/{name}")
         writes[AUDIT] = tables.stamp(audit_rows(staged), batch_date)
         # The tables read the same staged data and do not depend on each other, so
         # their jobs are submitted together and Spark schedules them side by side.
@@ -182,8 +187,8 @@ def ingest_days(
     """Each batch day as its own batch, in one job; only the days run are replaced.
 
     Outputs are partitioned by ``batch_day`` and written with dynamic partition
-    overwrite.  A day that now yields no rows for an output gets its old
-    partition removed, so it reads back empty.
+    overwrite.  A day that now yields no rows for an output has its old
+    partition overwritten with an empty one.
     """
     batch_date = batch_date or default_batch_date()
     out = output_dir.rstrip("/")
@@ -212,17 +217,18 @@ def ingest_days(
             built[name] = built[name].join(with_subtree, "batch_day", "left_semi")
         outputs.update(built)
         audit = tables.stamp(audit_rows(staged), batch_date)
-        sinks.sink_parquet(audit, f"{out}/{AUDIT}", partition_by=["batch_day"])
-        for name, df in outputs.items():
+        for name, df in {**outputs, AUDIT: audit}.items():
             path = f"{out}/{name}"
             if name == QUARANTINE:
                 sinks.sink_json(df, path, partition_by=["batch_day"])
             else:
                 sinks.sink_parquet(df, path, partition_by=["batch_day"])
             present = {r["batch_day"] for r in df.select("batch_day").distinct().collect()}
+            write = sinks.sink_json if name == QUARANTINE else sinks.sink_parquet
             for d in days:
-                if d not in present:
-                    storage.remove_own_dir(spark, f"{path}/batch_day={d.isoformat()}")
+                partition = f"{path}/batch_day={d.isoformat()}"
+                if d not in present and storage.path_exists(spark, partition):
+                    write(df.drop("batch_day").limit(0), partition)
     finally:
         storage.remove_own_dir(spark, run)
     result = []
@@ -233,9 +239,11 @@ def ingest_days(
         if name == QUARANTINE:
             df = sinks.read_json(spark, path, QUARANTINE_SCHEMA)
         else:
-            df = spark.read.parquet(path)
-        for r in df.groupBy("batch_day").count().collect():
-            result.append((r["batch_day"], name, r["count"]))
+            df = spark.read.schema(outputs[name].schema).parquet(path)
+        counts = {r["batch_day"]: r["count"] for r in df.groupBy("batch_day").count().collect()}
+        # As in a one-day batch: only the tables of optional subtrees may be missing.
+        expected = [] if name in (METADATA, CARE) else days
+        result += [(d, name, counts.get(d, 0)) for d in sorted({*counts, *expected})]
     return result
 
 
@@ -272,7 +280,7 @@ def upsert_dispenses(
             staged = f"{run}/dispense_rows"
             sinks.sink_parquet(rows.select(*UPSERT_COLUMNS), staged, partition_by=["batch_day"])
             for day in days:
-                incoming = spark.read.parquet(staged).where(F.col("batch_day") == F.lit(day))
+                incoming = spark.read.schema(rows.select(*UPSERT_COLUMNS).schema).parquet(staged).where(F.col("batch_day") == F.lit(day))
                 table.merge(
                     incoming.select(*UPSERT_COLUMNS),
                     list(profile.DISPENSE_KEY),

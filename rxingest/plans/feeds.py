@@ -59,18 +59,19 @@ def infer_json_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "feed string, path string, type string")
 
 
+# The first day of the landing zone, from which weeks are counted.
+FIRST_DAY = dt.date(2023, 9, 1)
+
+
 def week_of(file_day, first_day: dt.date):
-    """'week1' for the first seven days from ``first_day``, 'week2' for the next seven."""
-    n = F.datediff(file_day, F.lit(first_day))
-    return F.when(n < 7, F.lit("week1")).when(n < 14, F.lit("week2"))
+    """'week1' for the seven days from ``first_day``, 'week2' for the next seven, and so on."""
+    return F.concat(F.lit("week"), F.floor(F.datediff(file_day, F.lit(first_day)) / 7) + 1)
 
 
-def schema_drift_report(spark: SparkSession, tables_dir: str, first_day: dt.date | None = None) -> DataFrame:
+def schema_drift_report(spark: SparkSession, tables_dir: str, first_day: dt.date = FIRST_DAY) -> DataFrame:
     """Per feed and path: type and filled rows in each week, and how they changed."""
     lines = side_feed_lines(spark, tables_dir)
-    if first_day is None:
-        first_day = lines.select(F.min("file_day")).first()[0]
-    lines = lines.withColumn("week", week_of(F.col("file_day"), first_day)).where(F.col("week").isNotNull())
+    lines = lines.withColumn("week", week_of(F.col("file_day"), first_day)).where(F.col("week").isin("week1", "week2"))
     schemas = feed_schemas(lines, ["feed", "week"])
     per_feed: dict[str, dict[str, dict[str, tuple[str, int]]]] = {}
     for (feed, week), (schema, filled) in schemas.items():
@@ -145,19 +146,13 @@ def _parse_by_schema_epoch(lines: DataFrame, group_col: str) -> list[DataFrame]:
     return frames
 
 
-def align_register_weeks(spark: SparkSession, tables_dir: str, first_day: dt.date | None = None) -> DataFrame:
-    """Both weeks of the pharmacy register, aligned to one nested schema and unioned."""
+def align_register_weeks(spark: SparkSession, tables_dir: str, first_day: dt.date = FIRST_DAY) -> DataFrame:
+    """All weeks of the pharmacy register, aligned to one nested schema and unioned."""
     lines = _feed(spark, tables_dir, "pharmacy_register")
-    if first_day is None:
-        first_day = side_feed_lines(spark, tables_dir).select(F.min("file_day")).first()[0]
-    lines = lines.withColumn("week", week_of(F.col("file_day"), first_day))
-    frames = []
-    for week in ("week1", "week2"):
-        part = lines.where(F.col("week") == week)
-        found = feed_schemas(part, ["week"])
-        if found:
-            (schema, _), = found.values()
-            frames.append(parse_feed(part, schema))
+    week = F.coalesce(week_of(F.col("file_day"), first_day), F.lit("undated"))
+    lines = lines.withColumn("week", week)
+    schemas = sorted(feed_schemas(lines, ["week"]).items())
+    frames = [parse_feed(lines.where(F.col("week") == week), schema) for (week,), (schema, _) in schemas]
     merged = nested.union_aligned(*frames)
     addr = F.col("address")
     if not isinstance(merged.schema["address"].dataType, T.ArrayType):

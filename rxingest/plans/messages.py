@@ -56,20 +56,17 @@ def xsd_catalog(spark: SparkSession, tables_dir: str) -> XsdCatalog:
     return _CATALOGS[key]
 
 
-def spread_for_parsing(lines: DataFrame, per_core: int = 4) -> DataFrame:
-    """Give the CPU-heavy decode/validate/parse stage at least ``per_core`` tasks per core.
+PARSE_TASKS = "spark.rxingest.parseTasks"
 
-    Landed lines arrive in few, large splits when the input is a handful of
-    files; the parse then runs on a few cores.  A round-robin repartition fixes
-    that.  Inputs that already have enough splits (any large input) pass
-    through untouched, so no shuffle is added where the scan is wide enough.
+
+def spread_for_parsing(lines: DataFrame) -> DataFrame:
+    """Deal the lines over as many tasks as the setting ``spark.rxingest.parseTasks`` names.
+
+    Unset, lines are parsed where they are read.  It helps when a few files, or one
+    Parquet row group, hold all lines, so that their parse would run on a few cores.
     """
-    if lines.isStreaming:
-        return lines
-    want = lines.sparkSession.sparkContext.defaultParallelism * per_core
-    if lines.rdd.getNumPartitions() >= want:
-        return lines
-    return lines.repartition(want)
+    tasks = None if lines.isStreaming else lines.sparkSession.conf.get(PARSE_TASKS, None)
+    return lines.repartition(int(tasks)) if tasks else lines
 
 
 def decode_envelopes(lines: DataFrame) -> DataFrame:

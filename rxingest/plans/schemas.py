@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rxingest.operators import inference, nested
-from rxingest.operators.xml import CORRUPT_FIELD, XsdCatalog, is_corrupt, parse_once, validating_parse
+from rxingest.operators.xml import CORRUPT_FIELD, XsdCatalog, parse_once, validating_parse
 from rxingest.operators.xsd import tree_paths
 from rxingest.plans import messages as M
 from rxingest.plans import profile, tables
@@ -169,10 +169,11 @@ def ingest_inferred_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
         r["path"]: r["type"]
         for r in facts.select(F.col("node").alias("path"), inference.xml_type(F.col("flags")).alias("type")).collect()
     }
-    schema = patched_schema(inferred, catalog)
+    # Leaves stay text: a value that its XSD allows, such as a padded number, may not fit the inferred type.
+    schema = inference.text_leaves(patched_schema(inferred, catalog))
     valid = M.valid_messages(validated).drop("msg")
     typed = validating_parse(F.col("stripped"), F.col("xsd_name"), catalog, schema)
-    reparsed = parse_once(valid, typed, "msg").where(~is_corrupt(F.col("msg")))
+    reparsed = parse_once(valid, typed, "msg")
     # Bring the typed parse to the text shape the dispense plans expect.
     text_schema = catalog.parse_schema(leaves_as_text=True)
     msg_t = reparsed.schema["msg"].dataType

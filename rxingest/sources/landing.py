@@ -27,6 +27,7 @@ ENVELOPE_FIELDS = (
 )
 
 _CORRUPT = "_corrupt_record"
+_STRICT = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 _TEXT_SCHEMA = T.StructType(
     [T.StructField(name, T.StringType()) for name, _ in ENVELOPE_FIELDS]
     + [T.StructField(_CORRUPT, T.StringType())]
@@ -66,28 +67,20 @@ def batch_day(source_file: Column) -> Column:
 
 
 def on_days(days) -> Column:
-    """Lines landed in the given batch days, as a file-path prefix test.
-
-    Files sit under ``yyyyMM/yyyyMMdd/``, so a day is a path prefix, which Spark
-    pushes into the Parquet scan (row groups outside the prefix are skipped).
-    """
-    cond = None
-    for d in days:
-        c = F.col("source_file").startswith(f"{d:%Y%m}/{d:%Y%m%d}/")
-        cond = c if cond is None else cond | c
-    return cond if cond is not None else F.lit(False)
+    """Lines landed in the given batch days, whatever folders stand above the day's."""
+    return batch_day(F.col("source_file")).isin(list(days))
 
 
 def parse_envelopes(lines: DataFrame) -> DataFrame:
     """Lines to envelope columns plus lineage: batch_day, line_sha256, malformed."""
-    parsed = F.from_json(F.col("line"), _TEXT_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+    parsed = F.from_json(F.col("line"), _TEXT_SCHEMA, _STRICT)
     df = lines.select(
         "*",
         batch_day(F.col("source_file")).alias("batch_day"),
         F.sha2(F.col("line"), 256).alias("line_sha256"),
         parsed.alias("_env"),
     )
-    malformed = F.col("_env").isNull() | F.col(f"_env.{_CORRUPT}").isNotNull()
+    malformed = ~is_json_object(F.col("line")) | F.col("_env").isNull() | F.col(f"_env.{_CORRUPT}").isNotNull()
     fields = []
     for name, dtype in ENVELOPE_FIELDS:
         v = F.col(f"_env.{name}")
@@ -111,5 +104,7 @@ def read_json_lines(lines: DataFrame) -> DataFrame:
 
 
 def is_json_object(line: Column) -> Column:
-    """True when the text is one well-formed JSON object."""
-    return F.json_object_keys(line).isNotNull()
+    """True when the text is one JSON object and nothing else; names and texts stand in double quotes."""
+    alone = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
+    strict = F.from_json(line, "map<string,string>", {"allowSingleQuotes": "false"})
+    return F.coalesce(F.json_object_keys(line).isNotNull() & alone & strict.isNotNull(), F.lit(False))

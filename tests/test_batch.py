@@ -54,10 +54,11 @@ def test_ingest_days_replaces_only_its_days(spark, small_tables):
     again = batch.ingest_days(spark, partial, catalog, out, days=[empty_day, kept_day], batch_date="x")
     before = {(d, o): n for d, o, n in full}
     after = {(d, o): n for d, o, n in again}
-    assert not any(d == empty_day for d, _ in after)
+    emptied = [n for (d, _), n in after.items() if d == empty_day]
+    assert emptied and not any(emptied)
     for (d, o), n in before.items():
         if d != empty_day:
-            assert after[(d, o)] == n
+            assert after.get((d, o), 0) == n
 
 
 def test_upsert_resumes_and_equals_full_dedup(spark, small_tables):
