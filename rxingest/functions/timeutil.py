@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rxingest.functions.payload import trim_space
 
@@ -22,6 +23,11 @@ def utc_timestamp(text: Column) -> Column:
     return zoned.try_cast("timestamp")
 
 
+def utc_instant(ts: Column, kind: T.DataType) -> Column:
+    """A landing time as an instant; one stored without a zone counts as UTC."""
+    return utc_timestamp(ts.cast("string")) if isinstance(kind, T.TimestampNTZType) else ts
+
+
 def utc_date(ts: Column) -> Column:
     """Calendar date of an instant in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))

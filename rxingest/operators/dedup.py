@@ -17,12 +17,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def keep_latest(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per ``keys``: the row with the greatest ``order`` tuple (nulls lowest)."""
+def keep_latest(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """One row per ``keys``: the row with the greatest ``order`` tuple (nulls lowest).
+
+    A column of ``df`` given by name is carried once, as its part of the order; an
+    expression travels beside the row it was computed from.
+    """
     others = [c for c in df.columns if c not in keys]
-    ranked = F.struct(
-        *[o.alias(f"_o{i}") for i, o in enumerate(order)],
-        F.struct(*[F.col(f"`{c}`") for c in others]).alias("_row"),
-    )
-    best = df.groupBy(*keys).agg(F.max(ranked).alias("_best"))
-    return best.select(*keys, *[F.col("_best._row").getField(c).alias(c) for c in others])
+    place = {o: f"_o{i}" for i, o in enumerate(order) if isinstance(o, str)}
+    rest = [c for c in others if c not in place]
+    ranks = [F.col(f"`{o}`") if isinstance(o, str) else o for o in order]
+    ranked = [r.alias(f"_o{i}") for i, r in enumerate(ranks)]
+    if rest:
+        ranked.append(F.struct(*[F.col(f"`{c}`") for c in rest]).alias("_row"))
+    best = df.groupBy(*keys).agg(F.max(F.struct(*ranked)).alias("_best"))
+
+    def winner(c: str) -> Column:
+        return F.col("_best").getField(place[c]) if c in place else F.col("_best._row").getField(c)
+
+    return best.select(*keys, *[winner(c).alias(c) for c in others])

@@ -37,18 +37,22 @@ class LastingTable:
         self.root = root.rstrip("/")
         self.log = f"{self.root}/_log"
 
-    def entries(self) -> dict[str, dict]:
-        """Commit id -> entry, for every committed merge."""
-        out = {}
-        for name in storage.list_names(self.spark, self.log):
-            if name.endswith(".json"):
-                text = self.spark.read.text(f"{self.log}/{name}", wholetext=True).first()["value"]
-                out[name[: -len(".json")]] = json.loads(text)
-        return out
+    def commits(self) -> list[str]:
+        """Ids of all committed merges in order, from the names of the log's files alone."""
+        names = storage.list_names(self.spark, self.log)
+        return sorted(n[: -len(".json")] for n in names if n.endswith(".json"))
+
+    def entry(self, commit_id: str) -> dict | None:
+        """The log entry of one merge, or None if it was never committed."""
+        path = f"{self.log}/{commit_id}.json"
+        if not storage.path_exists(self.spark, path):
+            return None
+        return json.loads(storage.read_text(self.spark, path))
 
     def current(self) -> dict | None:
-        entries = self.entries()
-        return entries[max(entries)] if entries else None
+        """The newest log entry; older ones are never read, however many there are."""
+        commits = self.commits()
+        return self.entry(commits[-1]) if commits else None
 
     def read(self) -> DataFrame | None:
         entry = self.current()
@@ -70,12 +74,13 @@ class LastingTable:
         narrow range (e.g. of session time); later merges of recent keys then
         touch few files.
         """
-        entries = self.entries()
-        if commit_id in entries:
+        commits = self.commits()
+        if commit_id in commits:
             return None
-        if entries and commit_id < max(entries):
-            raise ValueError(f"commit {commit_id} comes before the latest commit {max(entries)}")
-        files = entries[max(entries)]["files"] if entries else []
+        if commits and commit_id < commits[-1]:
+            raise ValueError(f"commit {commit_id} comes before the latest commit {commits[-1]}")
+        latest = self.entry(commits[-1]) if commits else None
+        files = latest["files"] if latest else []
         touched: list[str] = []
         if files:
             target = self.spark.read.parquet(*files).select(

@@ -34,7 +34,7 @@ from rxingest.plans import profile, tables
 from rxingest.plans.steps import quarantine_rows
 from rxingest.sources import sinks, storage
 from rxingest.sources.landing import batch_day as folder_day
-from rxingest.sources.landing import on_days
+from rxingest.sources.landing import on_days, read_line_files
 
 QUARANTINE = "corruptedRecords"
 MESSAGES = "smc_messages"
@@ -43,6 +43,8 @@ PRODUCT = "smc_product"
 HCPARTY = "smc_hcparty"
 METADATA = "smc_metaDataList"
 CARE = "smc_pharmaceuticalCareActivities"
+PRODUCT_CARE = "smc_productCare"
+PATIENT_MASTER = "smc_patientMaster"
 AUDIT = "validation_audit"
 TOTALS = "validation_totals"
 
@@ -267,7 +269,7 @@ def upsert_dispenses(
     table equals deduplicating all days at once.
     """
     table = LastingTable(spark, target_dir)
-    committed = set(table.entries())
+    committed = set(table.commits())
     days = sorted(
         r["d"] for r in lines.select(folder_day(F.col("source_file")).alias("d")).distinct().collect()
         if r["d"] is not None and r["d"].isoformat() not in committed
@@ -323,6 +325,42 @@ def ingest_messages(spark: SparkSession, tables_dir: str, day: dt.date | None =
     return spark.createDataFrame(counts, "output string, rows bigint")
 
 
+def ingest_landed_files(
+    spark: SparkSession, landing_dir: str, catalog: XsdCatalog, output_dir: str | None = None,
+    batch_date: str | None = None,
+) -> DataFrame:
+    """Run the batch job over a tree of landed (gzipped) files; one row per dispense from its tables.
+
+    The files of all days below ``landing_dir`` form one batch.  The written tables are
+    read back and joined on the dispense key, which is unique in each of them.  Metadata
+    and problem counts are null where that table was not written.
+    """
+    output_dir = (output_dir or storage.new_run_dir(spark, "outputs")).rstrip("/")
+    lines = read_line_files(spark, landing_dir, root=landing_dir)
+    written = dict(ingest_batch(spark, lines, catalog, output_dir, batch_date))
+    keys = list(profile.DISPENSE_KEY)
+    result = spark.read.parquet(f"{output_dir}/{MESSAGES}").select(
+        *keys, "batch_day", "nihiiPharmacyNumber", "dispensedWithPrescription", "patientConcat"
+    )
+    absent = F.lit(None).cast("int")
+    parts = (
+        (PRODUCT, {"cnk": F.col("cnk"), "quantity": F.col("quantity"), "compoundsID": F.col("compoundsID")}),
+        (HCPARTY, {"ids": F.col("ids")}),
+        (METADATA, {"metadata": F.when(F.col("metaData").isNotNull(), F.size("metaData"))}),
+        (CARE, {"problems": F.when(F.col("drugRelatedProblem").isNotNull(), F.size("drugRelatedProblem"))}),
+    )
+    for name, values in parts:
+        if name not in written:
+            result = result.select("*", *[absent.alias(c) for c in values])
+            continue
+        part = spark.read.parquet(f"{output_dir}/{name}").select(
+            *[F.col(k).alias(f"_{k}") for k in keys], *[v.alias(c) for c, v in values.items()]
+        )
+        same_key = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+        result = result.join(part, same_key, "left").drop(*[f"_{k}" for k in keys])
+    return result
+
+
 def ingest_days_query(spark: SparkSession, tables_dir: str, days: list[dt.date] | None = None,
                       output_dir: str | None = None, batch_date: str | None = None) -> DataFrame:
     """Run every batch day (default all) as its own batch; rows per (day, output) read back."""
@@ -369,9 +407,8 @@ def table_patient(spark: SparkSession, tables_dir: str, batch_date: str | None =
 
 def table_product(spark: SparkSession, tables_dir: str, batch_date: str | None = None) -> DataFrame:
     """The flattened product table (written with its lists), read back."""
-    full = _publish_and_read(
-        spark, tables.product_table(M.dispenses(spark, tables_dir), full=True), PRODUCT, batch_date
-    )
+    d = M.dispenses(spark, tables_dir, *tables.PRODUCT_COLUMNS)
+    full = _publish_and_read(spark, tables.product_table(d, full=True), PRODUCT, batch_date)
     return full.select(
         *tables.KEY_COLUMNS, "cnk", "name", "quantity", "site", "dayperiod", "instruction_text",
         "compoundsID", "patient", "patientConcat", "dispensedWithPrescription", "nihiiPharmacyNumber",
@@ -398,6 +435,23 @@ def table_care_activities(spark: SparkSession, tables_dir: str, batch_date: str
     )
 
 
+def table_product_care(spark: SparkSession, tables_dir: str, batch_date: str | None = None) -> DataFrame:
+    """Care given with each dispensed product, one row per problem, written and read back."""
+    d = M.dispenses(
+        spark, tables_dir, "cnk", F.col("product.pharmaceuticalCare").alias("care"),
+        paths=M.product_paths("pharmaceuticalCare"),
+    )
+    return _publish_and_read(spark, tables.product_care_table(d), PRODUCT_CARE, batch_date)
+
+
+def patient_master(spark: SparkSession, tables_dir: str, batch_date: str | None = None) -> DataFrame:
+    """One settled row per patient, written and read back."""
+    valid = M.valid_messages(M.validated_envelopes(
+        spark, tables_dir, paths=("unsigned.header.messageID", "unsigned.header.messageCreateDate")
+    ))
+    return _publish_and_read(spark, tables.patient_master(valid), PATIENT_MASTER, batch_date)
+
+
 def sink_parquet_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the messages table to a folder twice (replacing) and read back what is there."""
     path = f"{storage.new_run_dir(spark, 'outputs')}/{MESSAGES}"

@@ -107,11 +107,9 @@ def drop_namespaced_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "feed string, path string, type string")
 
 
-def parse_feed(lines: DataFrame, schema: T.StructType) -> DataFrame:
-    """Well-formed lines parsed with ``schema``; lineage columns kept."""
-    return lines.select("source_file", "file_day", F.from_json("line", schema).alias("_j")).select(
-        "source_file", "file_day", "_j.*"
-    )
+def parse_feed(lines: DataFrame, schema: T.StructType, keep: tuple[str, ...] = ("source_file", "file_day")) -> DataFrame:
+    """Well-formed lines parsed with ``schema``; the columns in ``keep`` stay."""
+    return lines.select(*keep, F.from_json("line", schema).alias("_j")).select(*keep, "_j.*")
 
 
 def _feed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -130,29 +128,20 @@ def flatten_structs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flat.select(*[c for c in order if c in flat.columns], *[c for c in flat.columns if c not in order])
 
 
-def _parse_by_schema_epoch(lines: DataFrame, group_col: str) -> list[DataFrame]:
-    """Parse lines grouped by ``group_col``: one parse per distinct inferred schema."""
-    schemas = feed_schemas(lines, [group_col])
-    by_schema: dict[str, list] = {}
-    keyed = {}
-    for (g,), (schema, _) in schemas.items():
-        k = schema.json()
-        by_schema.setdefault(k, []).append(g)
-        keyed[k] = schema
-    frames = []
-    for k, groups in sorted(by_schema.items(), key=lambda kv: min(str(x) for x in kv[1])):
-        part = lines.where(F.col(group_col).isin(groups))
-        frames.append(parse_feed(part, keyed[k]))
-    return frames
-
-
 def align_register_weeks(spark: SparkSession, tables_dir: str, first_day: dt.date = FIRST_DAY) -> DataFrame:
     """All weeks of the pharmacy register, aligned to one nested schema and unioned."""
-    lines = _feed(spark, tables_dir, "pharmacy_register")
+    return register_entries(side_feed_lines(spark, tables_dir), first_day).drop("_landed")
+
+
+def register_entries(lines: DataFrame, first_day: dt.date = FIRST_DAY) -> DataFrame:
+    """Register entries of the side-feed lines, each with its time and text of landing in ``_landed``."""
+    lines = lines.where((F.col("feed") == "pharmacy_register") & F.col("well_formed"))
+    lines = lines.withColumn("_landed", F.struct("file_time", "line"))
     week = F.coalesce(week_of(F.col("file_day"), first_day), F.lit("undated"))
     lines = lines.withColumn("week", week)
     schemas = sorted(feed_schemas(lines, ["week"]).items())
-    frames = [parse_feed(lines.where(F.col("week") == week), schema) for (week,), (schema, _) in schemas]
+    keep = ("source_file", "_landed")
+    frames = [parse_feed(lines.where(F.col("week") == week), schema, keep) for (week,), (schema, _) in schemas]
     merged = nested.union_aligned(*frames)
     addr = F.col("address")
     if not isinstance(merged.schema["address"].dataType, T.ArrayType):
@@ -169,13 +158,15 @@ def align_register_weeks(spark: SparkSession, tables_dir: str, first_day: dt.dat
         first.getField("city").cast("string").alias("city"),
         gps.getField("lat").cast("double").alias("lat"),
         gps.getField("lon").cast("double").alias("lon"),
+        "_landed",
     )
 
 
 def union_stock_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stock level lines of all days, unioned by name with numeric widening."""
+    """Stock level lines of all days by name, numbers widened: one schema and one parse for all."""
     lines = _feed(spark, tables_dir, "stock_levels")
-    merged = nested.union_aligned(*_parse_by_schema_epoch(lines, "file_day"))
+    (schema, _), = feed_schemas(lines, ["feed"]).values()
+    merged = parse_feed(lines, schema)
     lots = F.col("lots") if "lots" in merged.columns else F.lit(None).cast("array<string>")
     return merged.select(
         "source_file",
@@ -235,7 +226,7 @@ def pharmacy_directory_activity(spark: SparkSession, tables_dir: str) -> DataFra
         "file_day", F.to_date(F.regexp_extract(F.col("source_file"), r"\.(\d{8})\.", 1), "yyyyMMdd")
     )
     latest = keep_latest(
-        register.where(F.col("nihii").isNotNull()), ["nihii"], [F.col("file_day"), F.col("source_file")]
+        register.where(F.col("nihii").isNotNull()), ["nihii"], ["file_day", "source_file"]
     ).select(F.col("nihii").alias("nihiiPharmacyNumber"), "name", "street", "postcode", "city")
     activity = reports.unprescribed_share_by_pharmacy(spark, tables_dir)
     return activity.join(latest, "nihiiPharmacyNumber", "left").select(
@@ -266,7 +257,7 @@ def prescriber_directory_activity(spark: SparkSession, tables_dir: str) -> DataF
             *[F.col(c) for c in ("type", "given", "family") if c in flat.columns],
             "file_day", "source_file",
         ).where(F.col("prescriber_id").isNotNull())
-    latest = keep_latest(directory, ["prescriber_id"], [F.col("file_day"), F.col("source_file")])
+    latest = keep_latest(directory, ["prescriber_id"], ["file_day", "source_file"])
     activity = reports.prescriber_activity(spark, tables_dir)
     cols = [c for c in ("type", "given", "family") if c in latest.columns]
     return activity.join(latest.select("prescriber_id", *cols), "prescriber_id", "left").select(
@@ -288,7 +279,7 @@ def stock_cover(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("nihii").alias("nihiiPharmacyNumber"), "cnk", "onHand", "reorderLevel",
         utc_timestamp(F.col("asOf")).alias("as_of"), "source_file",
     ).where(F.col("nihiiPharmacyNumber").isNotNull() & F.col("cnk").isNotNull())
-    latest = keep_latest(stock, ["nihiiPharmacyNumber", "cnk"], [F.col("as_of"), F.col("source_file")])
+    latest = keep_latest(stock, ["nihiiPharmacyNumber", "cnk"], ["as_of", "source_file"])
     d = reports._dispenses(spark, tables_dir, "nihiiPharmacyNumber", "cnk", "quantity", "sessionDateTime")
     joined = latest.join(
         d.select("nihiiPharmacyNumber", "cnk", "quantity", "sessionDateTime"),

@@ -261,16 +261,13 @@ def _event_list(ev: Column, event_t: T.DataType, holder: str, name: str) -> Colu
     return F.lit(None)
 
 
-def dedup_order() -> list[Column]:
+def dedup_order() -> list[Column | str]:
     """Latest create date, then greatest operation (null lowest), then first position.
 
     Ties beyond that (the same message in several envelopes) go to the greatest
     (source_file, line) so the choice never depends on row order.
     """
-    return [
-        F.col("messageCreateDate"), F.col("operation"), -F.col("position"),
-        F.col("source_file"), F.col("line_sha256"),
-    ]
+    return ["messageCreateDate", "operation", -F.col("position"), "source_file", "line_sha256"]
 
 
 def dedup_dispenses(rows: DataFrame) -> DataFrame:

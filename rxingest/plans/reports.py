@@ -17,6 +17,7 @@ from rxingest.functions.timeutil import utc_date, utc_timestamp
 from rxingest.operators.dedup import keep_latest
 from rxingest.plans import messages as M
 from rxingest.plans import profile
+from rxingest.sources import sinks, storage
 
 
 def _count() -> Column:
@@ -200,13 +201,12 @@ def product_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def latest_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per (messageID, sessionID) event: the latest version of its message."""
-    paths = (
-        *M.CORE_PATHS,
-        f"{profile.EVENTS}.pharmaceuticalCareActivities",
-        f"{profile.EVENTS}.metaDataList",
-    )
+def latest_events(spark: SparkSession, tables_dir: str, holder: str, name: str) -> DataFrame:
+    """One row per (messageID, sessionID) event, carrying the event's list ``holder.name``.
+
+    The latest version of the event's message wins; no other subtree is parsed or shuffled.
+    """
+    paths = (*M.CORE_PATHS, f"{profile.EVENTS}.{holder}")
     v = M.valid_messages(M.validated_envelopes(spark, tables_dir, paths=paths))
     ev = v.select(
         "operation",
@@ -218,20 +218,19 @@ def latest_events(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("e.id").alias("sessionID"),
         F.col("_created"),
         F.col("e.PharmacyID.nihiiPharmacyNumber").alias("nihiiPharmacyNumber"),
-        F.col("e.pharmaceuticalCareActivities.drugRelatedProblem").alias("drugRelatedProblem"),
-        F.col("e.metaDataList.metaData").alias("metaData"),
+        F.col(f"e.{holder}.{name}").alias(name),
         (-F.col("_ev")).alias("_first"),
     )
     ev = ev.withColumn("messageCreateDate", utc_timestamp(F.col("_created"))).drop("_created")
     return keep_latest(
         ev, ["messageID", "sessionID"],
-        [F.col("messageCreateDate"), F.col("operation"), F.col("_first")],
+        ["messageCreateDate", "operation", "_first"],
     )
 
 
 def drug_problem_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drug-related problems by cause, counted once per distinct session."""
-    ev = latest_events(spark, tables_dir)
+    ev = latest_events(spark, tables_dir, "pharmaceuticalCareActivities", "drugRelatedProblem")
     problems = ev.select(
         "messageID", "sessionID", F.posexplode("drugRelatedProblem").alias("_p", "p")
     )
@@ -249,7 +248,7 @@ def drug_problem_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def metadata_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metadata (key, value) pairs reported on events, with event and pharmacy counts."""
-    ev = latest_events(spark, tables_dir)
+    ev = latest_events(spark, tables_dir, "metaDataList", "metaData")
     pairs = ev.select(
         "messageID", "sessionID", "nihiiPharmacyNumber", F.explode("metaData").alias("m")
     ).select("messageID", "sessionID", "nihiiPharmacyNumber",
@@ -290,7 +289,14 @@ def resend_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     one aggregate over the envelopes; the kept rows per day come from the dedup.
     Superseded rows are the difference, so no row-level join is needed.
     """
-    v = M.validated_envelopes(spark, tables_dir, paths=M.CORE_PATHS)
+    # Both aggregates read one staged parse, so no payload is parsed twice.
+    v = sinks.stage_parquet(
+        spark,
+        M.validated_envelopes(spark, tables_dir, paths=M.CORE_PATHS).select(
+            "source_file", "batch_day", "line_sha256", "operation", *profile.PATIENT_COLUMNS, "outcome", "msg"
+        ),
+        storage.new_run_dir(spark, "staging"),
+    )
     valid = F.col("outcome") == P.VALID
     products = F.when(valid, F.size(M.product_items(v.schema["msg"].dataType)))
     per_day = v.groupBy("batch_day").agg(
@@ -365,3 +371,89 @@ def quarantine_by_sender(spark: SparkSession, tables_dir: str) -> DataFrame:
         "sender", F.col("outcome").alias("reason"), "rejected", "envelopes",
         (F.col("rejected") / F.col("envelopes")).alias("share"),
     )
+
+
+def substance_consumption(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each substance or product goes into magistral preparations, per unit."""
+    d = _dispenses(
+        spark, tables_dir, "nihiiPharmacyNumber",
+        F.col("product.description.magistralPreparation.compound").alias("compounds"),
+        paths=M.product_paths("description.magistralPreparation.compound"),
+    )
+
+    def used(c: Column) -> Column:
+        substance, product = c["substance"]["substancecode"], c["medicinalproduct"]["intendedProduct"]
+        kind = F.when(substance.isNotNull(), "substance").when(product.isNotNull(), "medicinalproduct")
+        return F.struct(
+            kind.alias("kind"), F.coalesce(substance, product).alias("code"), c["quantity"]["unit"].alias("unit")
+        )
+
+    parts = d.select("nihiiPharmacyNumber", "compounds", F.transform("compounds", used).alias("_all")).select(
+        "nihiiPharmacyNumber", "_all", F.posexplode("compounds").alias("_at", "c")
+    ).select("nihiiPharmacyNumber", "_all", "_at", "c", used(F.col("c")).alias("used"))
+    # A dispense counts at the first of its equal compounds, which needs no shuffle by dispense.
+    first = F.array_position("_all", F.col("used")) == F.col("_at") + 1
+    amount = F.trim(F.col("c.quantity.decimal")).try_cast("decimal(38,12)")
+    return parts.groupBy("used.kind", "used.code", "used.unit").agg(
+        _count().alias("components"),
+        F.count_if(first).alias("dispenses"),
+        F.count_distinct("nihiiPharmacyNumber").alias("pharmacies"),
+        # Summed as decimals, so the total does not depend on the order of the rows.
+        F.sum(amount).cast("double").alias("amount"),
+    )
+
+
+def co_dispensed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products handed over in the same session, and how much more often than by chance.
+
+    Each session's distinct products are staged once; pairs form inside a session only and
+    are counted before they are shuffled.
+    """
+    products = sinks.stage_parquet(
+        spark, _dispenses(spark, tables_dir, "cnk").select("messageID", "sessionID", "cnk").distinct(),
+        storage.new_run_dir(spark, "staging"),
+    )
+    sessions = products.select("messageID", "sessionID").distinct().count()
+    a = products.where(F.col("cnk").isNotNull()).select(
+        F.col("messageID").alias("m"), F.col("sessionID").alias("s"), F.col("cnk").alias("cnk_a")
+    )
+    b = products.select("messageID", "sessionID", F.col("cnk").alias("cnk_b"))
+    together = [
+        F.col("m").eqNullSafe(F.col("messageID")), F.col("s").eqNullSafe(F.col("sessionID")),
+        F.col("cnk_a") < F.col("cnk_b"),
+    ]
+    pairs = a.join(b, together).groupBy("cnk_a", "cnk_b").agg(_count().alias("sessions"))
+    per_product = a.groupBy("cnk_a").agg(_count().alias("sessions_a"))
+    return pairs.join(per_product, "cnk_a").join(
+        per_product.select(F.col("cnk_a").alias("cnk_b"), F.col("sessions_a").alias("sessions_b")), "cnk_b"
+    ).select(
+        "cnk_a", "cnk_b", "sessions", "sessions_a", "sessions_b",
+        (F.col("sessions") * F.lit(float(sessions)) / (F.col("sessions_a") * F.col("sessions_b"))).alias("lift"),
+    )
+
+
+CORRECTED_FIELDS = (
+    "nihiiPharmacyNumber", "dispensedWithPrescription", "cnk", "quantity", "prescriber_id", "patient",
+)
+
+
+def dispense_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each field of a dispense that a resend changed, with the value before and after."""
+    keys = list(profile.DISPENSE_KEY)
+    rows = M.dispense_rows(M.valid_messages(M.validated_envelopes(spark, tables_dir, paths=M.CORE_PATHS)))
+    needed = dict.fromkeys([*keys, *M.ORDER_COLUMNS, *CORRECTED_FIELDS])
+    # One row per version first, so the window below only holds a dispense's own versions.
+    versions = keep_latest(rows.select(*needed), [*keys, "messageCreateDate"], M.dedup_order()[1:])
+    history = Window.partitionBy(*keys).orderBy("messageCreateDate")
+    fields = F.array(*[
+        F.struct(F.lit(c).alias("field"), F.col(c).cast("string").alias("value")) for c in CORRECTED_FIELDS
+    ])
+    changes = versions.select(*keys, "messageCreateDate", fields.alias("new")).withColumn(
+        "old", F.lag("new").over(history)
+    ).where(F.col("old").isNotNull())
+    return changes.select(
+        *keys, F.col("messageCreateDate").alias("corrected_at"), F.explode(F.arrays_zip("old", "new")).alias("c")
+    ).where(~F.col("c.old.value").eqNullSafe(F.col("c.new.value"))).select(
+        *keys, "corrected_at", F.col("c.new.field").alias("field"),
+        F.col("c.old.value").alias("old_value"), F.col("c.new.value").alias("new_value"),
+    )

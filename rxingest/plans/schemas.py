@@ -178,5 +178,6 @@ def ingest_inferred_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     text_schema = catalog.parse_schema(leaves_as_text=True)
     msg_t = reparsed.schema["msg"].dataType
     aligned = reparsed.withColumn("msg", nested.align_column(F.col("msg"), msg_t, text_schema))
-    dispenses = M.dedup_dispenses(M.dispense_rows(aligned))
+    needed = dict.fromkeys([*tables.PRODUCT_COLUMNS, *M.ORDER_COLUMNS])
+    dispenses = M.dedup_dispenses(M.dispense_rows(aligned).select(*needed))
     return tables.product_table(dispenses)

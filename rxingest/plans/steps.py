@@ -110,17 +110,16 @@ def quarantine_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantine_rows(M.validated_envelopes(spark, tables_dir, paths=()))
 
 
+def raw_message_id() -> Column:
+    """The first message ID in the raw text of a payload, trimmed; null where there is none."""
+    pattern = r"(?s)<messageID>(.*?)</messageID>"
+    return F.when(F.col("stripped").rlike(pattern), P.trim_space(F.regexp_extract(F.col("stripped"), pattern, 1)))
+
+
 def quarantined_message_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Message IDs of envelopes rejected as invalid XML, read from the raw text, per batch day."""
     v = M.validated_envelopes(spark, tables_dir, paths=()).where(F.col("outcome") == P.INVALID_XML)
-    found = v.select(
-        "batch_day",
-        F.when(
-            F.col("stripped").contains("<messageID>"),
-            P.trim_space(F.regexp_extract(F.col("stripped"), r"(?s)<messageID>(.*?)</messageID>", 1)),
-        ).alias("messageID"),
-        F.col("stripped").rlike(r"(?s)<messageID>.*?</messageID>").alias("_found"),
-    ).where("_found")
+    found = v.select("batch_day", raw_message_id().alias("messageID")).where(F.col("messageID").isNotNull())
     return found.groupBy("batch_day", "messageID").agg(F.count(F.lit(1)).alias("envelopes"))
 
 

@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxingest.functions import keys as K
+from rxingest.functions.timeutil import utc_timestamp
 from rxingest.operators import nested
 from rxingest.plans import profile
+from rxingest.plans.messages import header
 
 KEY_COLUMNS = (
     "operation", "sessionID", "sessionDateTime", "messageID", "messageCreateDate", "dispensationGUID",
@@ -24,6 +26,11 @@ MESSAGE_COLUMNS = (
     *KEY_COLUMNS, "nihiiPharmacyNumber", "dispensedWithPrescription", "patientConcat", "batch_day",
 )
 
+# Dispense columns that the product table is built from.
+PRODUCT_COLUMNS = (
+    *KEY_COLUMNS, "product", "patient", "patientConcat", "dispensedWithPrescription", "nihiiPharmacyNumber",
+)
+
 BATCH_DATE = "BatchDate"
 
 
@@ -42,6 +49,43 @@ def patient_table(dispense_rows: DataFrame) -> DataFrame:
     return dispense_rows.select("patientConcat", *profile.PATIENT_COLUMNS).distinct()
 
 
+def patient_master(valid: DataFrame) -> DataFrame:
+    """One row per patient of the valid messages, each attribute settled on its own.
+
+    An attribute takes its value from the latest message that has one (the greatest value
+    if messages of the same date disagree), so a newer null never hides an older value.
+    """
+    created = utc_timestamp(header("messageCreateDate"))
+    v = valid.where(F.col("patient").isNotNull()).select(
+        *profile.PATIENT_COLUMNS, header("messageID").alias("messageID"), created.alias("created")
+    )
+
+    def settled(name: str) -> Column:
+        dated = F.when(F.col(name).isNotNull(), F.struct("created", F.col(name).alias("value")))
+        return F.max(dated).getField("value").alias(name)
+
+    return v.groupBy("patient").agg(
+        *[settled(c) for c in ("patientBirthYear", "patientGender", "patientPostcode")],
+        F.count_distinct("messageID").alias("messages"),
+        F.max("created").alias("last_message"),
+    )
+
+
+def product_care_table(dispenses: DataFrame) -> DataFrame:
+    """One row per problem of each ``care`` element of a dispense; a care without problems keeps one row."""
+    cares = dispenses.select(*profile.DISPENSE_KEY, "cnk", F.posexplode("care").alias("_care", "care"))
+    problems = cares.select(
+        "*", F.posexplode_outer(F.col("care.drugRelatedProblem")).alias("_problem", "problem")
+    )
+    return problems.select(
+        *profile.DISPENSE_KEY, "cnk",
+        (F.col("_care") + 1).alias("care_no"),
+        (F.col("_problem") + 1).alias("problem_no"),
+        F.col("care.productInformation").alias("productInformation"),
+        *[F.col("problem").getField(c).alias(c) for c in ("cause", "intervention", "result")],
+    )
+
+
 def _typed_product(product: Column) -> Column:
     """The product with its pack count typed as int (other leaves stay text)."""
     return product.withField(

@@ -40,11 +40,12 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_line_files(spark: SparkSession, pattern: str, root: str | None = None) -> DataFrame:
-    """Landed text files (gzip is read transparently), one row per line.
+    """Landed text files (gzip is read transparently) of a folder tree or pattern, one row per line.
 
     ``source_file`` is the file path relative to ``root`` when given.
     """
-    df = spark.read.text(pattern).select(
+    # Only a line feed ends a line, so that a carriage return stays part of its text.
+    df = spark.read.text(pattern, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_modification_time").alias("file_time"),
         F.col("value").alias("line"),
@@ -66,6 +67,11 @@ def batch_day(source_file: Column) -> Column:
     return F.to_date(F.nullif(folder, F.lit("")), "yyyyMMdd")
 
 
+def sender(source_file: Column) -> Column:
+    """Who sent a file: its name up to the first underscore."""
+    return F.substring_index(F.substring_index(source_file, "/", -1), "_", 1)
+
+
 def on_days(days) -> Column:
     """Lines landed in the given batch days, whatever folders stand above the day's."""
     return batch_day(F.col("source_file")).isin(list(days))

@@ -70,6 +70,22 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(jpath))
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small UTF-8 file, read through the file system (no Spark job)."""
+    fs, jpath = _fs_path(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def set_modification_time(spark: SparkSession, path: str, millis: int) -> None:
+    """Set a file's modification time (stores that keep none of their own ignore it)."""
+    fs, jpath = _fs_path(spark, path)
+    fs.setTimes(jpath, millis, -1)
+
+
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file atomically enough for a commit marker (write, then rename)."""
     fs, jpath = _fs_path(spark, path)
