@@ -1,11 +1,11 @@
 """Schema inference over a text column of JSON or XML documents, as a Spark job.
 
-Each task parses its documents with the standard library (``json`` /
-``xml.etree``) and folds them into per-node facts: which kinds of value a node
-held, whether it repeated, and in how many documents it was filled.  The facts
-are combined inside the task first and then by a ``groupBy`` with ``bit_or`` and
-``sum``, so the driver only ever sees one row per distinct node of the schema
-(bounded by the schema's width, not by the data).
+JSON schemas come from Spark's own aggregate over variants, so no line leaves the
+JVM.  XML has no such aggregate: each task parses its documents with
+``xml.etree`` and folds them into per-node facts (which kinds of value a node
+held, whether it repeated, and how often it was filled), combined inside the task
+first and then by a ``groupBy`` with ``bit_or`` and ``sum``.  Either way the driver
+only ever sees schemas, whose size does not grow with the data.
 
 JSON typing: integer -> bigint, other number -> double, text -> string,
 true/false -> boolean, object -> struct, list -> array of its merged element
@@ -22,7 +22,6 @@ text beside them ``_VALUE``.
 
 from __future__ import annotations
 
-import json
 import re
 import sys
 from collections.abc import Iterator, Sequence
@@ -32,8 +31,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# JSON value kinds (bit flags).
-J_NULL, J_BOOL, J_INT, J_FLOAT, J_STR, J_OBJ, J_LIST = 1, 2, 4, 8, 16, 32, 64
 # XML node facts (bit flags).
 X_LIST, X_STRUCT, X_TEXT, X_NOT_INT, X_NOT_NUM, X_NOT_BOOL, X_NOT_TS = 1, 2, 4, 8, 16, 32, 64
 
@@ -62,121 +59,38 @@ def _ship_by_value() -> None:
 # ---------------------------------------------------------------- JSON
 
 
-def _json_kind(v) -> int:
-    if v is None:
-        return J_NULL
-    if isinstance(v, bool):
-        return J_BOOL
-    if isinstance(v, int):
-        return J_INT
-    if isinstance(v, float):
-        return J_FLOAT
-    if isinstance(v, str):
-        return J_STR
-    if isinstance(v, dict):
-        return J_OBJ
-    return J_LIST
-
-
-def _json_walk(v, node: tuple, flags: dict, filled: set) -> None:
-    """Record kinds per node (list elements are node + (None,)); note filled output paths."""
-    flags[node] = flags.get(node, 0) | _json_kind(v)
-    if v is None:
-        return
-    filled.add(tuple(s for s in node if s is not None))
-    if isinstance(v, dict):
-        for k, sub in v.items():
-            _json_walk(sub, node + (k,), flags, filled)
-    elif isinstance(v, list):
-        for sub in v:
-            _json_walk(sub, node + (None,), flags, filled)
-
-
-def _json_facts_fn(group_names: list[str], text_col: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc: dict[tuple, list[int]] = {}
-        for pdf in batches:
-            groups = (
-                pdf[group_names].itertuples(index=False, name=None) if group_names else [()] * len(pdf)
-            )
-            for g, text in zip(groups, pdf[text_col]):
-                try:
-                    doc = json.loads(text)
-                except (TypeError, ValueError):
-                    continue
-                if not isinstance(doc, dict):
-                    continue
-                flags: dict = {}
-                filled: set = set()
-                for k, sub in doc.items():
-                    _json_walk(sub, (k,), flags, filled)
-                for node, f in flags.items():
-                    key = (g, json.dumps(list(node)))
-                    cur = acc.setdefault(key, [0, 0])
-                    cur[0] |= f
-                for path in filled:
-                    key = (g, json.dumps(list(path)))
-                    acc.setdefault(key, [0, 0])[1] += 1
-        if acc:
-            out = [list(g) + [node, f, n] for (g, node), (f, n) in acc.items()]
-            yield pd.DataFrame(out, columns=group_names + ["node", "flags", "rows"])
+def json_schema_text(text: Column) -> Column:
+    """Aggregate: the merged schema of the JSON objects in ``text``, as text for ``json_struct``."""
+    return F.schema_of_variant_agg(F.try_parse_json(text))
 
-    return run
 
+def json_struct(schema_text: str) -> T.StructType:
+    """The inferred schema as a StructType, its fields sorted by name."""
+    # Field names with other characters than letters and digits stand in backquotes.
+    ddl = re.sub(r"`(?:[^`]|``)*`|OBJECT<", lambda m: "STRUCT<" if m[0] == "OBJECT<" else m[0], schema_text)
+    return _settled(T.DataType.fromDDL(ddl))
 
-def json_node_facts(df: DataFrame, group_cols: Sequence[str], text_col: str) -> DataFrame:
-    """(group..., node, flags, rows) per node of the JSON objects in ``text_col``.
-
-    ``node`` is a JSON list of field names, ``null`` standing for a list element;
-    for paths without list steps ``rows`` counts documents where the path holds a
-    non-null value (inside lists: in at least one element).
-    """
-    group_fields = [df.schema[c] for c in group_cols]
-    _ship_by_value()
-    facts = df.select(*group_cols, text_col).mapInPandas(
-        _json_facts_fn(list(group_cols), text_col), _fact_schema(group_fields)
-    )
-    return facts.groupBy(*group_cols, "node").agg(
-        F.bit_or("flags").alias("flags"), F.sum("rows").alias("rows")
-    )
 
+def _settled(kind: T.DataType) -> T.DataType:
+    """Decimals become double; what has no type of its own, or clashing ones, becomes string."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([
+            T.StructField(f.name, _settled(f.dataType)) for f in sorted(kind.fields, key=lambda f: f.name)
+        ])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_settled(kind.elementType))
+    if isinstance(kind, T.DecimalType):
+        return T.DoubleType()
+    return T.StringType() if isinstance(kind, (T.NullType, T.VariantType)) else kind
 
-def json_struct(node_flags: dict[tuple, int]) -> T.StructType:
-    """Resolve collected node facts of one schema into a StructType (fields sorted by name)."""
-    children: dict[tuple, list[str]] = {}
-    for node in node_flags:
-        if node and node[-1] is not None:
-            children.setdefault(node[:-1], []).append(node[-1])
-
-    def resolve(node: tuple) -> T.DataType:
-        f = node_flags.get(node, 0)
-        kinds = set()
-        if f & J_BOOL:
-            kinds.add("bool")
-        if f & (J_INT | J_FLOAT):
-            kinds.add("num")
-        if f & J_STR:
-            kinds.add("str")
-        if f & J_OBJ:
-            kinds.add("obj")
-        if f & J_LIST:
-            kinds.add("list")
-        if len(kinds) != 1:
-            return T.StringType()
-        kind = kinds.pop()
-        if kind == "bool":
-            return T.BooleanType()
-        if kind == "num":
-            return T.DoubleType() if f & J_FLOAT else T.LongType()
-        if kind == "str":
-            return T.StringType()
-        if kind == "list":
-            return T.ArrayType(resolve(node + (None,)))
-        names = sorted(set(children.get(node, [])))
-        return T.StructType([T.StructField(n, resolve(node + (n,))) for n in names])
 
-    top = sorted(set(children.get((), [])))
-    return T.StructType([T.StructField(n, resolve((n,))) for n in top])
+def is_filled(column: Column, kind: T.DataType, path: Sequence[str]) -> Column:
+    """True where the field at ``path`` below ``column`` holds a value (in a list: in any element)."""
+    if not path:
+        return column.isNotNull()
+    if isinstance(kind, T.ArrayType):
+        return F.coalesce(F.exists(column, lambda x: is_filled(x, kind.elementType, path)), F.lit(False))
+    return is_filled(column.getField(path[0]), kind[path[0]].dataType, path[1:])
 
 
 # ---------------------------------------------------------------- XML

@@ -2,14 +2,13 @@
 
 Side feeds (pharmacy register, prescriber directory, stock levels) land as JSON
 lines whose schema drifts over time.  The feed is the file name up to its first
-dot.  Schemas are inferred with one distributed pass (``json_node_facts``); each
+dot.  Schemas are inferred with one distributed aggregate; each
 feed's schema is then applied with ``from_json`` so the lines are parsed once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,31 +30,18 @@ def side_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.read_json_lines(lines).withColumn("well_formed", landing.is_json_object(F.col("line")))
 
 
-def _collect_facts(facts: DataFrame, group_cols: list[str]) -> dict[tuple, dict[tuple, tuple[int, int]]]:
-    """Bring the per-node facts (one row per schema node) to the driver, grouped."""
-    out: dict[tuple, dict[tuple, tuple[int, int]]] = {}
-    for r in facts.collect():
-        g = tuple(r[c] for c in group_cols)
-        node = tuple(json.loads(r["node"]))
-        out.setdefault(g, {})[node] = (int(r["flags"]), int(r["rows"] or 0))
-    return out
-
-
-def feed_schemas(lines: DataFrame, group_cols: list[str]) -> dict[tuple, tuple[T.StructType, dict]]:
-    """Inferred schema per group of well-formed lines, with rows filled per path."""
-    facts = inference.json_node_facts(lines.where("well_formed"), group_cols, "line")
-    result = {}
-    for g, nodes in _collect_facts(facts, group_cols).items():
-        schema = inference.json_struct({n: f for n, (f, _) in nodes.items()})
-        filled = {".".join(n): rows for n, (_, rows) in nodes.items() if None not in n}
-        result[g] = (schema, filled)
-    return result
+def feed_schemas(lines: DataFrame, group_cols: list[str]) -> dict[tuple, T.StructType]:
+    """Inferred schema per group of well-formed lines."""
+    inferred = lines.where("well_formed").groupBy(*group_cols).agg(
+        inference.json_schema_text(F.col("line")).alias("schema_text")
+    )
+    return {tuple(r)[:-1]: inference.json_struct(r["schema_text"]) for r in inferred.collect()}
 
 
 def infer_json_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(feed, path, type) of every node of each feed's inferred schema, all days."""
     schemas = feed_schemas(side_feed_lines(spark, tables_dir), ["feed"])
-    rows = [(g[0], p, t) for g, (s, _) in schemas.items() for p, t in nested.schema_paths(s)]
+    rows = [(g[0], p, t) for g, s in schemas.items() for p, t in nested.schema_paths(s)]
     return spark.createDataFrame(rows, "feed string, path string, type string")
 
 
@@ -68,16 +54,40 @@ def week_of(file_day, first_day: dt.date):
     return F.concat(F.lit("week"), F.floor(F.datediff(file_day, F.lit(first_day)) / 7) + 1)
 
 
+def _filled_rows(lines: DataFrame, schemas: dict[tuple, T.StructType]) -> dict[tuple, int]:
+    """Rows that fill each path of each (feed, week), counted in one pass over the lines."""
+    parsed, counts = [], {}
+    for i, ((feed, week), schema) in enumerate(schemas.items()):
+        own = (F.col("feed") == feed) & (F.col("week") == week)
+        parsed.append(F.when(own, F.from_json("line", schema)).alias(f"_{i}"))
+        for path in field_paths(schema):
+            counts[feed, week, ".".join(path)] = F.count_if(inference.is_filled(F.col(f"_{i}"), schema, path))
+    if not counts:
+        return {}
+    row = lines.select(*parsed).agg(*[c.alias(f"c{i}") for i, c in enumerate(counts.values())]).first()
+    return dict(zip(counts, row))
+
+
+def field_paths(kind: T.DataType) -> list[tuple[str, ...]]:
+    """Every field of a schema as the names that lead to it, lists passed over."""
+    while isinstance(kind, T.ArrayType):
+        kind = kind.elementType
+    if not isinstance(kind, T.StructType):
+        return []
+    return [p for f in kind.fields for p in [(f.name,), *((f.name, *rest) for rest in field_paths(f.dataType))]]
+
+
 def schema_drift_report(spark: SparkSession, tables_dir: str, first_day: dt.date = FIRST_DAY) -> DataFrame:
     """Per feed and path: type and filled rows in each week, and how they changed."""
     lines = side_feed_lines(spark, tables_dir)
     lines = lines.withColumn("week", week_of(F.col("file_day"), first_day)).where(F.col("week").isin("week1", "week2"))
     schemas = feed_schemas(lines, ["feed", "week"])
+    filled = _filled_rows(lines.where("well_formed"), schemas)
     per_feed: dict[str, dict[str, dict[str, tuple[str, int]]]] = {}
-    for (feed, week), (schema, filled) in schemas.items():
+    for (feed, week), schema in schemas.items():
         paths = per_feed.setdefault(feed, {})
         for path, t in nested.schema_paths(schema):
-            paths.setdefault(path, {})[week] = (t, filled.get(path, 0))
+            paths.setdefault(path, {})[week] = (t, filled[feed, week, path])
     rows = []
     for feed, paths in per_feed.items():
         for path, weeks in paths.items():
@@ -101,7 +111,7 @@ def drop_namespaced_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each feed's schema after removing ':' fields at every depth and emptied structs."""
     schemas = feed_schemas(side_feed_lines(spark, tables_dir), ["feed"])
     rows = []
-    for (feed,), (schema, _) in schemas.items():
+    for (feed,), schema in schemas.items():
         pruned = nested.prune_namespaced(schema) or T.StructType([])
         rows.extend((feed, p, t) for p, t in nested.schema_paths(pruned))
     return spark.createDataFrame(rows, "feed string, path string, type string")
@@ -120,7 +130,7 @@ def _feed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def flatten_structs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The prescriber directory with struct fields lifted to leaf-named columns."""
     lines = _feed(spark, tables_dir, "prescriber_directory")
-    (schema, _), = feed_schemas(lines, ["feed"]).values()
+    schema, = feed_schemas(lines, ["feed"]).values()
     df = nested.drop_namespaced_fields(parse_feed(lines, schema).drop("source_file", "file_day"))
     flat = nested.flatten_structs(df)
     # Directory fields in the order the feed documents them; anything else after.
@@ -141,7 +151,7 @@ def register_entries(lines: DataFrame, first_day: dt.date = FIRST_DAY) -> DataFr
     lines = lines.withColumn("week", week)
     schemas = sorted(feed_schemas(lines, ["week"]).items())
     keep = ("source_file", "_landed")
-    frames = [parse_feed(lines.where(F.col("week") == week), schema, keep) for (week,), (schema, _) in schemas]
+    frames = [parse_feed(lines.where(F.col("week") == week), schema, keep) for (week,), schema in schemas]
     merged = nested.union_aligned(*frames)
     addr = F.col("address")
     if not isinstance(merged.schema["address"].dataType, T.ArrayType):
@@ -165,7 +175,7 @@ def register_entries(lines: DataFrame, first_day: dt.date = FIRST_DAY) -> DataFr
 def union_stock_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stock level lines of all days by name, numbers widened: one schema and one parse for all."""
     lines = _feed(spark, tables_dir, "stock_levels")
-    (schema, _), = feed_schemas(lines, ["feed"]).values()
+    schema, = feed_schemas(lines, ["feed"]).values()
     merged = parse_feed(lines, schema)
     lots = F.col("lots") if "lots" in merged.columns else F.lit(None).cast("array<string>")
     return merged.select(
@@ -192,7 +202,7 @@ def ingest_json(spark: SparkSession, lines: DataFrame, output_dir: str) -> list[
     }
     result = []
     for feed in sorted(bad):
-        schema = schemas.get((feed,), (T.StructType([]), {}))[0]
+        schema = schemas.get((feed,), T.StructType([]))
         part = lines.where(F.col("feed") == feed)
         parsed = F.when(F.col("well_formed"), F.from_json("line", schema))
         cols = [F.col("_j").getField(f.name).alias(f.name) for f in schema.fields]
@@ -249,7 +259,7 @@ def prescriber_directory_activity(spark: SparkSession, tables_dir: str) -> DataF
             [], "prescriber_id string, type string, given string, family string, file_day date, source_file string"
         )
     else:
-        (schema, _), = found.values()
+        schema, = found.values()
         parsed = nested.drop_namespaced_fields(parse_feed(lines, schema))
         flat = nested.flatten_structs(parsed, keep=["source_file", "file_day"])
         directory = flat.select(

@@ -92,9 +92,9 @@ LINES = [
 
 def test_json_rules_match_python(spark):
     df = spark.createDataFrame([(x,) for x in LINES], "line string")
-    facts = inference.json_node_facts(df.where(F.json_object_keys("line").isNotNull()), [], "line")
-    nodes = {tuple(json.loads(r["node"])): r["flags"] for r in facts.collect()}
-    got = dict(nested.schema_paths(inference.json_struct(nodes)))
+    objects = df.where(F.json_object_keys("line").isNotNull())
+    found = objects.agg(inference.json_schema_text(F.col("line"))).first()[0]
+    got = dict(nested.schema_paths(inference.json_struct(found)))
     assert got == _python_schema(LINES)
     assert got["a"] == "double" and got["b"] == "string" and "b.c" not in got
     assert got["e"] == "string" and got["f"] == "array<string>" and got["h"] == "array<array<double>>"
