@@ -45,3 +45,14 @@ def small_tables() -> str:
 @pytest.fixture(scope="session")
 def odd_tables() -> str:
     return os.path.join(tables_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def judged(spark, odd_tables):
+    """(source_file, line, outcome) of every envelope of the odd tables."""
+    import brute_force as B
+    from rxingest.plans import steps
+
+    outcomes = {(r.source_file, r.line_sha256): r.outcome for r in steps.validate_messages(spark, odd_tables).collect()}
+    rows = spark.read.parquet(f"{odd_tables}/envelopes.parquet").collect()
+    return [(r.source_file, r.line, outcomes[(r.source_file, B.sha(r.line))]) for r in rows]

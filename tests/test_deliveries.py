@@ -18,14 +18,6 @@ from rxingest.plans import messages as M
 from rxingest.sources import storage
 
 
-@pytest.fixture(scope="module")
-def judged(spark, odd_tables):
-    """(source_file, line, outcome) of every envelope."""
-    outcomes = {(r.source_file, r.line_sha256): r.outcome for r in steps.validate_messages(spark, odd_tables).collect()}
-    rows = spark.read.parquet(f"{odd_tables}/envelopes.parquet").collect()
-    return [(r.source_file, r.line, outcomes[(r.source_file, B.sha(r.line))]) for r in rows]
-
-
 def _day(source_file):
     return dt.datetime.strptime(source_file.split("/")[-2], "%Y%m%d").date()
 

@@ -38,3 +38,15 @@ def _check_merge(spark):
     assert len(got) == 41 and got[("m3", None)] == (2, "b") and got[("new", "g")] == (1, "c")
     assert table.merge(second, ["k1", "k2"], _resolve, "0002") is None
     assert table.read().count() == 41
+
+
+def test_merge_work_does_not_grow_with_the_history(spark):
+    table = LastingTable(spark, f"{storage.shared_dir(spark)}/lasting-{uuid.uuid4().hex}")
+    row = spark.createDataFrame([("m", "g", 1, "a")], "k1 string, k2 string, version int, v string")
+    tracker, jobs = spark.sparkContext.statusTracker(), []
+    for n in range(6):
+        spark.sparkContext.setJobGroup(f"merge-{n}", "one merge")
+        table.merge(row, ["k1", "k2"], _resolve, f"{n:04d}")
+        jobs.append(len(tracker.getJobIdsForGroup(f"merge-{n}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(table.commits()) == 6 and jobs[1] == jobs[-1] > 0
