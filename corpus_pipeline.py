@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxingest.llm import decontamination, packing, quality_rules, simhash
+from rxingest.llm import decontamination, packing, quality_rules, simhash, toxic_words
 from rxingest.sources import storage
 
 
 def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass every rule of the current quality policy."""
-    return quality_rules.keep_good(docs)
+    toxic = toxic_words.learn(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
+    return quality_rules.keep_good(docs, toxic=toxic)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -5,6 +5,9 @@ the measurements and one bit per failed rule, so a policy (a version and the
 rules it enforces) is a single bitwise test, and the effect of dropping or adding
 a rule is a bitwise aggregation over the ledger, not another pass over the texts.
 
+Toxic words are learnt per language from labelled texts (see ``toxic_words``) and given
+to the functions here; without them, only insults in English count.
+
 A null text counts as an empty one.  Null identifiers, repeated rows and further
 columns are carried along; an empty table gives an empty ledger.
 """
@@ -20,9 +23,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxingest.llm.toxic_words import Finder, ToxicWords, learn
+
 MEASUREMENTS = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-    "n_lines", "n_exclamations", "n_insults",
+    "n_lines", "n_exclamations", "n_insults", "n_toxic",
 )
 
 # Insults: a text with several of them is abuse rather than prose.
@@ -41,6 +46,7 @@ RULES = {
     "shouting": "10 * measured.n_exclamations > 3 * measured.n_words",
     "long_words": "measured.word_chars > 20 * measured.n_words",
     "insults": "measured.n_insults >= 2",
+    "toxic_words": "measured.n_toxic >= 2",
 }
 
 
@@ -58,11 +64,11 @@ class Policy:
 
 BASE = Policy("base", ("few_words", "repeated_phrases"))
 PROSE = Policy("prose-1", (*BASE.rules, "many_symbols", "repeated_lines", "shouting", "long_words"))
-CURRENT = Policy("prose-2", (*PROSE.rules, "insults"))
+CURRENT = Policy("prose-3", (*PROSE.rules, "insults", "toxic_words"))
 
 
 def measure_text(text: str | None) -> tuple[int, ...]:
-    """The measurements of one whole text, in the order of MEASUREMENTS.
+    """The measurements of one whole text, in the order of MEASUREMENTS, without the toxic words.
 
     Words are runs of anything but ASCII white space, which is how ``bytes.split``
     cuts.  A repeated word lies in a three-word window that occurs twice or more.
@@ -87,23 +93,29 @@ def measure_text(text: str | None) -> tuple[int, ...]:
     )
 
 
-def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Each row of ``docs`` as a struct ``row``, beside its measurements, a struct ``measured``."""
+def measure(docs: DataFrame, text_col: str = "text", toxic: ToxicWords | None = None, lang_col: str = "lang") -> DataFrame:
+    """Each row of ``docs`` as a struct ``row``, beside its measurements, a struct ``measured``.
+
+    Toxic words are those of the text's language, or of all if ``docs`` does not tell it.
+    """
+    finder = Finder(toxic or {})
+    lang = F.col(lang_col) if lang_col in docs.columns else F.lit(None)
 
     @F.arrow_udf("struct<" + ",".join(f"{m}:bigint" for m in MEASUREMENTS) + ">")
-    def measured(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in texts:
-            rows = [measure_text(x.as_py()) for x in batch]
+    def measured(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, langs in batches:
+            said = ((x.as_py(), y.as_py()) for x, y in zip(texts, langs))
+            rows = [(*measure_text(text), finder.count(text, lang)) for text, lang in said]
             columns = zip(*rows) if rows else [()] * len(MEASUREMENTS)
             yield pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], names=MEASUREMENTS)
 
-    return docs.select(F.struct("*").alias("row"), measured(F.col(text_col)).alias("measured"))
+    return docs.select(F.struct("*").alias("row"), measured(F.col(text_col), lang.cast("string")).alias("measured"))
 
 
-def ledger(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def ledger(docs: DataFrame, text_col: str = "text", toxic: ToxicWords | None = None) -> DataFrame:
     """``row``, ``measured`` and ``failed``, in which bit i is set if rule i failed."""
     bits = " | ".join(f"if({rule}, {1 << i}L, 0L)" for i, rule in enumerate(RULES.values()))
-    return measure(docs, text_col).withColumn("failed", F.expr(bits))
+    return measure(docs, text_col, toxic).withColumn("failed", F.expr(bits))
 
 
 def passes(policy: Policy) -> Column:
@@ -130,15 +142,18 @@ def ablations(rows: DataFrame, policy: Policy) -> DataFrame:
     return counted.select(F.inline(F.array(*policy.rules)))
 
 
-def keep_good(docs: DataFrame, policy: Policy = CURRENT, text_col: str = "text") -> DataFrame:
+def keep_good(
+    docs: DataFrame, policy: Policy = CURRENT, text_col: str = "text", toxic: ToxicWords | None = None
+) -> DataFrame:
     """The rows of ``docs`` that pass the policy, with their own columns."""
-    return ledger(docs, text_col).where(passes(policy)).select("row.*")
+    return ledger(docs, text_col, toxic).where(passes(policy)).select("row.*")
 
 
 def quality_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measurements and verdict of the current policy for every document."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    return ledger(docs).select(
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", "lang")
+    toxic = learn(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
+    return ledger(docs, toxic=toxic).select(
         "row.doc_id",
         *(f"measured.{m}" for m in MEASUREMENTS),
         (~passes(BASE)).alias("base_failed"),

@@ -6,6 +6,7 @@ All texts are made up for the tests.
 from __future__ import annotations
 
 import math
+import os
 import random
 from collections import Counter
 
@@ -14,7 +15,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from rxingest.llm import decontamination, licenses, ngram_lm, quality_rules, simhash
+from rxingest.llm import decontamination, licenses, ngram_lm, quality_rules, simhash, toxic_words
 from rxingest.llm.components import connected_components
 
 DOCS = "doc_id long, text string, measured string"
@@ -36,6 +37,25 @@ def test_quality_rules(spark):
     assert quality_rules.keep_good(docs.limit(0)).count() == 0
 
 
+def test_toxic_words_of_each_language(spark):
+    """Learnt from half of the labels, the words find the toxic texts of the other half and few others."""
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    rows = quality_rules.ledger(docs.join(labels.where(held_out), "doc_id"), toxic=toxic_words.learn(docs, labels.where(~held_out)))
+    failing = F.col("failed").bitwiseAND(1 << list(quality_rules.RULES).index("toxic_words")) != 0
+    shares = {(r.lang, r.toxic): r.share for r in rows.groupBy("row.lang", "row.toxic").agg(F.avg(failing.cast("int")).alias("share")).collect()}
+    assert {lang for lang, _ in shares} == {"de", "en", "es", "fr"}
+    assert all(share > 0.85 if toxic else share < 0.03 for (_, toxic), share in shares.items()), shares
+
+
+def test_toxic_words_without_labels_or_language(spark):
+    docs = spark.createDataFrame([(1, "Vile vileness", "xx"), (2, "vile, VILE", None), (3, None, "xx"), (4, "vile vile", "yy")], "doc_id long, text string, lang string")
+    assert toxic_words.learn(docs, spark.createDataFrame([], "doc_id long, toxic int")) == {}
+    kept = quality_rules.ledger(docs, toxic={"xx": ("vile",), "yy": ("other",)}).select("row.doc_id", "measured.n_toxic").collect()
+    assert {r.doc_id: r.n_toxic for r in kept} == {1: 2, 2: 2, 3: 0, 4: 0}
+
+
 def test_measurements():
     assert quality_rules.measure_text("a b c a b c\n\n x#\nx#\n x#\u00a0é") == (9, 14, 3, 0, 6, 4, 0, 0)
     assert quality_rules.measure_text("x\nx\n \n \nx")[3] == 2
