@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+_HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#\\]*@)?(\[[^\]/?#\\]*\]|[^/?#\\:@\s]*)"
+
+
 def validity(entries: DataFrame) -> DataFrame:
     """Periods from dated entries: ``domain``, ``list``, ``action``, ``since``, ``until`` (null: still holds).
 
@@ -31,8 +34,12 @@ def validity(entries: DataFrame) -> DataFrame:
 
 
 def host(url: Column) -> Column:
-    """The host of a URL in lower case; null if it has none."""
-    return F.nullif(F.rtrim(F.lower(F.try_parse_url(url, F.lit("HOST"))), F.lit(".")), F.lit(""))
+    """The host of a URL in lower case; null if it has none.
+
+    It is cut out of the text, without user and port, so a URL need not be well formed.
+    """
+    found = F.regexp_extract(url, _HOST, 1)
+    return F.nullif(F.rtrim(F.lower(found), F.lit(".")), F.lit(""))
 
 
 def judge(captures: DataFrame, entries: DataFrame) -> DataFrame:

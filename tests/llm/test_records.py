@@ -98,6 +98,19 @@ def test_lists_hold_when_the_page_was_fetched(spark):
     assert {r.page_id: r.blocked for r in url_filter.verdicts(pages, table).collect()} == {c[0]: c[3] for c in captures}
 
 
+def test_hosts_of_malformed_urls(spark):
+    urls = {
+        "http://listed.example/?q=a|b": "listed.example", "http://listed.example/a b{c}": "listed.example", "http://listed.example/100%": "listed.example",
+        "https://me:p@ss@My_Shop.listed.example:8080?x": "my_shop.listed.example", "//listed.example./a": "listed.example", " http://listed.example#@b.example": "listed.example",
+        "http://[2001:db8::1]:80/": "[2001:db8::1]", "http:///a": None, "mailto:a@listed.example": None, "/a//listed.example": None, None: None,
+    }
+    day = dt.datetime(2024, 1, 1)
+    pages = spark.createDataFrame([(i, u, day) for i, u in enumerate(urls)], "page_id long, url string, fetched_at timestamp")
+    assert {r.url: r.host for r in pages.select("url", url_filter.host(F.col("url")).alias("host")).collect()} == urls
+    table = spark.createDataFrame([("ads", "listed.example", "block", day)], "list string, domain string, action string, since timestamp")
+    assert {r.url: r.blocked for r in url_filter.verdicts(pages, table).collect()} == {u: "listed" in (h or "") for u, h in urls.items()}
+
+
 def test_main_text():
     model = html_content.train(html_content.labelled_pages())
     page = (
