@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxingest.llm.components import connected_components
@@ -57,8 +57,8 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
     return int(sum(1 << i for i, k in enumerate(ones.tolist()) if 2 * k > n))
 
 
-def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
-    """``id`` and ``fp`` (the fingerprint as a signed long) of every row; a null text is an empty one."""
+def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, *others: str) -> DataFrame:
+    """``id``, ``fp`` (the fingerprint as a signed long) and other columns of every row; a null text is an empty one."""
 
     @F.arrow_udf("bigint")
     def of_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -66,7 +66,7 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int
             found = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in texts), np.uint64, len(texts))
             yield pa.array(found.view(np.int64))
 
-    return docs.select(F.col(id_col).alias("id"), of_texts(F.col(text_col)).alias("fp"))
+    return docs.select(F.col(id_col).alias("id"), of_texts(F.col(text_col)).alias("fp"), *others)
 
 
 def grid_masks(distance: int) -> list[int]:
@@ -150,6 +150,15 @@ def cell_links(cell: np.ndarray, fp: np.ndarray, distance: int, few: int = 16) -
     return np.concatenate(a), np.concatenate(b)
 
 
+def _groups(rows: DataFrame, first: Column, distance: int) -> DataFrame:
+    """``fp`` and ``first``, the smallest value of ``first`` in its group, for every fingerprint of ``rows``."""
+    nodes = rows.groupBy("fp").agg(F.min(first).alias("first"))
+    roots = connected_components(links(nodes.select("fp"), distance))
+    grouped = nodes.join(roots, F.col("fp") == F.col("node"), "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
+    smallest = grouped.groupBy("root").agg(F.min("first").alias("first"))
+    return grouped.select("fp", "root").join(smallest, "root").select("fp", "first")
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, distance: int = 3
 ) -> DataFrame:
@@ -161,17 +170,26 @@ def near_duplicates(
     path = f"{storage.new_run_dir(spark, 'simhash')}/fingerprints"
     fingerprints(docs, id_col, text_col, shingle_words).write.parquet(path)
     rows = spark.read.parquet(path)
-    nodes = rows.groupBy("fp").agg(F.min("id").alias("id"))
-    roots = connected_components(links(nodes.select("fp"), distance))
-    grouped = nodes.join(roots, F.col("fp") == F.col("node"), "left").select("fp", "id", F.coalesce("root", "fp").alias("root"))
-    smallest = grouped.groupBy("root").agg(F.min("id").alias("component"))
-    return rows.join(grouped.join(smallest, "root").select("fp", "component"), "fp").select("id", "fp", "component")
+    groups = _groups(rows, F.col("id"), distance).select("fp", F.col("first").alias("component"))
+    return rows.join(groups, "fp").select("id", "fp", "component")
+
 
+def keep_one(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, distance: int = 3
+) -> DataFrame:
+    """Exactly one row of each group of near duplicates: one with the smallest id, or any if none has an id.
 
-def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row of each group of near duplicates: that with the smallest id."""
-    found = near_duplicates(docs, id_col, text_col).where("id = component").select(F.col("id").alias("_kept")).distinct()
-    return docs.join(found, F.col(id_col) == F.col("_kept"), "left_semi")
+    Ids may be null or repeated, so each row gets a key of its own.  The rows are written
+    with their keys, which would change if ``docs`` were read again.
+    """
+    spark = docs.sparkSession
+    path = f"{storage.new_run_dir(spark, 'simhash')}/rows"
+    keyed = docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key"))
+    fingerprints(keyed, f"row.{id_col}", f"row.{text_col}", shingle_words, "key", "row").write.parquet(path)
+    rows = spark.read.parquet(path)
+    first = F.struct(F.col("id").isNull().alias("no_id"), "id", "key")
+    kept = _groups(rows.select("id", "fp", "key"), first, distance).select("first.key").distinct()
+    return rows.select("key", "row").join(kept, "key", "left_semi").select("row.*")
 
 
 def simhash_query(spark: SparkSession, tables_dir: str) -> DataFrame:

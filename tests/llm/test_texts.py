@@ -105,6 +105,16 @@ def test_one_of_each_group_stays(spark):
     assert simhash.keep_one(docs.limit(0)).count() == 0
 
 
+def test_one_row_stays_whatever_the_ids(spark):
+    texts = {i: prose(300 + i, 200) for i in range(4)}
+    rows = [(None, texts[0]), (5, texts[1]), (5, texts[1]), (6, texts[2]), (6, texts[3]), (None, texts[3]), (None, texts[0])]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], DOCS)
+    kept = simhash.keep_one(docs)
+    assert kept.columns == docs.columns
+    want = [(None, texts[0]), (5, texts[1]), (6, texts[2]), (6, texts[3])]
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter(want)
+
+
 def test_benchmark_items_are_found(spark):
     items = [(i, f"{prose(100 + i, 14)}? The answer is {prose(200 + i, 5)}.") for i in range(70)] + [(70, None), (71, ""), (0, f"{prose(100, 14)}? The answer is {prose(200, 5)}.")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
