@@ -144,6 +144,18 @@ def test_licence_notices(spark):
     assert max(r.id for r in found) < 50
 
 
+def test_similar_and_short_licence_notices(spark):
+    """Each notice inside a longer text gives its own licence only, and each short one counts."""
+    docs = [(i, f"{prose(i, 90)} {notice} {prose(i + 50, 60)}", None) for i, (_, notice) in enumerate(licenses.NOTICES)]
+    docs.append((90, f"{prose(1, 60)}\nAll rights reserved.\n{prose(2, 9)} (c) 2020, all rights reserved", None))
+    found = licenses.find_notices(spark.createDataFrame(docs, DOCS)).collect()
+    for i, (name, _) in enumerate(licenses.NOTICES):
+        assert {r.license for r in found if r.id == i} == {name}
+    assert {name for name, _ in licenses.NOTICES} >= {"GPL-2.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "ISC", "CC0-1.0", "Unlicense"}
+    reserved = sorted((r.license, r.first_word, r.last_word) for r in found if r.id == 90)
+    assert reserved == [("LicenseRef-All-Rights-Reserved", 60, 62), ("LicenseRef-All-Rights-Reserved", 74, 76)]
+
+
 def test_scores_follow_the_model(spark, monkeypatch):
     monkeypatch.setattr(ngram_lm, "CHUNK_MB", 1 / 512)  # several chunks and slices
     texts = {i: prose(i % 17, 20 + i) for i in range(60)} | {60: None, 61: "", 62: "Unseen words only"}
