@@ -179,3 +179,15 @@ def test_scores_follow_the_model(spark, monkeypatch):
             want += math.log10(0.2 * level / words[a] + 0.8 * alone if words[a] else alone)
         assert r.score == pytest.approx(want)
     assert ngram_lm.score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_counts_beyond_32_bits():
+    """Two chunks that each saw one word and pair three billion times."""
+    many = np.array([3_000_000_000], "<u4").tobytes()
+    word, pair = np.array([7], "<u8").tobytes(), np.array([9], "<u4").tobytes()
+    sent = ngram_lm._table([(c, 0, word, many, word, b"\x80", pair, many) for c in (0, 1)], ngram_lm._REQUEST)
+    for reply in ngram_lm.answer(sent).to_pylist():
+        assert reply["learnt_tokens"] == ngram_lm._unpacked(reply["word_counts"], "<i8")[0] == 6_000_000_000
+        [code] = ngram_lm._unpacked(reply["pair_codes"], "<u2")
+        assert 0.93 * 6_000_000_000 < ngram_lm.LEVELS[code] <= 6_000_000_000
+    assert ngram_lm.LEVELS[-1] > 2**62 and (np.diff(ngram_lm.LEVELS) > 0).all()
