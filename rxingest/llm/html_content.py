@@ -34,7 +34,7 @@ _ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
 }
-_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]{0,4096}\"|'[^']{0,4096}'|[\"'])*+)>|<!--|<[!?]")
+_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>|<!--|<[!?]")
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"\bhidden\b|display\s*:\s*none", re.I)
@@ -113,8 +113,9 @@ def parse(source: str) -> Page:
             text.append(part)
             linked += len(part) * (in_link > 0)
 
-    at = 0
-    while found := _TAG.search(source, at):
+    # No tag ends after the last ">".  Up to there every tag does, so no search runs on in vain.
+    at, last = 0, source.rfind(">") + 1
+    while found := _TAG.search(source, at, last):
         say(source[at : found.start()])
         at = found.end()
         if not found[2]:
@@ -153,7 +154,8 @@ def parse(source: str) -> Page:
             in_link = 0
         elif tag == "hr":
             end_leaf()
-    say(source[at:])
+    # A comment or declaration in the rest has no end.
+    say(re.split("<[!?]", source[at:], maxsplit=1)[0])
     end_leaf()
     return page
 

@@ -123,6 +123,15 @@ def test_main_text():
     assert html_content.main_text(None, model) == html_content.main_text("", model) == html_content.main_text("<!-- open", model) == ""
 
 
+def test_long_attributes():
+    for quote, other in ("\"'", "'\""):
+        value = f"{{{other}html{other}: {other}<div>not text</div>{other}}} > " * 2000
+        page = html_content.parse(f"<article data-state={quote}{value}{quote}><p>The text.</p></article>")
+        assert [t for t in page.texts if t] == ["The text."] and len(page.texts) == 4
+    unclosed = html_content.parse("<p title=\"open>One</p>" + "<p>Two</p>" * 20_000 + "<b" * 100_000 + " <!-- rest")
+    assert [t for t in unclosed.texts if t][:2] == ["One", "Two"] and len(unclosed.texts) > 40_000
+
+
 def test_held_out_pages():
     """Trained without one of the labelled pages, the model still reads most of its blocks right."""
     pages = html_content.labelled_pages()
