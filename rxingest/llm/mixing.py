@@ -149,7 +149,9 @@ def mix(
     documents = laid.join(sources.select("name", "target"), "name").select(
         "id", "source", "name", "size", "start", F.col("total").alias("source_size"), "target"
     )
-    return documents, drawn.join(pieces, ["name", "block"]).select("name", "start", "shard", "place", "block", "word", "words")
+    # Both sides come out of short tables that were exploded, so their sizes look small
+    # to the planner: the hint keeps it from sending one of them to every task.
+    return documents, drawn.hint("merge").join(pieces, ["name", "block"]).select("name", "start", "shard", "place", "block", "word", "words")
 
 
 def taken_words(docs: DataFrame, weights: DataFrame) -> DataFrame:
