@@ -11,9 +11,8 @@ such a window needs none.
 
 from __future__ import annotations
 
+import json
 import os
-import re
-from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -34,7 +33,7 @@ _STREAM = 1 << 20  # tokens packed at a time
 _BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
 _TEXTS = 256  # texts encoded at a time
 _CACHED_WORDS = 1 << 20
-_NOT_WHITE_SPACE = re.compile("[\x1c-\x1f]")  # str.split cuts at these, the tokenizer does not
+_NOT_WHITE_SPACE = "\x1c\x1d\x1e\x1f"  # str.split cuts at these, the tokenizer does not
 
 
 @dataclass(frozen=True)
@@ -45,6 +44,49 @@ class Costs:
     inside: int = 64
 
 
+class WordEncoder:
+    """Token ids of many plain words at once, from the same merges as the tokenizer's.
+
+    The tokenizer tells a word's last byte from the same byte elsewhere.  Here each byte is
+    a character, and 256 further ones stand for last bytes, so that one call of a faster
+    encoder reads all words.  It merges what gives the token of the lowest rank, which is
+    what the tokenizer's list of merges says, as each merge stands after those of its parts.
+    """
+
+    def __init__(self, path: str) -> None:
+        import tiktoken
+
+        with open(path, encoding="utf-8") as file:
+            model = json.load(file)["model"]
+        vocabulary = model["vocab"]
+        byte_of = {chr(_BYTE_CHARACTERS.get(b, b)): b for b in range(256)}
+
+        def characters(token: str) -> bytes:
+            ends = len(token) > 4 and token.endswith("</w>")
+            codes = [byte_of[c] for c in (token[:-4] if ends else token)]
+            codes[-1] += 256 * ends
+            return "".join(map(chr, codes)).encode()
+
+        single = [t for t in vocabulary if len(t.removesuffix("</w>") or t) == 1]
+        ranks = {bytes([b]): b for b in range(256)}
+        self._ids = np.zeros(256 + len(vocabulary), "<u4")
+        for token in single + ["".join(pair) for pair in model["merges"]]:
+            self._ids[ranks.setdefault(characters(token), len(ranks))] = vocabulary[token]
+        self._last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._last[[i for t, i in vocabulary.items() if t.endswith("</w>")]] = True
+        self._encoding = tiktoken.Encoding("words", pat_str="[^ ]+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        if not words:
+            return []
+        codes = np.frombuffer(f"{' '.join(words)} ".lower().encode(), np.uint8).astype("<u2")
+        codes[np.flatnonzero(codes == ord(" ")) - 1] += 256
+        ids = self._ids[self._encoding.encode_to_numpy(codes.tobytes().decode("utf-16-le"))]
+        ends = (4 * np.flatnonzero(self._last[ids]) + 4).tolist()
+        tokens = ids.tobytes()
+        return [tokens[a:b] for a, b in zip([0, *ends], ends)]
+
+
 class Encoder:
     """Token ids of texts as little-endian unsigned 32-bit numbers.
 
@@ -58,6 +100,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        self._plain = WordEncoder(path)
         self._known: dict[str, bytes] = {}
         [self._mark] = self._tokenizer.encode(self._MARK, add_special_tokens=False).ids
         vocabulary = self._tokenizer.get_vocab()
@@ -67,15 +110,6 @@ class Encoder:
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
-    def _plain(self, word: str) -> bytes:
-        """The ids of letters up to U+00FF, straight from the model.
-
-        Normalising and splitting leave such a word whole and in lower case; the model
-        reads the bytes of its UTF-8 form as characters.
-        """
-        text = word.lower().encode().decode("latin-1").translate(_BYTE_CHARACTERS)
-        return array("I", [t.id for t in self._tokenizer.model.tokenize(text)]).tobytes()
-
     def _learn(self, words: set[str]) -> None:
         known = self._known
         marked = {w for w in words if self._MARK in w}
@@ -84,9 +118,9 @@ class Encoder:
         # Letters and the punctuation after them are encoded apart.
         stems = {w[:-1] if w[-1] in ".," and w[-2:-1].isalpha() and w[-2] <= "\xff" else w for w in words - marked}
         stems.difference_update(known)
-        plain = [w for w in stems if w.isalpha() and max(w) <= "\xff"]
-        for w in plain:
-            known[w] = self._plain(w)
+        # Normalising and splitting leave words of letters up to U+00FF whole.
+        plain = [w for w in stems if w.isalpha() and (w.isascii() or max(w) <= "\xff")]
+        known.update(zip(plain, self._plain.encode(plain)))
         new = list(stems.difference(plain))
         ids = self._encode(f" {self._MARK} ".join(new))
         marks = np.flatnonzero(ids == self._mark)
@@ -106,7 +140,7 @@ class Encoder:
         find = self._known.__getitem__
         found = [b"".join(map(find, words)) for words in split]
         for i, text in enumerate(texts):
-            if text and _NOT_WHITE_SPACE.search(text):
+            if text and any(c in text for c in _NOT_WHITE_SPACE):
                 found[i] = self._encode(text).tobytes()
         return found
 
