@@ -1,11 +1,9 @@
-"""Schema inference over a text column of JSON or XML documents, as a Spark job.
+"""Schema inference over a column of JSON texts or parsed XML messages, as a Spark job.
 
-JSON schemas come from Spark's own aggregate over variants, so no line leaves the
-JVM.  XML has no such aggregate: each task parses its documents with
-``xml.etree`` and folds them into per-node facts (which kinds of value a node
-held, whether it repeated, and how often it was filled), combined inside the task
-first and then by a ``groupBy`` with ``bit_or`` and ``sum``.  Either way the driver
-only ever sees schemas, whose size does not grow with the data.
+JSON schemas come from Spark's own aggregate over variants.  XML messages are parsed
+against their XSD first, so their nodes are known; built-in expressions state what each
+node held (which kinds of value, whether it repeated), and a ``groupBy`` combines that.
+No document leaves the JVM, and Spark's driver only ever sees schemas.
 
 JSON typing: integer -> bigint, other number -> double, text -> string,
 true/false -> boolean, object -> struct, list -> array of its merged element
@@ -22,38 +20,24 @@ text beside them ``_VALUE``.
 
 from __future__ import annotations
 
+import functools
+import operator
 import re
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rxingest.operators.xsd import VALUE_TAG
+
 # XML node facts (bit flags).
 X_LIST, X_STRUCT, X_TEXT, X_NOT_INT, X_NOT_NUM, X_NOT_BOOL, X_NOT_TS = 1, 2, 4, 8, 16, 32, 64
 
-_INT_RE = re.compile(r"^[+-]?\d+$")
-_NUM_RE = re.compile(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
-_TS_RE = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$")
-
-FACT_FIELDS = [
-    T.StructField("node", T.StringType()),
-    T.StructField("flags", T.LongType()),
-    T.StructField("rows", T.LongType()),
-]
-
-
-def _fact_schema(group_cols: Sequence[T.StructField]) -> T.StructType:
-    return T.StructType(list(group_cols) + FACT_FIELDS)
-
-
-def _ship_by_value() -> None:
-    """Send this module's task helpers with the task, so workers need not import the package."""
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+_INTEGER = r"^[+-]?\d+\z"
+_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z"
+_WHITE_SPACE = " \t\n\r"
 
 
 # ---------------------------------------------------------------- JSON
@@ -96,120 +80,74 @@ def is_filled(column: Column, kind: T.DataType, path: Sequence[str]) -> Column:
 # ---------------------------------------------------------------- XML
 
 
-def _classify(text: str) -> int:
-    f = X_TEXT
-    if not _INT_RE.match(text):
-        f |= X_NOT_INT
-    if not _NUM_RE.match(text):
-        f |= X_NOT_NUM
-    if text not in ("true", "false"):
-        f |= X_NOT_BOOL
-    if not _TS_RE.match(text):
-        f |= X_NOT_TS
-    return f
-
-
-def _local(tag: str) -> str:
-    return tag.rsplit("}", 1)[-1]
-
-
-def _xml_walk(el, path: tuple, flags: dict, filled: set) -> None:
-    filled.add(path)
-    counts: dict[str, int] = {}
-    for child in el:
-        if not isinstance(child.tag, str):
-            continue
-        name = _local(child.tag)
-        counts[name] = counts.get(name, 0) + 1
-    attrs = {("_" + _local(k)): v for k, v in el.attrib.items()}
-    text = (el.text or "").strip()
-    f = flags.get(path, 0)
-    if counts or attrs:
-        f |= X_STRUCT
-        for k, v in attrs.items():
-            p = path + (k,)
-            flags[p] = flags.get(p, 0) | (_classify(v.strip()) if v.strip() else 0)
-            filled.add(p)
-        if attrs and text:
-            p = path + ("_VALUE",)
-            flags[p] = flags.get(p, 0) | _classify(text)
-            filled.add(p)
-    elif text:
-        f |= _classify(text)
-    flags[path] = f
-    for name, n in counts.items():
-        if n > 1:
-            p = path + (name,)
-            flags[p] = flags.get(p, 0) | X_LIST
-    for child in el:
-        if isinstance(child.tag, str):
-            _xml_walk(child, path + (_local(child.tag),), flags, filled)
-
-
-def _find(el, path: Sequence[str]) -> list:
-    nodes = [el]
-    for name in path:
-        nodes = [c for n in nodes for c in n if isinstance(c.tag, str) and _local(c.tag) == name]
-    return nodes
-
-
-def _xml_facts_fn(group_names: list[str], text_col: str, scopes: dict[str, tuple]):
-    import xml.etree.ElementTree as ET
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc: dict[tuple, list[int]] = {}
-        for pdf in batches:
-            groups = (
-                pdf[group_names].itertuples(index=False, name=None) if group_names else [()] * len(pdf)
-            )
-            for g, text in zip(groups, pdf[text_col]):
-                try:
-                    root = ET.fromstring(text)
-                except (ET.ParseError, TypeError, ValueError):
-                    continue
-                for scope, path in scopes.items():
-                    for el in _find(root, path):
-                        flags: dict = {}
-                        filled: set = set()
-                        _xml_walk(el, (), flags, filled)
-                        for node, f in flags.items():
-                            if node:
-                                acc.setdefault((g, scope, ".".join(node)), [0, 0])[0] |= f
-                        for node in filled:
-                            if node:
-                                acc.setdefault((g, scope, ".".join(node)), [0, 0])[1] += 1
-        if acc:
-            out = [list(g) + [scope, node, f, n] for (g, scope, node), (f, n) in acc.items()]
-            yield pd.DataFrame(out, columns=group_names + ["scope", "node", "flags", "rows"])
-
-    return run
-
-
-def xml_node_facts(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    text_col: str,
-    scopes: dict[str, tuple] | None = None,
-) -> DataFrame:
-    """(group..., scope, node, flags, rows) for the XML documents in ``text_col``.
-
-    ``scopes`` maps a label to an element path below the document root; each
-    element found there is inferred as a document of its own (default: the root).
-    ``node`` is the dot path below that element; ``rows`` counts the elements in
-    which the node occurs.
-    """
-    scopes = scopes or {"": ()}
-    group_fields = [df.schema[c] for c in group_cols]
-    schema = T.StructType(list(group_fields) + [T.StructField("scope", T.StringType())] + FACT_FIELDS)
-    _ship_by_value()
-    facts = df.select(*group_cols, text_col).mapInPandas(
-        _xml_facts_fn(list(group_cols), text_col, scopes), schema
-    )
-    return facts.groupBy(*group_cols, "scope", "node").agg(
-        F.bit_or("flags").alias("flags"), F.sum("rows").alias("rows")
+def _kinds_of_text(texts: Column) -> Column:
+    """Which kinds of value the non-empty ones of ``texts`` rule out, as flags."""
+    some = F.filter(F.transform(texts, lambda t: F.trim(t, F.lit(_WHITE_SPACE))), lambda t: t != "")
+
+    def flag(bit: int, other: Callable[[Column], Column]) -> Column:
+        return F.when(F.exists(some, other), bit).otherwise(0)
+
+    return (
+        F.when(F.size(some) > 0, X_TEXT).otherwise(0)
+        + flag(X_NOT_INT, lambda t: ~t.rlike(_INTEGER)) + flag(X_NOT_NUM, lambda t: ~t.rlike(_NUMBER))
+        + flag(X_NOT_BOOL, lambda t: ~t.isin("true", "false")) + flag(X_NOT_TS, lambda t: ~t.rlike(_TIMESTAMP))
     )
 
 
+def _any_field(value: Column, names: Sequence[str]) -> Column:
+    return functools.reduce(operator.or_, [value.getField(n).isNotNull() for n in names], F.lit(False))
+
+
+def parsed_facts(element: Column, kind: T.StructType) -> Column:
+    """(node, flags) of every node that occurs in a parsed XML element, as an array.
+
+    ``element`` was parsed with all its leaves as text.  ``node`` is the dot path below
+    it.  The flags of many elements combine by ``bit_or``; ``xml_type`` reads them.
+    """
+    facts: list[Column] = []
+
+    def node(path: str, found: Column, flags: Column) -> None:
+        facts.append(F.when(F.size(found) > 0, F.struct(F.lit(path).alias("node"), flags.cast("bigint").alias("flags"))))
+
+    def walk(parents: Column, kind: T.StructType, prefix: str) -> None:
+        for field in kind.fields:
+            inner, path, name = field.dataType, f"{prefix}{field.name}", field.name
+            held = F.filter(F.transform(parents, lambda p: p.getField(name)), lambda v: v.isNotNull())
+            repeated = F.lit(0)
+            if isinstance(inner, T.ArrayType):
+                repeated = F.when(F.exists(held, lambda v: F.size(v) > 1), X_LIST).otherwise(0)
+                held, inner = F.flatten(held), inner.elementType
+            if not isinstance(inner, T.StructType):
+                node(path, held, repeated + _kinds_of_text(held))
+                continue
+            names = inner.fieldNames()
+            inside = [n for n in names if n != VALUE_TAG]
+            struct = F.when(F.exists(held, lambda v: _any_field(v, inside)), X_STRUCT).otherwise(0)
+            if VALUE_TAG in names:
+                # Text is a node of its own only beside attributes.
+                alone = F.filter(held, lambda v: ~_any_field(v, inside))
+                node(path, held, repeated + struct + _kinds_of_text(F.transform(alone, lambda v: F.coalesce(v.getField(VALUE_TAG), F.lit("")))))
+                held = F.filter(held, lambda v: _any_field(v, inside))
+                texts = F.filter(F.transform(held, lambda v: v.getField(VALUE_TAG)), lambda t: F.trim(t, F.lit(_WHITE_SPACE)) != "")
+                node(f"{path}.{VALUE_TAG}", texts, _kinds_of_text(texts))
+                inner = T.StructType([f for f in inner.fields if f.name != VALUE_TAG])
+            else:
+                node(path, held, repeated + struct)
+            walk(held, inner, f"{path}.")
+
+    walk(F.array(element), kind, "")
+    return F.array_compact(F.array(*facts))
+
+
+def xml_node_facts(elements: DataFrame, group_cols: Sequence[str], column: str) -> DataFrame:
+    """(group..., node, flags, rows) over the parsed XML elements in ``column``.
+
+    ``rows`` counts the elements in which the node occurs.
+    """
+    facts = elements.select(*group_cols, F.inline(parsed_facts(F.col(column), elements.schema[column].dataType)))
+    return facts.groupBy(*group_cols, "node").agg(F.bit_or("flags").alias("flags"), F.count("*").alias("rows"))
+
+
 def xml_type(flags: Column) -> Column:
     """Printed type of a node from its combined facts."""
 

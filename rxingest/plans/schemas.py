@@ -19,16 +19,18 @@ from rxingest.plans import messages as M
 from rxingest.plans import profile, tables
 from rxingest.sources import landing
 
-EVENT_PATH = tuple(profile.EVENTS.split("."))
+def _message_facts(valid: DataFrame, *group_cols: str) -> DataFrame:
+    """What the nodes of valid messages held; the field for rejected text is none of them."""
+    return inference.xml_node_facts(valid, group_cols, "msg").where(F.col("node") != CORRUPT_FIELD)
 
 
 def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.valid_messages(M.validated_envelopes(spark, tables_dir, paths=()))
+    return M.valid_messages(M.validated_envelopes(spark, tables_dir))
 
 
 def infer_xml_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(path, type) of the schema inferred over every valid payload, in one pass."""
-    facts = inference.xml_node_facts(_valid(spark, tables_dir), [], "stripped")
+    facts = _message_facts(_valid(spark, tables_dir))
     return facts.select(F.col("node").alias("path"), inference.xml_type(F.col("flags")).alias("type"))
 
 
@@ -47,7 +49,7 @@ def cumulative_schema_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     if not days:
         return spark.createDataFrame([], "batch_day date, path string, type string")
-    facts = inference.xml_node_facts(_valid(spark, tables_dir), ["batch_day"], "stripped")
+    facts = _message_facts(_valid(spark, tables_dir), "batch_day")
     per_node = Window.partitionBy("node").orderBy("batch_day")
     cum = facts.select(
         "node", "batch_day",
@@ -68,11 +70,9 @@ def cumulative_schema_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def branch_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product schema of the prescription branch against the no-prescription branch."""
-    scopes = {
-        "prescribed": EVENT_PATH + (profile.PRESCRIBED_BRANCH, "product"),
-        "unprescribed": EVENT_PATH + (profile.UNPRESCRIBED_BRANCH, "product"),
-    }
-    facts = inference.xml_node_facts(_valid(spark, tables_dir), [], "stripped", scopes)
+    items = M.with_items(_valid(spark, tables_dir)).select(F.explode("items").alias("item"))
+    products = items.select(F.when(F.col("item.prescribed"), "prescribed").otherwise("unprescribed").alias("scope"), "item.product")
+    facts = inference.xml_node_facts(products, ["scope"], "product")
     typed = facts.select("scope", "node", inference.xml_type(F.col("flags")).alias("type"), "rows")
 
     def side(scope: str, col: str):
@@ -164,7 +164,7 @@ def ingest_inferred_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The product table, parsed with an inferred-then-patched schema instead of a declared one."""
     validated = M.validated_envelopes(spark, tables_dir, paths=())
     catalog = M.xsd_catalog(spark, tables_dir)
-    facts = inference.xml_node_facts(M.valid_messages(validated), [], "stripped")
+    facts = _message_facts(_valid(spark, tables_dir))
     inferred = {
         r["path"]: r["type"]
         for r in facts.select(F.col("node").alias("path"), inference.xml_type(F.col("flags")).alias("type")).collect()

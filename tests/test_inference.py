@@ -8,6 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from rxingest.operators import inference, nested
+from rxingest.operators.xml import xml_options
 from rxingest.plans import feeds, schemas
 
 
@@ -121,8 +122,13 @@ DOCS = [
 
 
 def test_xml_rules(spark):
-    df = spark.createDataFrame([(x,) for x in DOCS], "xml string")
-    facts = inference.xml_node_facts(df, [], "xml")
+    kind = (
+        "h struct<v string, n string, t string>, "
+        "e array<struct<id array<struct<_VALUE string, _s string>>, p array<struct<q string, b string>>>>"
+    )
+    df = spark.createDataFrame([(x,) for x in DOCS], "xml string").select(F.from_xml("xml", kind, xml_options()).alias("doc"))
+    facts = inference.xml_node_facts(df, [], "doc")
+    assert "Python" not in facts._jdf.queryExecution().executedPlan().toString()
     got = {r["node"]: r["t"] for r in facts.select("node", inference.xml_type(F.col("flags")).alias("t")).collect()}
     assert got == {
         "h": "struct", "h.v": "string", "h.n": "bigint", "h.t": "timestamp",
