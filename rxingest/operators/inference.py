@@ -20,10 +20,8 @@ text beside them ``_VALUE``.
 
 from __future__ import annotations
 
-import functools
-import operator
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +35,7 @@ X_LIST, X_STRUCT, X_TEXT, X_NOT_INT, X_NOT_NUM, X_NOT_BOOL, X_NOT_TS = 1, 2, 4,
 _INTEGER = r"^[+-]?\d+\z"
 _NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 _TIMESTAMP = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z"
-_WHITE_SPACE = " \t\n\r"
+_WHITE_SPACE = r"' \t\n\r'"
 
 
 # ---------------------------------------------------------------- JSON
@@ -80,72 +78,69 @@ def is_filled(column: Column, kind: T.DataType, path: Sequence[str]) -> Column:
 # ---------------------------------------------------------------- XML
 
 
-def _kinds_of_text(texts: Column) -> Column:
-    """Which kinds of value the non-empty ones of ``texts`` rule out, as flags."""
-    some = F.filter(F.transform(texts, lambda t: F.trim(t, F.lit(_WHITE_SPACE))), lambda t: t != "")
+def _kinds_of_text(texts: str) -> str:
+    """SQL: which kinds of value the non-empty ones of ``texts`` rule out, as flags."""
+    others = {
+        X_TEXT: "true", X_NOT_INT: f"NOT rlike(t, r'{_INTEGER}')", X_NOT_NUM: f"NOT rlike(t, r'{_NUMBER}')",
+        X_NOT_BOOL: "t NOT IN ('true', 'false')", X_NOT_TS: f"NOT rlike(t, r'{_TIMESTAMP}')",
+    }
+    flags = " + ".join(f"if(exists(s, t -> {other}), {bit}, 0)" for bit, other in others.items())
+    some = f"filter(transform({texts}, t -> trim({_WHITE_SPACE} FROM t)), t -> t != '')"
+    # A lambda gives the texts a name, so that they are trimmed once.
+    return f"coalesce(transform(array({some}), s -> {flags})[0], 0)"
 
-    def flag(bit: int, other: Callable[[Column], Column]) -> Column:
-        return F.when(F.exists(some, other), bit).otherwise(0)
 
-    return (
-        F.when(F.size(some) > 0, X_TEXT).otherwise(0)
-        + flag(X_NOT_INT, lambda t: ~t.rlike(_INTEGER)) + flag(X_NOT_NUM, lambda t: ~t.rlike(_NUMBER))
-        + flag(X_NOT_BOOL, lambda t: ~t.isin("true", "false")) + flag(X_NOT_TS, lambda t: ~t.rlike(_TIMESTAMP))
-    )
-
-
-def _any_field(value: Column, names: Sequence[str]) -> Column:
-    return functools.reduce(operator.or_, [value.getField(n).isNotNull() for n in names], F.lit(False))
+def _facts_below(parent: str, kind: T.StructType, prefix: str = "", depth: int = 0) -> str:
+    """SQL: (node, flags) of the elements inside ``parent``, each as often as a parent holds it.
 
+    This is text because it is long: hundreds of nested calls are slow to build as columns.
+    """
+    own: list[str] = []
+    deeper: list[str] = []
+    v = f"v{depth}"
 
-def parsed_facts(element: Column, kind: T.StructType) -> Column:
-    """(node, flags) of every node that occurs in a parsed XML element, as an array.
+    def node(path: str, held: str, flags: str) -> None:
+        own.append(f"if(size({held}) > 0, named_struct('node', '{path}', 'flags', bigint({flags})), null)")
 
-    ``element`` was parsed with all its leaves as text.  ``node`` is the dot path below
-    it.  The flags of many elements combine by ``bit_or``; ``xml_type`` reads them.
-    """
-    facts: list[Column] = []
-
-    def node(path: str, found: Column, flags: Column) -> None:
-        facts.append(F.when(F.size(found) > 0, F.struct(F.lit(path).alias("node"), flags.cast("bigint").alias("flags"))))
-
-    def walk(parents: Column, kind: T.StructType, prefix: str) -> None:
-        for field in kind.fields:
-            inner, path, name = field.dataType, f"{prefix}{field.name}", field.name
-            held = F.filter(F.transform(parents, lambda p: p.getField(name)), lambda v: v.isNotNull())
-            repeated = F.lit(0)
-            if isinstance(inner, T.ArrayType):
-                repeated = F.when(F.exists(held, lambda v: F.size(v) > 1), X_LIST).otherwise(0)
-                held, inner = F.flatten(held), inner.elementType
-            if not isinstance(inner, T.StructType):
-                node(path, held, repeated + _kinds_of_text(held))
-                continue
-            names = inner.fieldNames()
-            inside = [n for n in names if n != VALUE_TAG]
-            struct = F.when(F.exists(held, lambda v: _any_field(v, inside)), X_STRUCT).otherwise(0)
-            if VALUE_TAG in names:
-                # Text is a node of its own only beside attributes.
-                alone = F.filter(held, lambda v: ~_any_field(v, inside))
-                node(path, held, repeated + struct + _kinds_of_text(F.transform(alone, lambda v: F.coalesce(v.getField(VALUE_TAG), F.lit("")))))
-                held = F.filter(held, lambda v: _any_field(v, inside))
-                texts = F.filter(F.transform(held, lambda v: v.getField(VALUE_TAG)), lambda t: F.trim(t, F.lit(_WHITE_SPACE)) != "")
-                node(f"{path}.{VALUE_TAG}", texts, _kinds_of_text(texts))
-                inner = T.StructType([f for f in inner.fields if f.name != VALUE_TAG])
-            else:
-                node(path, held, repeated + struct)
-            walk(held, inner, f"{path}.")
-
-    walk(F.array(element), kind, "")
-    return F.array_compact(F.array(*facts))
+    for field in kind.fields:
+        value, inner, path = f"{parent}.`{field.name}`", field.dataType, f"{prefix}{field.name}"
+        if isinstance(inner, T.ArrayType):
+            held, inner, flags = value, inner.elementType, f"if(size({value}) > 1, {X_LIST}, 0)"
+        else:
+            held, flags = f"if({value} IS NULL, null, array({value}))", "0"
+        if not isinstance(inner, T.StructType):
+            node(path, held, f"{flags} + {_kinds_of_text(held)}")
+            continue
+        inside = [f for f in inner.fields if f.name != VALUE_TAG]
+        filled = " OR ".join(f"{v}.`{f.name}` IS NOT NULL" for f in inside) or "false"
+        flags += f" + if(exists({held}, {v} -> {filled}), {X_STRUCT}, 0)"
+        if len(inside) < len(inner.fields):
+            # Text is a node of its own only beside attributes.
+            texts = f"filter(transform(filter({held}, {v} -> %s ({filled})), {v} -> {v}.{VALUE_TAG}), t -> trim({_WHITE_SPACE} FROM t) != '')"
+            flags += f" + {_kinds_of_text(texts % 'NOT')}"
+            node(f"{path}.{VALUE_TAG}", texts % "", _kinds_of_text(texts % ""))
+        node(path, held, flags)
+        if inside:
+            deeper.append(f"flatten(transform({held}, {v} -> {_facts_below(v, T.StructType(inside), f'{path}.', depth + 1)}))")
+    return f"concat({', '.join([f'array_compact(array({', '.join(own)}))', *(f'coalesce({d}, array())' for d in deeper)])})"
 
 
 def xml_node_facts(elements: DataFrame, group_cols: Sequence[str], column: str) -> DataFrame:
     """(group..., node, flags, rows) over the parsed XML elements in ``column``.
 
-    ``rows`` counts the elements in which the node occurs.
+    The elements were parsed with all their leaves as text.  ``node`` is the dot path
+    below them, ``rows`` counts the elements in which it occurs, and ``xml_type`` reads
+    the combined ``flags``.
     """
-    facts = elements.select(*group_cols, F.inline(parsed_facts(F.col(column), elements.schema[column].dataType)))
-    return facts.groupBy(*group_cols, "node").agg(F.bit_or("flags").alias("flags"), F.count("*").alias("rows"))
+    below = F.expr(_facts_below(column, elements.schema[column].dataType))
+    # The facts of one element are sorted by node, so the first of each node is easy to tell.
+    facts = elements.select(*group_cols, F.array_sort(below).alias("facts")).select(*group_cols, F.inline(F.transform(
+        "facts", lambda f, i: F.struct(
+            f.getField("node").alias("node"), f.getField("flags").alias("flags"),
+            (~F.get("facts", i - 1).getField("node").eqNullSafe(f.getField("node"))).alias("first"),
+        )
+    )))
+    return facts.groupBy(*group_cols, "node").agg(F.bit_or("flags").alias("flags"), F.count_if("first").alias("rows"))
 
 
 def xml_type(flags: Column) -> Column:
