@@ -16,14 +16,31 @@ become ``_name`` fields and the text beside them ``_VALUE``.
 
 from __future__ import annotations
 
+import itertools
 import xml.etree.ElementTree as ET
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
 XS = "{http://www.w3.org/2001/XMLSchema}"
 
+# Texts that built-in types allow, outer white space aside.
+LEXICAL = {
+    "int": r"[+-]?[0-9]+",
+    "integer": r"[+-]?[0-9]+",
+    "long": r"[+-]?[0-9]+",
+    "positiveInteger": r"[+]?0*[1-9][0-9]*",
+    "nonNegativeInteger": r"[+]?[0-9]+|-0+",
+    "boolean": r"true|false|0|1",
+    "decimal": r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)",
+    "double": r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?|-?INF|NaN",
+    "dateTime": (
+        r"-?[0-9]{4,}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]([.][0-9]+)?"
+        r"(Z|[+-][0-9]{2}:[0-9]{2})?"
+    ),
+}
+
 # XSD built-in type -> our base type name.
 BUILTIN_TYPES = {
     "string": "string",
@@ -56,6 +73,12 @@ class Node:
     base: str | None = None  # leaf type; None for a struct
     repeated: bool = False
     children: list[Node] = field(default_factory=list)
+    builtin: str = "string"  # XSD built-in type of the text
+    facets: tuple[tuple[str, str], ...] = ()  # what restricts the text further
+    required: bool = False
+    # Elements follow each other by place; a choice's elements share one.  None: any order.
+    place: int | None = None
+    choice: bool = False  # one of the elements at this place must occur
 
     @property
     def is_struct(self) -> bool:
@@ -67,6 +90,13 @@ class Node:
                 return c
         return None
 
+    def at(self, path: str) -> Node:
+        """The element at a dot path below this one."""
+        node = self
+        for name in path.split("."):
+            node = next(c for c in node.children if c.name == name)
+        return node
+
 
 def _local(qname: str | None) -> str | None:
     if qname is None:
@@ -86,6 +116,19 @@ class _Reader:
         self.complex = {ct.get("name"): ct for ct in self.root.findall(f"{XS}complexType")}
         self.elements = {el.get("name"): el for el in self.root.findall(f"{XS}element")}
 
+    def text_rules(self, type_name: str | None, inline: ET.Element | None = None) -> tuple[str, tuple[tuple[str, str], ...]]:
+        """The built-in type behind a named or inline simple type, and all facets on the way to it."""
+        facets: list[tuple[str, str]] = []
+        name = _local(type_name)
+        while inline is not None or name in self.simple:
+            restriction = (inline if inline is not None else self.simple[name]).find(f"{XS}restriction")
+            if restriction is None:  # a list or union: any text
+                return "string", ()
+            found = [(f.tag.rsplit("}", 1)[-1], f.get("value")) for f in restriction if f.get("value") is not None]
+            facets += found
+            name, inline = _local(restriction.get("base")), restriction.find(f"{XS}simpleType")
+        return name or "string", tuple(facets)
+
     def simple_base(self, type_name: str | None, seen: frozenset = frozenset()) -> str:
         name = _local(type_name)
         if name is None:
@@ -121,6 +164,7 @@ class _Reader:
                 node = self.complex_type(self.complex[type_name], name)
             else:
                 node = Node(name, self.simple_base(type_name))
+                node.builtin, node.facets = self.text_rules(type_name)
         else:
             ct = el.find(f"{XS}complexType")
             st = el.find(f"{XS}simpleType")
@@ -128,19 +172,34 @@ class _Reader:
                 node = self.complex_type(ct, name)
             elif st is not None:
                 node = Node(name, self._inline_simple(st))
+                node.builtin, node.facets = self.text_rules(None, st)
             else:
                 node = Node(name, "string")
         node.repeated = repeated
         return node
 
-    def _particles(self, group: ET.Element, repeated_scope: bool) -> list[Node]:
+    def _particles(
+        self, group: ET.Element, repeated_scope: bool, optional: bool = False, places: Iterator[int] | None = None
+    ) -> list[Node]:
         out: list[Node] = []
         scope = repeated_scope or _many(group)
+        optional = optional or group.get("minOccurs") == "0"
+        choice = group.tag == f"{XS}choice"
+        places = places or itertools.count()
+        # One place for all elements of a choice; none where groups repeat or come in any order.
+        shared = next(places) if choice else None
         for part in group:
             if part.tag == f"{XS}element":
-                out.append(self.element(part, scope))
+                node = self.element(part, scope)
+                least = not optional and part.get("minOccurs", "1") != "0"
+                node.required, node.choice = least and not choice, least and choice
+                node.place = None if scope or group.tag == f"{XS}all" else shared if choice else next(places)
+                out.append(node)
             elif part.tag in (f"{XS}sequence", f"{XS}choice", f"{XS}all"):
-                out.extend(self._particles(part, scope))
+                nested = self._particles(part, scope, optional or choice, places)
+                for node in nested if choice else ():
+                    node.place = None
+                out.extend(nested)
         return out
 
     def _attributes(self, holder: ET.Element) -> list[Node]:
@@ -158,7 +217,8 @@ class _Reader:
             ext = simple.find(f"{XS}extension")
             if ext is None:
                 ext = simple.find(f"{XS}restriction")
-            node.children.append(Node(VALUE_TAG, self.simple_base(ext.get("base"))))
+            builtin, facets = self.text_rules(ext.get("base"))
+            node.children.append(Node(VALUE_TAG, self.simple_base(ext.get("base")), builtin=builtin, facets=facets))
             node.children.extend(self._attributes(ext))
             return node
         if complex_content is not None:
@@ -231,3 +291,13 @@ def tree_struct(root: Node, leaves_as_text: bool = False) -> T.StructType:
 
 def path_types(root: Node) -> dict[str, str]:
     return dict(tree_paths(root))
+
+
+def pruned(node: Node, paths: Iterable[str]) -> Node:
+    """``node`` with only the elements on the given dot paths below it, and all that is inside the last of each."""
+    rest: dict[str, list[str]] = {}
+    for path in paths:
+        name, _, more = path.partition(".")
+        rest.setdefault(name, []).append(more)
+    kept = [c if "" in rest[c.name] else pruned(c, rest[c.name]) for c in node.children if c.name in rest]
+    return replace(node, children=kept)

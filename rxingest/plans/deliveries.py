@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxingest.functions import payload as P
+from rxingest.operators import conformity
 from rxingest.operators.dedup import keep_latest
 from rxingest.operators.merge import LastingTable
 from rxingest.operators.xml import XsdCatalog, is_corrupt, parse_once, validating_parse
@@ -33,6 +34,20 @@ def delivery_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def quarantine_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which single element makes messages fail their XSD, per batch day: a sender's changed format shows at once.
+
+    Messages with faults in several elements, or of another kind, count under no element.
+    Only rejected messages are looked into.
+    """
+    catalog = M.xsd_catalog(spark, tables_dir)
+    rejected = M.validated_envelopes(spark, tables_dir, paths=()).where(F.col("outcome") == P.INVALID_XML)
+    found = conformity.fault_of(F.col("stripped"), F.col("xsd_name"), {name: catalog.tree(name) for name in catalog.texts})
+    return rejected.select("batch_day", "xsd_name", found.alias("found")).groupBy(
+        "batch_day", "xsd_name", F.col("found.element").alias("element"), F.col("found.fault").alias("fault")
+    ).agg(F.count("*").alias("envelopes"))
+
+
 def rejected_message_followup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages rejected by their XSD: who sent them, when, and whether a valid version ever came.
 
