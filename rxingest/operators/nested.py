@@ -175,6 +175,15 @@ def prune_to_paths(t: T.DataType, paths: Iterable[str]) -> T.DataType:
     return walk(t, ())
 
 
+def field_type(kind: T.DataType, path: str) -> T.DataType:
+    """The type at a dot path, that of an item where the path ends in a list."""
+    for part in path.split("."):
+        kind = kind[part].dataType
+        while isinstance(kind, T.ArrayType):
+            kind = kind.elementType
+    return kind
+
+
 def _as_list_at(t: T.DataType, path: Sequence[str]) -> T.DataType:
     """``t`` with the node at ``path`` turned into a list (descending through lists)."""
     if isinstance(t, T.ArrayType):

@@ -159,7 +159,7 @@ def ingest_batch(
         writes[AUDIT] = tables.stamp(audit_rows(staged), batch_date)
         # The tables read the same staged data and do not depend on each other, so
         # their jobs are submitted together and Spark schedules them side by side.
-        _concurrently([lambda n=n, df=df: sinks.sink_parquet(df, f"{out}/{n}") for n, df in writes.items()])
+        concurrently([lambda n=n, df=df: sinks.sink_parquet(df, f"{out}/{n}") for n, df in writes.items()])
         written = [QUARANTINE] + [n for n in writes if n != AUDIT]
     finally:
         storage.remove_own_dir(spark, run)
@@ -169,10 +169,10 @@ def ingest_batch(
             return name, sinks.read_json(spark, f"{out}/{name}", QUARANTINE_SCHEMA).count()
         return name, spark.read.parquet(f"{out}/{name}").count()
 
-    return _concurrently([lambda n=n: read_back(n) for n in written])
+    return concurrently([lambda n=n: read_back(n) for n in written])
 
 
-def _concurrently(tasks: list, workers: int = 4) -> list:
+def concurrently(tasks: list, workers: int = 4) -> list:
     """Run independent Spark actions from a few driver threads; results in task order."""
     with ThreadPoolExecutor(max_workers=workers) as pool:
         return [f.result() for f in [pool.submit(t) for t in tasks]]

@@ -135,16 +135,6 @@ def _empty_array(t: T.DataType) -> Column:
     return F.array().cast(T.ArrayType(t))
 
 
-def _field_type(schema: T.StructType, path: str) -> T.DataType:
-    t: T.DataType = schema
-    for part in path.split("."):
-        while isinstance(t, T.ArrayType):
-            t = t.elementType
-        assert isinstance(t, T.StructType)
-        t = t[part].dataType
-    return t
-
-
 def product_items(msg_schema: T.StructType) -> Column:
     """Every product of the message, tagged with event index, branch and care party.
 
@@ -153,8 +143,8 @@ def product_items(msg_schema: T.StructType) -> Column:
     all no-prescription wrappers in the same way.
     """
     event_path = "unsigned.eventFolder.events.event"
-    product_t = _field_type(msg_schema, f"{event_path}.{profile.PRESCRIBED_BRANCH}.product")
-    hcparty_t = _field_type(msg_schema, f"{event_path}.{profile.PRESCRIBED_BRANCH}.hcparty")
+    product_t = nested.field_type(msg_schema, f"{event_path}.{profile.PRESCRIBED_BRANCH}.product")
+    hcparty_t = nested.field_type(msg_schema, f"{event_path}.{profile.PRESCRIBED_BRANCH}.hcparty")
     while isinstance(product_t, T.ArrayType):
         product_t = product_t.elementType
     item_t = T.StructType(
@@ -218,7 +208,7 @@ def dispense_rows(valid: DataFrame, envelope_row: bool = False) -> DataFrame:
     from (repeated identical lines get distinct ids).
     """
     msg_t = valid.schema["msg"].dataType
-    event_t = _field_type(msg_t, "unsigned.eventFolder.events.event")
+    event_t = nested.field_type(msg_t, "unsigned.eventFolder.events.event")
     while isinstance(event_t, T.ArrayType):
         event_t = event_t.elementType
     # Computed before the explode so all products of one envelope row share it.

@@ -24,6 +24,7 @@ TYPE_OVERRIDES = {"cnk": "string", "intendedProduct": "string"}
 
 # Paths below the message root.
 HEADER = "unsigned.header"
+HEADER_COLUMN = f"msg.{HEADER}"  # in a parsed message
 EVENTS = "unsigned.eventFolder.events.event"
 PRESCRIBED_BRANCH = "dispensedForSamePrescription"
 UNPRESCRIBED_BRANCH = "dispensedWithoutPrescription"
