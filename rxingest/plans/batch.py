@@ -12,8 +12,8 @@
 
 ``ingest_days`` runs the same job for many days at once, deduplicating within
 each day and replacing only the written days' partitions.  ``upsert_dispenses``
-merges day after day into one lasting table with a commit log, so a rerun
-resumes at the first day not yet merged.
+merges day after day into one lasting table, and a rerun resumes at the first
+day not yet merged.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from rxingest.functions import payload as P
 from rxingest.operators.dedup import keep_latest
-from rxingest.operators.merge import LastingTable
+from rxingest.operators.upsert import read_table, upsert
 from rxingest.operators.xml import XsdCatalog
 from rxingest.plans import messages as M
 from rxingest.plans import profile, tables
@@ -261,46 +261,34 @@ def upsert_dispenses(
 ) -> DataFrame:
     """Merge each day's dispenses, in day order, into one lasting dispense table.
 
-    The table takes copy-on-write merges (``LastingTable``): only the files that
-    hold a key of the day are rewritten, and each day is committed in the log
-    under its date, so a day's merge is one atomic change.  Days already in the
-    log are skipped (replay changes nothing) and a stopped run resumes at the
-    first day without a commit.  The winner rule is the dedup rule, so the final
-    table equals deduplicating all days at once.
+    Each day replaces the key buckets that it touches.  A marker is kept for each merged
+    day, so a stopped run resumes at the first day without one.  The winner rule is the
+    dedup rule, so the final table equals deduplicating all days at once, and merging a day
+    again changes nothing.
     """
-    table = LastingTable(spark, target_dir)
-    committed = set(table.commits())
+    keys, markers = list(profile.DISPENSE_KEY), f"{target_dir}/_log"
+    merged = set(storage.list_names(spark, markers))
     days = sorted(
         r["d"] for r in lines.select(folder_day(F.col("source_file")).alias("d")).distinct().collect()
-        if r["d"] is not None and r["d"].isoformat() not in committed
+        if r["d"] is not None and r["d"].isoformat() not in merged
     )
-    if days:
-        # Parse every pending day in one pass; each merge then reads its own partition.
-        run = storage.new_run_dir(spark, "staging")
-        try:
-            rows = M.dispense_rows(M.valid_messages(M.validate_lines(lines.where(on_days(days)), catalog)))
-            staged = f"{run}/dispense_rows"
-            sinks.sink_parquet(rows.select(*UPSERT_COLUMNS), staged, partition_by=["batch_day"])
-            for day in days:
-                incoming = spark.read.schema(rows.select(*UPSERT_COLUMNS).schema).parquet(staged).where(F.col("batch_day") == F.lit(day))
-                table.merge(
-                    incoming.select(*UPSERT_COLUMNS),
-                    list(profile.DISPENSE_KEY),
-                    lambda df: keep_latest(df, list(profile.DISPENSE_KEY), M.dedup_order()).select(*UPSERT_COLUMNS),
-                    day.isoformat(),
-                    cluster_by=["messageCreateDate"],
-                )
-        finally:
-            storage.remove_own_dir(spark, run)
-    current = table.read()
-    if current is None:
-        return spark.createDataFrame([], _upsert_schema(lines, catalog))
-    return current
-
-
-def _upsert_schema(lines: DataFrame, catalog: XsdCatalog) -> T.StructType:
-    rows = M.dispense_rows(M.valid_messages(M.validate_lines(lines.limit(0), catalog)))
-    return rows.select(*UPSERT_COLUMNS).schema
+    # Parse every pending day in one pass; each merge then reads its own partition.
+    run = storage.new_run_dir(spark, "staging")
+    try:
+        rows = M.dispense_rows(M.valid_messages(M.validate_lines(lines.where(on_days(days)), catalog))).select(*UPSERT_COLUMNS)
+        sinks.sink_parquet(rows, run, partition_by=["batch_day"])
+        staged = spark.read.schema(rows.schema).parquet(run).select(*UPSERT_COLUMNS)
+        if not storage.path_exists(spark, target_dir):
+            upsert(target_dir, staged.limit(0), keys, lambda df: df)
+        for day in days:
+            upsert(
+                target_dir, staged.where(F.col("batch_day") == F.lit(day)), keys,
+                lambda df: keep_latest(df, keys, M.dedup_order()).select(*UPSERT_COLUMNS),
+            )
+            storage.write_marker(spark, f"{markers}/{day.isoformat()}", "")
+    finally:
+        storage.remove_own_dir(spark, run)
+    return read_table(spark, target_dir)
 
 
 # Queries over a folder of landed tables -------------------------------------------------

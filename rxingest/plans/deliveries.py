@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rxingest.functions import payload as P
 from rxingest.operators import conformity
 from rxingest.operators.dedup import keep_latest
-from rxingest.operators.merge import LastingTable
+from rxingest.operators.upsert import read_table, upsert
 from rxingest.operators.xml import XsdCatalog, is_corrupt, parse_once, validating_parse
 from rxingest.plans import messages as M
 from rxingest.plans import profile, steps
@@ -79,16 +79,13 @@ LOADED_COLUMNS = (
 )
 
 
-def _merge_loaded(table: LastingTable, rows: DataFrame, replayed: bool) -> None:
+def merge_loaded(table_dir: str, rows: DataFrame, replayed: bool) -> None:
     """Merge dispense rows by key; on a full tie a row loaded from the start stays."""
     keys = list(profile.DISPENSE_KEY)
     created, operation, position, *line = M.dedup_order()
     order = [created, operation, position, ~F.col("replayed"), *line]
     incoming = rows.select(*LOADED_COLUMNS).withColumn("replayed", F.lit(replayed))
-    table.merge(
-        incoming, keys, lambda df: keep_latest(df, keys, order), f"{len(table.commits()):012d}",
-        cluster_by=["messageCreateDate"],
-    )
+    upsert(table_dir, incoming, keys, lambda df: keep_latest(df, keys, order).select(*incoming.columns))
 
 
 def replay_rejected(
@@ -100,19 +97,24 @@ def replay_rejected(
     ``quarantine_dir``.  Returns the table's rows that come from a replayed envelope, with
     ``replaced`` telling whether their key was loaded before.  A second replay changes nothing.
     """
-    table = LastingTable(spark, table_dir)
-    before = table.read().select(*profile.DISPENSE_KEY)
     schema = catalog.parse_schema(leaves_as_text=True)
     parsed = validating_parse(F.col("stripped"), F.lit(xsd_name), catalog, schema)
     again = parse_once(rejected.drop("msg"), parsed, "msg")
-    checked = sinks.stage_parquet(spark, again, storage.new_run_dir(spark, "staging"))
+    run = storage.new_run_dir(spark, "staging")
+    checked = sinks.stage_parquet(spark, again, f"{run}/checked")
     failed = is_corrupt(F.col("msg"))
     sinks.sink_json(steps.quarantine_rows(checked.where(failed)), quarantine_dir)
-    _merge_loaded(table, M.dispense_rows(checked.where(~failed)), replayed=True)
-    # Files that a merge replaced stay readable, so ``before`` still shows the keys of then.
-    known = before.select(*[F.col(k).alias(f"_{k}") for k in profile.DISPENSE_KEY], F.lit(True).alias("_known"))
-    same_key = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in profile.DISPENSE_KEY]
-    recovered = table.read().where("replayed").join(known, same_key, "left")
+    keys = list(profile.DISPENSE_KEY)
+    rows = M.dispense_rows(checked.where(~failed))
+    # The keys of these rows that were loaded before, noted down before the merge.
+    found = rows.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
+    same_key = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    known = sinks.stage_parquet(
+        spark, found.join(read_table(spark, table_dir).select(*keys), same_key, "left_semi"), storage.new_run_dir(spark, "known")
+    ).withColumn("_known", F.lit(True))
+    merge_loaded(table_dir, rows, replayed=True)
+    storage.remove_own_dir(spark, run)
+    recovered = read_table(spark, table_dir).where("replayed").join(known, same_key, "left")
     return recovered.select(
         *profile.DISPENSE_KEY, "batch_day", "messageCreateDate", "nihiiPharmacyNumber", "dispensedWithPrescription",
         "cnk", "quantity", "patient", F.col("_known").isNotNull().alias("replaced"),
@@ -125,7 +127,7 @@ def replay_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = storage.new_run_dir(spark, "replay")
     validated = M.validated_envelopes(spark, tables_dir, paths=M.CORE_PATHS)
     staged = sinks.stage_parquet(spark, validated, f"{work}/validated")
-    _merge_loaded(LastingTable(spark, f"{work}/dispenses"), M.dispense_rows(M.valid_messages(staged)), replayed=False)
+    merge_loaded(f"{work}/dispenses", M.dispense_rows(M.valid_messages(staged)), replayed=False)
     rejected = staged.where(F.col("outcome") == P.INVALID_XML)
     return replay_rejected(
         spark, rejected, catalog, profile.XSD_V2, f"{work}/dispenses", f"{work}/quarantine"

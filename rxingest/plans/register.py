@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rxingest.functions.timeutil import utc_instant
 from rxingest.operators.dedup import keep_latest
-from rxingest.operators.merge import LastingTable
+from rxingest.operators.upsert import read_table, upsert
 from rxingest.plans import feeds
 from rxingest.plans import messages as M
 from rxingest.sources import storage
@@ -25,29 +25,28 @@ def _periods(entries: DataFrame) -> DataFrame:
     return starts.drop("_repeats").withColumn("valid_to", F.lead("valid_from").over(in_time))
 
 
-def load_register_history(lines: DataFrame, table_dir: str) -> LastingTable:
+def load_register_history(lines: DataFrame, table_dir: str) -> DataFrame:
     """Merge side-feed lines into the lasting history of pharmacy entries.
 
     Files are loaded in the order in which they landed: new entries close open periods and
-    add new ones.  Only files that hold a pharmacy of the new lines are rewritten, and
-    loading the same lines again leaves the periods as they are.
+    add new ones.  Only key buckets with a pharmacy of the new lines are rewritten, and
+    loading the same lines again leaves the periods as they are.  Returns the whole history.
     """
-    table = LastingTable(lines.sparkSession, table_dir)
     landed = utc_instant(F.col("_landed.file_time"), lines.schema["file_time"].dataType)
     entries = feeds.register_entries(lines).where(F.col("nihii").isNotNull()).select(
         "nihii", landed.alias("valid_from"), *STATE, F.col("_landed.line").alias("line"),
         F.lit(None).cast("timestamp").alias("valid_to"),
     )
-    table.merge(entries, ["nihii"], _periods, f"{len(table.commits()):012d}", cluster_by=["nihii"])
-    return table
+    upsert(table_dir, entries, ["nihii"], lambda rows: _periods(rows).select(*entries.columns))
+    return read_table(lines.sparkSession, table_dir)
 
 
 def pharmacy_register_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every state of each pharmacy's register entry, with the period in which it held."""
-    table = load_register_history(
+    history = load_register_history(
         feeds.side_feed_lines(spark, tables_dir), storage.new_run_dir(spark, "register")
     )
-    return table.read().select("nihii", "valid_from", "valid_to", *STATE)
+    return history.select("nihii", "valid_from", "valid_to", *STATE)
 
 
 def dispense_locations(spark: SparkSession, tables_dir: str) -> DataFrame:

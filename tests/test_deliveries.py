@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute_force as B
-from rxingest.operators.merge import LastingTable
+from rxingest.operators.upsert import read_table
 from rxingest.plans import batch, deliveries, feeds, register, reports, steps
 from rxingest.plans import messages as M
 from rxingest.sources import storage
@@ -191,7 +191,7 @@ def test_register_history_in_one_load_or_several(spark, odd_tables):
     early = F.col("file_day") < F.lit("2023-09-08").cast("date")
     for part in (early, ~early, ~early):
         table = register.load_register_history(lines.where(part), folder)
-    check(table.read().collect())
+    check(table.collect())
 
 
 def test_dispenses_get_the_address_of_their_time(spark, odd_tables):
@@ -209,16 +209,16 @@ def test_replay_recovers_messages_and_loses_none(spark, odd_tables):
     catalog = M.xsd_catalog(spark, odd_tables)
     validated = M.validated_envelopes(spark, odd_tables, paths=M.CORE_PATHS)
     folder = storage.new_run_dir(spark, "replay-test")
-    table = LastingTable(spark, f"{folder}/dispenses")
-    deliveries._merge_loaded(table, M.dispense_rows(M.valid_messages(validated)), replayed=False)
+    table = f"{folder}/dispenses"
+    deliveries.merge_loaded(table, M.dispense_rows(M.valid_messages(validated)), replayed=False)
     keys = ["messageID", "sessionID", "dispensationGUID"]
-    before = table.read().select(*keys).collect()
+    before = read_table(spark, table).select(*keys).collect()
     rejected = validated.where(F.col("outcome") == "invalid_xml")
 
     def replay():
         found = deliveries.replay_rejected(
             spark, rejected, catalog, "xsdv2.xsd", f"{folder}/dispenses", f"{folder}/quarantine")
-        return found.drop("replaced").collect(), table.read().collect()
+        return found.drop("replaced").collect(), read_table(spark, table).collect()
 
     recovered, merged = replay()
     assert recovered and {tuple(r) for r in before} <= {tuple(r[k] for k in keys) for r in merged}
