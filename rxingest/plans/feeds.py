@@ -17,12 +17,26 @@ from pyspark.sql import types as T
 from rxingest.functions.timeutil import utc_timestamp
 from rxingest.operators import inference, nested
 from rxingest.operators.dedup import keep_latest
+from rxingest.operators.xml import parse_once
 from rxingest.plans import reports
 from rxingest.plans.messages import SIDE_FEED_TABLE, table_path
 from rxingest.sources import landing, sinks, storage
 
 CORRUPT = "_corrupt_record"
 
+# The fields that each feed documents.  They exist in every result, also if no line has them.
+DOCUMENTED = {
+    "pharmacy_register": (
+        "nihii string, name string, address array<struct<street: string, postcode: string, city: string>>, "
+        "gps struct<lat: double, lon: double>"
+    ),
+    "prescriber_directory": "id string, type string, name struct<given: string, family: string>, specialities array<string>",
+    "stock_levels": (
+        "nihii string, cnk string, onHand double, reorderLevel bigint, asOf string, "
+        "lots array<struct<lot: string, expiry: string>>"
+    ),
+}
+
 
 def side_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed side-feed lines with feed name, file day and a well-formed flag."""
@@ -122,16 +136,22 @@ def parse_feed(lines: DataFrame, schema: T.StructType, keep: tuple[str, ...] = (
     return lines.select(*keep, F.from_json("line", schema).alias("_j")).select(*keep, "_j.*")
 
 
+def documented_schema(feed: str) -> T.StructType:
+    return T.DataType.fromDDL(DOCUMENTED[feed])
+
+
 def _feed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    lines = side_feed_lines(spark, tables_dir)
-    return lines.where((F.col("feed") == name) & F.col("well_formed"))
+    """The feed's well-formed lines, parsed with what it documents and what its lines hold beyond that."""
+    lines = side_feed_lines(spark, tables_dir).where((F.col("feed") == name) & F.col("well_formed"))
+    schema: T.DataType = documented_schema(name)
+    for inferred in feed_schemas(lines, ["feed"]).values():
+        schema = nested.merge_types(schema, inferred)
+    return parse_feed(lines, schema)
 
 
 def flatten_structs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The prescriber directory with struct fields lifted to leaf-named columns."""
-    lines = _feed(spark, tables_dir, "prescriber_directory")
-    schema, = feed_schemas(lines, ["feed"]).values()
-    df = nested.drop_namespaced_fields(parse_feed(lines, schema).drop("source_file", "file_day"))
+    df = nested.drop_namespaced_fields(_feed(spark, tables_dir, "prescriber_directory").drop("source_file", "file_day"))
     flat = nested.flatten_structs(df)
     # Directory fields in the order the feed documents them; anything else after.
     order = ["id", "type", "given", "family", "specialities"]
@@ -147,38 +167,30 @@ def register_entries(lines: DataFrame, first_day: dt.date = FIRST_DAY) -> DataFr
     """Register entries of the side-feed lines, each with its time and text of landing in ``_landed``."""
     lines = lines.where((F.col("feed") == "pharmacy_register") & F.col("well_formed"))
     lines = lines.withColumn("_landed", F.struct("file_time", "line"))
-    week = F.coalesce(week_of(F.col("file_day"), first_day), F.lit("undated"))
-    lines = lines.withColumn("week", week)
-    schemas = sorted(feed_schemas(lines, ["week"]).items())
-    keep = ("source_file", "_landed")
-    frames = [parse_feed(lines.where(F.col("week") == week), schema, keep) for (week,), schema in schemas]
-    merged = nested.union_aligned(*frames)
-    addr = F.col("address")
-    if not isinstance(merged.schema["address"].dataType, T.ArrayType):
-        addr = F.when(addr.isNotNull(), F.array(addr))
-    first = F.get(addr, 0)
-    gps = F.col("gps") if "gps" in merged.columns else F.lit(None).cast("struct<lat:double,lon:double>")
-    return merged.select(
-        "source_file",
-        F.col("nihii").cast("string").alias("nihii"),
-        F.col("name").cast("string").alias("name"),
-        F.when(addr.isNotNull(), F.size(addr)).cast("int").alias("addresses"),
-        first.getField("street").cast("string").alias("street"),
-        first.getField("postcode").cast("string").alias("postcode"),
-        first.getField("city").cast("string").alias("city"),
-        gps.getField("lat").cast("double").alias("lat"),
-        gps.getField("lon").cast("double").alias("lon"),
-        "_landed",
+    lines = lines.withColumn("week", F.coalesce(week_of(F.col("file_day"), first_day), F.lit("undated")))
+    # Weeks of one shape are read alike; every line is parsed once, by the schema of its week.
+    shapes: dict[str, tuple[T.StructType, list[str]]] = {}
+    merged: T.DataType = documented_schema("pharmacy_register")
+    for (week,), schema in sorted(feed_schemas(lines, ["week"]).items()):
+        shapes.setdefault(schema.json(), (schema, []))[1].append(week)
+        merged = nested.merge_types(merged, schema)
+    entry = F.lit(None).cast(merged)
+    for schema, weeks in shapes.values():
+        aligned = nested.align_column(F.from_json("line", schema), schema, merged)
+        entry = F.when(F.col("week").isin(weeks), aligned).otherwise(entry)
+    entries = parse_once(lines, entry, "_entry").select("source_file", "_landed", "_entry.*")
+    address = F.get("address", 0)
+    return entries.select(
+        "source_file", "nihii", "name", F.when(F.col("address").isNotNull(), F.size("address")).cast("int").alias("addresses"),
+        *(address.getField(c).alias(c) for c in ("street", "postcode", "city")),
+        F.col("gps.lat").cast("double").alias("lat"), F.col("gps.lon").cast("double").alias("lon"), "_landed",
     )
 
 
 def union_stock_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stock level lines of all days by name, numbers widened: one schema and one parse for all."""
-    lines = _feed(spark, tables_dir, "stock_levels")
-    schema, = feed_schemas(lines, ["feed"]).values()
-    merged = parse_feed(lines, schema)
-    lots = F.col("lots") if "lots" in merged.columns else F.lit(None).cast("array<string>")
-    return merged.select(
+    lots = F.col("lots")
+    return _feed(spark, tables_dir, "stock_levels").select(
         "source_file",
         F.col("nihii").cast("string").alias("nihii"),
         F.col("cnk").cast("string").alias("cnk"),
@@ -252,24 +264,12 @@ def prescriber_directory_activity(spark: SparkSession, tables_dir: str) -> DataF
     the dispenses exactly.  The latest line per id wins (by file day, then file).
     Both sides hold one row per prescriber before the join.
     """
-    lines = _feed(spark, tables_dir, "prescriber_directory")
-    found = feed_schemas(lines, ["feed"])
-    if not found:
-        directory = spark.createDataFrame(
-            [], "prescriber_id string, type string, given string, family string, file_day date, source_file string"
-        )
-    else:
-        schema, = found.values()
-        parsed = nested.drop_namespaced_fields(parse_feed(lines, schema))
-        flat = nested.flatten_structs(parsed, keep=["source_file", "file_day"])
-        directory = flat.select(
-            F.col("id").cast("string").alias("prescriber_id"),
-            *[F.col(c) for c in ("type", "given", "family") if c in flat.columns],
-            "file_day", "source_file",
-        ).where(F.col("prescriber_id").isNotNull())
+    parsed = nested.drop_namespaced_fields(_feed(spark, tables_dir, "prescriber_directory"))
+    flat = nested.flatten_structs(parsed, keep=["source_file", "file_day"])
+    cols = ("type", "given", "family")
+    directory = flat.select(F.col("id").alias("prescriber_id"), *cols, "file_day", "source_file").where("id IS NOT NULL")
     latest = keep_latest(directory, ["prescriber_id"], ["file_day", "source_file"])
     activity = reports.prescriber_activity(spark, tables_dir)
-    cols = [c for c in ("type", "given", "family") if c in latest.columns]
     return activity.join(latest.select("prescriber_id", *cols), "prescriber_id", "left").select(
         "prescriber_id", *cols, "dispenses", "patients", "pharmacies", "first_session", "last_session"
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from rxingest.plans import feeds, reports
+from rxingest.plans import feeds, register, reports
 
 
 def _feed_lines(spark, tables, feed):
@@ -83,3 +83,28 @@ def test_stock_cover_against_python(spark, odd_tables):
         r = got[key]
         assert r.packs_since == sum(d.quantity or 0 for d in since)
         assert r.dispenses_since == len(since)
+
+
+def test_absent_feeds_give_empty_tables(spark, odd_tables, tmp_path):
+    """Every side-feed query keeps its columns when no side-feed line has landed."""
+    for table in ("envelopes", "xsd_files"):
+        spark.read.parquet(f"{odd_tables}/{table}.parquet").write.parquet(f"{tmp_path}/{table}.parquet")
+    spark.read.parquet(f"{odd_tables}/json_drops.parquet").limit(0).write.parquet(f"{tmp_path}/json_drops.parquet")
+    empty = (
+        feeds.infer_json_schema, feeds.schema_drift_report, feeds.drop_namespaced_fields, feeds.flatten_structs,
+        feeds.align_register_weeks, feeds.union_stock_levels, feeds.ingest_json_files, feeds.stock_cover,
+        register.pharmacy_register_history,
+    )
+    for query in empty:
+        assert query(spark, str(tmp_path)).count() == 0
+        assert query(spark, str(tmp_path)).columns == query(spark, odd_tables).columns
+    activity = feeds.pharmacy_directory_activity(spark, str(tmp_path))
+    assert activity.where("name IS NULL").count() == activity.count() > 0
+    assert feeds.prescriber_directory_activity(spark, str(tmp_path)).where("given IS NULL").count() > 0
+    locations = register.dispense_locations(spark, str(tmp_path))
+    assert locations.where("register_name IS NULL").count() == locations.count() > 0
+
+
+def test_the_register_is_read_in_one_scan(spark, odd_tables):
+    plan = feeds.align_register_weeks(spark, odd_tables)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
