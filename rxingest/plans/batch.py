@@ -34,7 +34,7 @@ from rxingest.plans import profile, tables
 from rxingest.plans.steps import quarantine_rows
 from rxingest.sources import sinks, storage
 from rxingest.sources.landing import batch_day as folder_day
-from rxingest.sources.landing import on_days, read_line_files
+from rxingest.sources.landing import on_days, read_day_files, read_line_files
 
 QUARANTINE = "corruptedRecords"
 MESSAGES = "smc_messages"
@@ -44,6 +44,7 @@ HCPARTY = "smc_hcparty"
 METADATA = "smc_metaDataList"
 CARE = "smc_pharmaceuticalCareActivities"
 PRODUCT_CARE = "smc_productCare"
+COMPOUNDS = "smc_compounds"
 PATIENT_MASTER = "smc_patientMaster"
 AUDIT = "validation_audit"
 TOTALS = "validation_totals"
@@ -315,16 +316,19 @@ def ingest_messages(spark: SparkSession, tables_dir: str, day: dt.date | None =
 
 def ingest_landed_files(
     spark: SparkSession, landing_dir: str, catalog: XsdCatalog, output_dir: str | None = None,
-    batch_date: str | None = None,
+    batch_date: str | None = None, days: list[dt.date] | None = None,
 ) -> DataFrame:
     """Run the batch job over a tree of landed (gzipped) files; one row per dispense from its tables.
 
-    The files of all days below ``landing_dir`` form one batch.  The written tables are
+    The files of all days below ``landing_dir``, or just of ``days``, form one batch.  The written tables are
     read back and joined on the dispense key, which is unique in each of them.  Metadata
     and problem counts are null where that table was not written.
     """
     output_dir = (output_dir or storage.new_run_dir(spark, "outputs")).rstrip("/")
-    lines = read_line_files(spark, landing_dir, root=landing_dir)
+    if days is None:
+        lines = read_line_files(spark, landing_dir, root=landing_dir)
+    else:
+        lines = read_day_files(spark, landing_dir, days)
     written = dict(ingest_batch(spark, lines, catalog, output_dir, batch_date))
     keys = list(profile.DISPENSE_KEY)
     result = spark.read.parquet(f"{output_dir}/{MESSAGES}").select(
@@ -432,6 +436,13 @@ def table_product_care(spark: SparkSession, tables_dir: str, batch_date: str | N
     return _publish_and_read(spark, tables.product_care_table(d), PRODUCT_CARE, batch_date)
 
 
+def table_compounds(spark: SparkSession, tables_dir: str, batch_date: str | None = None) -> DataFrame:
+    """The components of all magistral preparations, written and read back."""
+    path = "description.magistralPreparation.compound"
+    d = M.dispenses(spark, tables_dir, F.col(f"product.{path}").alias("compounds"), paths=M.product_paths(path))
+    return _publish_and_read(spark, tables.compounds_table(d), COMPOUNDS, batch_date)
+
+
 def patient_master(spark: SparkSession, tables_dir: str, batch_date: str | None = None) -> DataFrame:
     """One settled row per patient, written and read back."""
     valid = M.valid_messages(M.validated_envelopes(

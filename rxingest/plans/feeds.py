@@ -140,18 +140,20 @@ def documented_schema(feed: str) -> T.StructType:
     return T.DataType.fromDDL(DOCUMENTED[feed])
 
 
-def _feed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def parsed_feed(
+    spark: SparkSession, tables_dir: str, name: str, keep: tuple[str, ...] = ("source_file", "file_day")
+) -> DataFrame:
     """The feed's well-formed lines, parsed with what it documents and what its lines hold beyond that."""
     lines = side_feed_lines(spark, tables_dir).where((F.col("feed") == name) & F.col("well_formed"))
     schema: T.DataType = documented_schema(name)
     for inferred in feed_schemas(lines, ["feed"]).values():
         schema = nested.merge_types(schema, inferred)
-    return parse_feed(lines, schema)
+    return parse_feed(lines, schema, keep)
 
 
 def flatten_structs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The prescriber directory with struct fields lifted to leaf-named columns."""
-    df = nested.drop_namespaced_fields(_feed(spark, tables_dir, "prescriber_directory").drop("source_file", "file_day"))
+    df = nested.drop_namespaced_fields(parsed_feed(spark, tables_dir, "prescriber_directory").drop("source_file", "file_day"))
     flat = nested.flatten_structs(df)
     # Directory fields in the order the feed documents them; anything else after.
     order = ["id", "type", "given", "family", "specialities"]
@@ -190,7 +192,7 @@ def register_entries(lines: DataFrame, first_day: dt.date = FIRST_DAY) -> DataFr
 def union_stock_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stock level lines of all days by name, numbers widened: one schema and one parse for all."""
     lots = F.col("lots")
-    return _feed(spark, tables_dir, "stock_levels").select(
+    return parsed_feed(spark, tables_dir, "stock_levels").select(
         "source_file",
         F.col("nihii").cast("string").alias("nihii"),
         F.col("cnk").cast("string").alias("cnk"),
@@ -264,7 +266,7 @@ def prescriber_directory_activity(spark: SparkSession, tables_dir: str) -> DataF
     the dispenses exactly.  The latest line per id wins (by file day, then file).
     Both sides hold one row per prescriber before the join.
     """
-    parsed = nested.drop_namespaced_fields(_feed(spark, tables_dir, "prescriber_directory"))
+    parsed = nested.drop_namespaced_fields(parsed_feed(spark, tables_dir, "prescriber_directory"))
     flat = nested.flatten_structs(parsed, keep=["source_file", "file_day"])
     cols = ("type", "given", "family")
     directory = flat.select(F.col("id").alias("prescriber_id"), *cols, "file_day", "source_file").where("id IS NOT NULL")

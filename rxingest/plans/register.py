@@ -54,14 +54,18 @@ def dispense_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Periods of one pharmacy never overlap, so a dispense meets at most one and none is repeated.
     """
-    periods = pharmacy_register_history(spark, tables_dir)
     d = M.dispenses(spark, tables_dir, "nihiiPharmacyNumber", "sessionDateTime")
+    return at_their_pharmacy(d, pharmacy_register_history(spark, tables_dir)).select(
+        "messageID", "sessionID", "dispensationGUID", "nihiiPharmacyNumber", "sessionDateTime", "register_name", "postcode", "city"
+    )
+
+
+def at_their_pharmacy(dispenses: DataFrame, periods: DataFrame) -> DataFrame:
+    """``dispenses`` with the register's name, postcode and city of their pharmacy at the time."""
     then = [
         F.col("nihiiPharmacyNumber") == F.col("nihii"),
         F.col("sessionDateTime") >= F.col("valid_from"),
         F.col("valid_to").isNull() | (F.col("sessionDateTime") < F.col("valid_to")),
     ]
-    return d.join(periods, then, "left").select(
-        "messageID", "sessionID", "dispensationGUID", "nihiiPharmacyNumber", "sessionDateTime",
-        F.col("name").alias("register_name"), "postcode", "city",
-    )
+    places = periods.select("nihii", "valid_from", "valid_to", F.col("name").alias("register_name"), "postcode", "city")
+    return dispenses.join(places, then, "left").drop("nihii", "valid_from", "valid_to")

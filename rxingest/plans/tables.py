@@ -86,6 +86,19 @@ def product_care_table(dispenses: DataFrame) -> DataFrame:
     )
 
 
+def compounds_table(dispenses: DataFrame) -> DataFrame:
+    """One row per component of each magistral preparation in ``compounds``, numbered in document order."""
+    signed = dispenses.select(*profile.DISPENSE_KEY, "compounds", K.compound_signature(F.col("compounds")).alias("compoundsID"))
+    rows = signed.select("*", F.posexplode("compounds").alias("_no", "c"))
+    substance, product = F.col("c.substance.substancecode"), F.col("c.medicinalproduct.intendedProduct")
+    return rows.select(
+        *profile.DISPENSE_KEY, (F.col("_no") + 1).alias("compound_no"), F.trim("c.order").try_cast("int").alias("order"),
+        F.when(substance.isNotNull(), "substance").when(product.isNotNull(), "medicinalproduct").alias("kind"),
+        F.coalesce(substance, product).alias("code"), F.trim("c.quantity.decimal").try_cast("double").alias("amount"),
+        F.col("c.quantity.unit").alias("unit"), "compoundsID",
+    )
+
+
 def _typed_product(product: Column) -> Column:
     """The product with its pack count typed as int (other leaves stay text)."""
     return product.withField(

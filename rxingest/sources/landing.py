@@ -12,10 +12,15 @@ line as malformed; only a line that is not a JSON object is.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rxingest.sources import storage
+
 # Envelope fields in the order the landing zone writes them, with their types.
 ENVELOPE_FIELDS = (
     ("smc", "string"),
@@ -27,6 +32,7 @@ ENVELOPE_FIELDS = (
 )
 
 _CORRUPT = "_corrupt_record"
+_FLAT_OBJECT = r"\A[ \t\r\n]*+\{[^{}]*+\}[ \t\r\n]*+\z"
 _STRICT = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 _TEXT_SCHEMA = T.StructType(
     [T.StructField(name, T.StringType()) for name, _ in ENVELOPE_FIELDS]
@@ -39,7 +45,7 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("source_file", "file_time", "line")
 
 
-def read_line_files(spark: SparkSession, pattern: str, root: str | None = None) -> DataFrame:
+def read_line_files(spark: SparkSession, pattern: str | list[str], root: str | None = None) -> DataFrame:
     """Landed text files (gzip is read transparently) of a folder tree or pattern, one row per line.
 
     ``source_file`` is the file path relative to ``root`` when given.
@@ -53,6 +59,21 @@ def read_line_files(spark: SparkSession, pattern: str, root: str | None = None)
     return df.select(relative_path(F.col("_path"), root).alias("source_file"), "file_time", "line")
 
 
+def day_folders(spark: SparkSession, root: str, days: Iterable[dt.date]) -> list[str]:
+    """The folders of the given batch days below ``root``, found by listing month and day folders."""
+    names = {d.strftime("%Y%m%d") for d in days}
+    months = [m for m in storage.list_names(spark, root) if any(n.startswith(m) for n in names)]
+    return [f"{root.rstrip('/')}/{m}/{d}" for m in months for d in storage.list_names(spark, f"{root}/{m}") if d in names]
+
+
+def read_day_files(spark: SparkSession, root: str, days: Iterable[dt.date]) -> DataFrame:
+    """The landed lines of some batch days; files of other days are neither listed nor opened."""
+    folders = day_folders(spark, root, days)
+    if not folders:
+        return spark.createDataFrame([], "source_file string, file_time timestamp, line string")
+    return read_line_files(spark, folders, root=root)
+
+
 def relative_path(path: Column, root: str | None) -> Column:
     if not root:
         return path
@@ -86,7 +107,9 @@ def parse_envelopes(lines: DataFrame) -> DataFrame:
         F.sha2(F.col("line"), 256).alias("line_sha256"),
         parsed.alias("_env"),
     )
-    malformed = ~is_json_object(F.col("line")) | F.col("_env").isNull() | F.col(f"_env.{_CORRUPT}").isNotNull()
+    # With no brace inside, an object that parses is the whole line; only other lines need the slow test.
+    whole = F.when(F.col("line").rlike(_FLAT_OBJECT), F.lit(True)).otherwise(is_json_object(F.col("line")))
+    malformed = ~whole | F.col("_env").isNull() | F.col(f"_env.{_CORRUPT}").isNotNull()
     fields = []
     for name, dtype in ENVELOPE_FIELDS:
         v = F.col(f"_env.{name}")

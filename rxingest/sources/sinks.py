@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -26,11 +28,22 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return spark.read.schema(schema).json(path)
 
 
-def sink_catalog_table(spark: SparkSession, df: DataFrame, database: str, table: str) -> str:
-    """Create the database if needed and replace the managed table ``database.table``."""
+def sink_catalog_table(
+    spark: SparkSession, df: DataFrame, database: str, table: str, bucket_by: Sequence[str] = (), buckets: int = 16
+) -> str:
+    """Create the database if needed and replace the managed table ``database.table``.
+
+    Tables bucketed by the same columns into the same number of buckets are joined on these
+    columns without a shuffle.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     name = f"`{database}`.`{table}`"
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    writer = df.write.mode("overwrite").format("parquet")
+    if bucket_by:
+        # One task per bucket, so that a bucket is one sorted file.
+        writer = df.repartition(buckets, *bucket_by).write.mode("overwrite").format("parquet")
+        writer = writer.bucketBy(buckets, *bucket_by).sortBy(*bucket_by)
+    writer.saveAsTable(name)
     return name
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import gzip
 import os
 import uuid
@@ -41,3 +42,17 @@ def test_catalog_table_replaced_not_appended(spark, small_tables):
     first = batch.sink_catalog_table_query(spark, small_tables).count()
     second = batch.sink_catalog_table_query(spark, small_tables).count()
     assert first == second == steps.dedup_dispenses(spark, small_tables).count()
+
+
+def test_only_the_wanted_days_are_read(spark, tmp_path):
+    # Made-up landed lines for the test.
+    for day in ("20230901", "20230902", "20231001"):
+        folder = tmp_path / day[:6] / day
+        folder.mkdir(parents=True)
+        (folder / "1_2.annon.gz").write_bytes(gzip.compress(f'{{"operation":"{day}"}}\n'.encode()))
+    days = [dt.date(2023, 9, 2), dt.date(2023, 10, 1), dt.date(2024, 1, 1)]
+    lines = landing.read_day_files(spark, str(tmp_path), days)
+    wanted = ["202309/20230902/1_2.annon.gz", "202310/20231001/1_2.annon.gz"]
+    assert sorted(f.split(f"{tmp_path}/")[-1] for f in lines.inputFiles()) == wanted
+    assert sorted(r.source_file for r in lines.collect()) == wanted
+    assert landing.read_day_files(spark, str(tmp_path), days[2:]).count() == 0
