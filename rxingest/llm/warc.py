@@ -32,6 +32,7 @@ INDEX = (
 RECORDS = "record_id long, url string, record_type string, refers_to long, payload_digest string, payload binary"
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_TASK = 1 << 27  # bytes of archives that one task reads, at most about
 _GAP, _RUN = 1 << 16, 1 << 23  # ranges this close are read at once, up to this many bytes
 
 
@@ -47,6 +48,7 @@ def with_revisits(pages: DataFrame, smallest: int = 0) -> DataFrame:
 
     ``pages`` has ``record_id``, ``url`` and ``payload`` (text; null: empty).  Of equal payloads
     of at least ``smallest`` bytes, that with the least id stands for all: the others refer to it.
+    A page without an id refers to none and is archived in full.
     """
     rows = pages.select("record_id", "url", F.coalesce("payload", F.lit("")).alias("payload"))
     rows = rows.withColumn("payload_digest", base32_sha1(F.col("payload")))
@@ -65,7 +67,7 @@ def record(record_id: int, url: str | None, payload: bytes, digest: str, refers_
     block = _HTTP + (payload if refers_to is None else b"")
     head = {
         "WARC-Type": kind,
-        "WARC-Record-ID": f"<urn:page:{record_id}>",
+        "WARC-Record-ID": f"<urn:page:{'' if record_id is None else record_id}>",
         "WARC-Date": date,
         # White space, which could end the header line, is no part of a URL and gets encoded.
         "WARC-Target-URI": None if url is None else re.sub(r"[\x00-\x20]", lambda m: f"%{ord(m[0]):02X}", url),
@@ -91,7 +93,8 @@ def parse_record(raw: bytes) -> tuple:
 
 
 def _page(uri: str | None) -> int | None:
-    return None if uri is None else int(uri.removeprefix("<urn:page:").rstrip(">"))
+    number = "" if uri is None else uri.removeprefix("<urn:page:").rstrip(">")
+    return int(number) if number else None
 
 
 def write_archives(records: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", level: int = 1) -> DataFrame:
@@ -157,7 +160,11 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
     wanted = index.select("file", "offset", "length")
-    return wanted.repartition("file").sortWithinPartitions("file", "offset").mapInArrow(read, RECORDS)
+    # The index is small and tells nothing of the work behind it, so the bytes set the number of tasks.
+    size = wanted.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, -(-size // _TASK))
+    dealt = wanted.repartition(tasks, "file", F.expr(f"offset div {_RUN // 4}"))
+    return dealt.sortWithinPartitions("file", "offset").mapInArrow(read, RECORDS)
 
 
 def archive_round_trip(pages: DataFrame, folder: str) -> DataFrame:

@@ -5,7 +5,9 @@ All texts, chats and pages are made up for the tests.
 
 from __future__ import annotations
 
+import base64
 import datetime as dt
+import hashlib
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -82,6 +84,27 @@ def test_archives_give_back_what_went_in(spark, tmp_path):
     assert warc.coalesce_ranges([(0, 10), (10, 5), (10**6, 3)]) == [(0, 15, 2), (10**6, 10**6 + 3, 1)]
 
 
+def test_round_trip_of_pages(spark, tmp_path):
+    """Every page comes back with the size and digest of its payload, whatever its id."""
+    pages = [(i, f"http://a.example/{i}", f"<p>{i % 40} é</p>" * 50) for i in range(200)]
+    pages += [(None, None, None), (None, "u", "<p>1 é</p>" * 50), (900, None, None), (901, "u", "")]
+    table = spark.createDataFrame([(*p, "clash") for p in pages], "page_id long, url string, html string, payload string").repartition(3)
+    first: dict = {}
+    for page_id, _, html in pages:
+        if page_id is not None:
+            first[html or ""] = min(page_id, first.get(html or "", page_id))
+    want = []
+    for page_id, _, html in pages:
+        payload = (html or "").encode()
+        refers_to = None if page_id is None or first[html or ""] == page_id else first[html or ""]
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        want.append((page_id, len(payload), digest, "response" if refers_to is None else "revisit", refers_to))
+    found = warc.archive_round_trip(table, str(tmp_path / "pages"))
+    assert found.columns == ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, want))
+    assert warc.archive_round_trip(table.limit(0), str(tmp_path / "none")).count() == 0
+
+
 def test_lists_hold_when_the_page_was_fetched(spark):
     day = lambda n: dt.datetime(2024, 1, n)
     entries = [
