@@ -46,6 +46,7 @@ CARE = "smc_pharmaceuticalCareActivities"
 PRODUCT_CARE = "smc_productCare"
 COMPOUNDS = "smc_compounds"
 PATIENT_MASTER = "smc_patientMaster"
+PRESCRIPTIONS = "smc_prescriptions"
 AUDIT = "validation_audit"
 TOTALS = "validation_totals"
 
@@ -443,6 +444,13 @@ def table_compounds(spark: SparkSession, tables_dir: str, batch_date: str | None
     return _publish_and_read(spark, tables.compounds_table(d), COMPOUNDS, batch_date)
 
 
+def table_prescriptions(spark: SparkSession, tables_dir: str, batch_date: str | None = None) -> DataFrame:
+    """The products handed over on each prescription, written and read back."""
+    paths = M.product_paths("description.magistralPreparation.compound")
+    valid = M.valid_messages(M.validated_envelopes(spark, tables_dir, paths=(*M.CORE_PATHS, *paths)))
+    return _publish_and_read(spark, tables.prescriptions_table(valid), PRESCRIPTIONS, batch_date)
+
+
 def patient_master(spark: SparkSession, tables_dir: str, batch_date: str | None = None) -> DataFrame:
     """One settled row per patient, written and read back."""
     valid = M.valid_messages(M.validated_envelopes(

@@ -109,6 +109,29 @@ def prescriber_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def prescriber_problem_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per prescriber: how many dispenses the pharmacy found a drug-related problem with, and their causes."""
+    path = "pharmaceuticalCare.drugRelatedProblem"
+    d = _dispenses(
+        spark, tables_dir, "prescriber_id", F.col("product.pharmaceuticalCare").alias("care"), paths=M.product_paths(path)
+    ).where(F.col("prescriber_id").isNotNull())
+    listed = F.filter(F.transform("care", lambda c: c["drugRelatedProblem"]), lambda p: p.isNotNull())
+    d = d.select("prescriber_id", F.coalesce(F.flatten(listed), F.array()).alias("problems"))
+    causes = F.flatten(F.filter(F.transform("problems", lambda p: p["cause"]), lambda c: c.isNotNull()))
+    known = F.array_sort(F.array_distinct(F.filter(causes, lambda c: c.isNotNull())))
+    rates = d.groupBy("prescriber_id").agg(
+        _count().alias("dispenses"),
+        F.count_if(F.size("problems") > 0).alias("with_problem"),
+        F.sum(F.size("problems").cast("bigint")).alias("problems"),
+        F.sum(F.size(F.filter("problems", lambda p: K.list_size(p["intervention"]) > 0)).cast("bigint")).alias("with_intervention"),
+        F.collect_set(F.when(F.size("problems") > 0, known)).alias("causes"),
+    )
+    return rates.select(
+        "prescriber_id", "dispenses", "with_problem", (F.col("with_problem") / F.col("dispenses")).alias("share"),
+        "problems", "with_intervention", F.array_sort(F.array_distinct(F.flatten("causes"))).alias("causes"),
+    )
+
+
 def patient_dispense_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per patient: dispenses, sessions, pharmacies, prescribed, packs and period."""
     d = _dispenses(

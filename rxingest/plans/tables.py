@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from rxingest.functions import keys as K
 from rxingest.functions.timeutil import utc_timestamp
 from rxingest.operators import nested
+from rxingest.operators.dedup import keep_latest
 from rxingest.plans import profile
-from rxingest.plans.messages import header
+from rxingest.plans.messages import events_col, header, prescriber_id
 
 KEY_COLUMNS = (
     "operation", "sessionID", "sessionDateTime", "messageID", "messageCreateDate", "dispensationGUID",
@@ -99,6 +100,45 @@ def compounds_table(dispenses: DataFrame) -> DataFrame:
     )
 
 
+def prescriptions_table(valid: DataFrame) -> DataFrame:
+    """One row per prescription of each session, with the products handed over on it.
+
+    Of a session sent more than once, the latest envelope counts, also if it holds no
+    prescription any more.  Prescriptions are numbered over all events of the session.
+    """
+    events, branch = events_col(), profile.PRESCRIBED_BRANCH
+
+    def prescription(event: Column, group: Column) -> Column:
+        products = F.coalesce(group.getField("product"), F.array())
+        compounds = lambda p: p.getField("description").getField("magistralPreparation").getField("compound")
+        packs = F.transform(products, lambda p: F.trim(p.getField("dispensation").getField("quantity")).try_cast("bigint"))
+        return F.struct(
+            utc_timestamp(event.getField("sessionDateTime")).alias("sessionDateTime"),
+            event.getField("PharmacyID").getField("nihiiPharmacyNumber").alias("nihiiPharmacyNumber"),
+            prescriber_id(group.getField("hcparty")).alias("prescriber_id"),
+            F.transform(products, lambda p: p.getField("description").getField("cnk")).alias("products"),
+            F.aggregate(packs, F.lit(0).cast("bigint"), lambda a, n: a + F.coalesce(n, F.lit(0))).alias("packs"),
+            F.size(F.filter(products, lambda p: K.list_size(compounds(p)) > 0)).alias("magistral"),
+        )
+
+    def prescriptions(session: Column) -> Column:
+        own = F.filter(events, lambda e: e.getField("id").eqNullSafe(session))
+        groups = lambda e: F.coalesce(F.transform(e.getField(branch), lambda g: prescription(e, g)), F.array())
+        return F.flatten(F.transform(own, groups))
+
+    sessions = valid.select(
+        header("messageID").alias("messageID"), utc_timestamp(header("messageCreateDate")).alias("created"), "operation", "line",
+        "patient", "msg", F.explode(F.array_distinct(F.transform(events, lambda e: e.getField("id")))).alias("sessionID"),
+    )
+    sent = sessions.select("messageID", "sessionID", "created", "operation", "line", "patient", prescriptions(F.col("sessionID")).alias("all"))
+    latest = keep_latest(sent, ["messageID", "sessionID"], ["created", "operation", "line"])
+    rows = latest.select("messageID", "sessionID", "patient", F.posexplode("all").alias("no", "p"))
+    return rows.select(
+        "messageID", "sessionID", (F.col("no") + 1).alias("prescription_no"), "p.sessionDateTime", "p.nihiiPharmacyNumber", "patient",
+        "p.prescriber_id", "p.products", "p.packs", "p.magistral",
+    )
+
+
 def _typed_product(product: Column) -> Column:
     """The product with its pack count typed as int (other leaves stay text)."""
     return product.withField(
