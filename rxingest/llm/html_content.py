@@ -1,6 +1,7 @@
 """The main text of web pages, by belief propagation over their element trees.
 
 A page becomes a tree: block elements, with each run of text between them as a leaf.
+An inline element is part of its run, unless it is hidden or marked as an advert or notice.
 Every node is content or not.  Its own features (tag, class names, length, links) speak
 for one or the other, and each pair of parent and child has a potential, so a paragraph
 inherits doubt from a comment section and trust from an article.  Messages passed up to
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from math import exp, log
@@ -63,12 +65,14 @@ class Page:
     features: list[list[str]] = field(default_factory=list)
     texts: list[str | None] = field(default_factory=list)
     labels: list[bool] = field(default_factory=list)
+    blocks: list[int] = field(default_factory=list)  # leaves of one run of text have one number
 
-    def add(self, parent: int, features: list[str], text: str | None = None, label: bool = False) -> int:
+    def add(self, parent: int, features: list[str], text: str | None = None, label: bool = False, block: int = -1) -> int:
         self.parents.append(parent)
         self.features.append(features)
         self.texts.append(text)
         self.labels.append(label)
+        self.blocks.append(block)
         return len(self.parents) - 1
 
 
@@ -82,31 +86,52 @@ def _element_features(tag: str, attributes: str) -> list[str]:
     return features
 
 
+def _stands_apart(features: list[str]) -> bool:
+    return not {"hidden", "role advert", "role notice"}.isdisjoint(features)
+
+
 def parse(source: str) -> Page:
-    """The tree of a whole page.  White space inside a leaf is one space, references are decoded."""
+    """The tree of a whole page, with references in its texts decoded."""
     page = Page()
     open_tags, open_nodes, keeps = ["html"], [page.add(-1, ["root"])], [False]
+    depths: dict[str, list[int]] = defaultdict(list)  # where each tag is open
+    apart: list[list] = []  # open inline nodes: depth, tag, and elements of that tag open inside
     text: list[str] = []
-    linked = in_link = 0
+    linked = in_link = block = 0
 
-    def end_leaf() -> None:
-        nonlocal linked
+    def end_leaf(ends_block: bool = True) -> None:
+        nonlocal linked, block
         if text:
-            words = html.unescape("".join(text)).split()
+            said = html.unescape("".join(text))
+            words = said.split()
             if words:
-                said = " ".join(words)
                 n, share = len(words), linked / max(1, sum(map(len, text)))
                 size = "1" if n < 4 else "4" if n < 12 else "12" if n < 40 else "40"
                 links = "none" if not share else "some" if share < 0.5 else "most"
                 features = [f"words {size}", f"links {links}", f"in {open_tags[-1]}"]
-                page.add(open_nodes[-1], features, said, keeps[-1])
+                page.add(open_nodes[-1], features, said, keeps[-1], block)
             text.clear()
         linked = 0
-
-    def close(depth: int) -> None:
-        end_leaf()
+        block += ends_block
+
+    def open_node(tag: str, attributes: str, features: list[str]) -> None:
+        keep = (keeps[-1] or "data-keep" in attributes) and "data-drop" not in attributes
+        depths[tag].append(len(open_tags))
+        open_nodes.append(page.add(open_nodes[-1], features, None, keep))
+        open_tags.append(tag)
+        keeps.append(keep)
+
+    def close(depth: int, ends_block: bool = True) -> None:
+        end_leaf(ends_block)
+        for tag in open_tags[depth:]:
+            depths[tag].pop()
+        while apart and apart[-1][0] >= depth:
+            apart.pop()
         del open_tags[depth:], open_nodes[depth:], keeps[depth:]
 
+    def deepest(tags: set[str]) -> int:
+        return max((depths[t][-1] for t in tags if depths[t]), default=0)
+
     def say(part: str) -> None:
         nonlocal linked
         if part:
@@ -128,29 +153,32 @@ def parse(source: str) -> Page:
         if tag in _INLINE:
             if tag == "a":
                 in_link = 0 if ends else 1
+            if apart and apart[-1][1] == tag:
+                apart[-1][2] += -1 if ends else 1
+                if apart[-1][2] < 0:
+                    close(apart[-1][0], ends_block=False)
+            elif attributes and not ends and _stands_apart(features := _element_features(tag, attributes)):
+                end_leaf(ends_block=False)
+                apart.append([len(open_tags), tag, 0])
+                open_node(tag, attributes, features)
         elif tag == "br" or tag == "wbr":
             say(" " if tag == "br" else "")
         elif ends:
-            if tag in open_tags[1:]:
-                close(len(open_tags) - 1 - open_tags[::-1].index(tag))
+            if depths[tag]:
+                close(depths[tag][-1])
         elif tag in _RAW and not attributes.endswith("/"):
             stop = re.compile(f"</{re.escape(tag)}[^>]*>", re.I).search(source, at)
             at = stop.end() if stop else len(source)
         elif tag not in _VOID:
             end_leaf()
-            if open_tags[-1] == "p":
-                close(len(open_tags) - 1)
+            paragraph = deepest({"p"})
+            if paragraph and len(open_tags) - 1 - paragraph == sum(depth > paragraph for depth, *_ in apart):
+                close(paragraph)
             if tag in _ENDS:
-                same, outer = _ENDS[tag]
-                for depth in range(len(open_tags) - 1, 0, -1):
-                    if open_tags[depth] in same:
-                        close(depth)
-                    if depth >= len(open_tags) or open_tags[depth] in outer:
-                        break
-            keep = (keeps[-1] or "data-keep" in attributes) and "data-drop" not in attributes
-            open_nodes.append(page.add(open_nodes[-1], _element_features(tag, attributes), None, keep))
-            open_tags.append(tag)
-            keeps.append(keep)
+                same, outer = map(deepest, _ENDS[tag])
+                if same > outer:
+                    close(same)
+            open_node(tag, attributes, _element_features(tag, attributes))
             in_link = 0
         elif tag == "hr":
             end_leaf()
@@ -244,7 +272,11 @@ def main_text(source: str | None, model: Model) -> str:
     """The main text of one page, a line per block; empty if there is none."""
     page = parse(source or "")
     odds, _ = beliefs(page, model)
-    return "\n".join(text for text, o in zip(page.texts, odds) if text and o > 0)
+    runs: dict[int, list[str]] = defaultdict(list)
+    for text, block, o in zip(page.texts, page.blocks, odds):
+        if text and o > 0:
+            runs[block].append(text)
+    return "\n".join(" ".join("".join(run).split()) for run in runs.values())
 
 
 def extract(source: Column, model: Model) -> Column:

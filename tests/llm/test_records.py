@@ -167,3 +167,14 @@ def test_held_out_pages():
         right += sum(a == b for a, b in leaves)
         total += len(leaves)
     assert right > 0.8 * total
+
+
+def test_inline_adverts_and_hidden_words():
+    """They leave the sentence they stand in; other inline elements stay part of it."""
+    model = html_content.train(html_content.labelled_pages())
+    page = """<html><body><nav><a href="/">Home</a></nav><article><h1>The mayor spoke</h1>
+      <p>The <span class="name">mayor</span> spoke <span hidden>zzz</span>for an&nbsp;hour, <span class='ad'>buy <span>now</span> cheap</span> and left.</p>
+      <p>Nobody <a class="sponsored" href="x">Try our soap</a>clapped after <b>that</b> long speech.<div>People went home early.</div></article></body></html>"""
+    want = "The mayor spoke\nThe mayor spoke for an hour, and left.\nNobody clapped after that long speech.\nPeople went home early."
+    assert html_content.main_text(page, model) == want
+    assert html_content.main_text("<div>" * 50_000 + "<li>x" * 9 + "</div>" * 50_000, model).count("x") in (0, 9)
