@@ -24,25 +24,41 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxingest.sources import storage
+
 SHINGLE, SHARE, ANSWER_SHARE = 5, 0.8, 0.5
+ANSWER_WORDS = 0.25  # of an item's words stand in its answer, at least
 MATCH = "array<struct<item_id:bigint,score:double,share:double,answer_share:double,first_word:bigint>>"
 
 _K1, _B = 1.2, 0.75
 _BLOCK, _SHARD = 32, 1024  # items
 _WORDS = 1 << 18  # words of texts scored at a time
 _SEPARATORS = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
+_FOREIGN_MARKS = re.compile(r"[^\w\x00-\x7f]+")  # typographic quotes and dashes, no-break spaces
 _SALTS = np.random.default_rng(7).integers(1, 1 << 63, SHINGLE, np.uint64) | np.uint64(1)
 
 
 def words(text: str | None) -> list[bytes]:
-    """Lower-case words; ASCII punctuation separates them."""
-    return (text or "").lower().encode().translate(_SEPARATORS).split()
+    """Lower-case words: runs of letters and digits of any script."""
+    text = (text or "").lower()
+    if not text.isascii():
+        text = _FOREIGN_MARKS.sub(" ", text)
+    return text.encode().translate(_SEPARATORS).split()
 
 
 def split_answer(text: str) -> tuple[str, str]:
-    """Question and answer of an item given as one text: its last sentence answers, if it has several."""
+    """Question and answer of an item given as one text.
+
+    Its last sentences answer, as many as hold a quarter of its words, so that a changed
+    fragment at the end can't hide a copy.  A single sentence is all question.
+    """
     parts = re.split(r"(?<=[.!?])\s+(?=\S)", text.strip())
-    return (" ".join(parts[:-1]), parts[-1]) if len(parts) > 1 else (text, "")
+    needed, answer = ANSWER_WORDS * len(words(text)), len(parts) - 1
+    while answer > 1 and len(words(" ".join(parts[answer:]))) < needed:
+        answer -= 1
+    if answer < 1 or len(words(" ".join(parts[answer:]))) < needed:
+        return text, ""
+    return " ".join(parts[:answer]), " ".join(parts[answer:])
 
 
 class Terms(dict):
@@ -165,16 +181,19 @@ def search(texts: list[list[bytes]], shard: Shard) -> Iterator[tuple[int, tuple]
         yield text, (shard.ids[i], score, share, answered, -first)
 
 
-def build_index(items: DataFrame, id_col: str = "item_id", text_col: str = "text", max_mb: int = 64) -> list[Shard]:
-    """The index of a benchmark: ``text_col`` holds question and answer.
+def in_parts(items: DataFrame, text_col: str = "text", max_mb: float = 32) -> list[DataFrame]:
+    """A benchmark cut by the hash of its texts into parts of about ``max_mb`` megabytes."""
+    size = items.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    n = math.ceil(size / (max_mb * 2**20)) or 1
+    return [items.where(F.pmod(F.xxhash64(text_col), F.lit(n)) == part) for part in range(n)]
+
+
+def build_index(part: DataFrame, id_col: str = "item_id", text_col: str = "text") -> list[Shard]:
+    """The index of a benchmark, or of a part of one, that is small enough to go to every task.
 
-    It goes to every task, so a benchmark of more than ``max_mb`` megabytes of text is
-    refused; run it in parts.  Items without a word, and repeated rows, are left out.
+    Items without a word, and repeated rows, are left out.
     """
-    rows = items.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("text is not null")
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > max_mb << 20:
-        raise ValueError(f"the benchmark has {size >> 20} MB of text; at most {max_mb} MB can be searched at once")
+    rows = part.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("text is not null")
     found = sorted({(r.id, r.text) for r in rows.collect() if words(r.text)}, key=lambda r: (r[0] is None, r))
     parts = [found[i : i + _SHARD] for i in range(0, len(found), _SHARD)]
     return [build_shard([(i, *split_answer(text)) for i, text in part]) for part in parts]
@@ -219,15 +238,36 @@ def matches(text: Column, index: list[Shard]) -> Column:
     return found.asNondeterministic()(text)  # else a filter on the result searches again
 
 
-def without_benchmark(docs: DataFrame, items: DataFrame, text_col: str = "text") -> DataFrame:
+def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_mb: float = 32) -> DataFrame:
+    """``id_col`` and the values of MATCH for each benchmark item in a text.
+
+    A benchmark too large for one index is searched part by part, each part's matches
+    being written before the next index is sent out.
+    """
+    search = lambda part: docs.select(id_col, matches(F.col(text_col), build_index(part)).alias("found")).select(id_col, F.inline("found"))
+    parts = in_parts(items, max_mb=max_mb)
+    if len(parts) == 1:
+        return search(parts[0])
+    path = f"{storage.new_run_dir(docs.sparkSession, 'benchmark')}/matches"
+    for part in parts:
+        search(part).write.mode("append").parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def without_benchmark(docs: DataFrame, items: DataFrame, text_col: str = "text", max_mb: float = 32) -> DataFrame:
     """The rows of ``docs`` whose text holds no benchmark item."""
-    rows = docs.select(F.struct("*").alias("row"), matches(F.col(text_col), build_index(items)).alias("found"))
-    return rows.where(F.size("found") == 0).select("row.*")
+    parts = in_parts(items, max_mb=max_mb)
+    for number, part in enumerate(parts, 1):
+        rows = docs.select(F.struct("*").alias("row"), matches(F.col(text_col), build_index(part)).alias("found"))
+        docs = rows.where(F.size("found") == 0).select("row.*")
+        if number < len(parts):
+            path = f"{storage.new_run_dir(docs.sparkSession, 'benchmark')}/left"
+            docs.write.parquet(path)
+            docs = docs.sparkSession.read.parquet(path)
+    return docs
 
 
 def decontamination_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark item found in a document."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    index = build_index(spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    found = docs.select("doc_id", matches(F.col("text"), index).alias("found"))
-    return found.select("doc_id", F.inline("found"))
+    return find_items(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
