@@ -29,15 +29,18 @@ NOTICES = (
     ("AGPL-3.0", "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD-3-Clause", "may be used to endorse or promote products derived from this software without specific prior written permission"),
     ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("CC0-1.0", "CC0 1.0 Universal"),
     ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
     ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("GPL-1.0-or-later", "you can redistribute it and/or modify it under the terms of the GNU General Public License"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-2.0", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
@@ -53,6 +56,11 @@ NOTICES = (
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
+NOTICES += tuple((name, f"SPDX-License-Identifier: {name}") for name in sorted({name for name, _ in NOTICES}))
+
+#: Licences whose notice also stands in the texts of others, which count instead if found nearby.
+CONTAINED = {"BSD-2-Clause": ("BSD-3-Clause",), "GPL-1.0-or-later": ("GPL-2.0", "GPL-3.0")}
+NEARBY = 250  # words
 
 Notice = tuple[str, str]
 
@@ -75,6 +83,11 @@ def needed_words(notices: tuple[Notice, ...]) -> list[str]:
     return sorted(found)
 
 
+def _size_class(shingles: int) -> int:
+    """The size of the windows that look for a notice: a power of two, and four for two shingles."""
+    return 1 if shingles < 2 else max(4, 1 << math.ceil(math.log2(shingles)))
+
+
 def _with_words(rows: DataFrame, text: str) -> DataFrame:
     """``rows`` with the words of a text column in ``words``, for texts that have any.
 
@@ -129,10 +142,11 @@ def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         return _find_short(cut(short), short)
     templates = spark.createDataFrame([(n, *pair) for n, pair in enumerate(notices)], "n int, license string, notice string")
     templates = _with_words(templates, "notice").select("n", "license", "notice", F.array_distinct(_shingles()).alias("wanted"))
-    # Notices go by size: those of a class have more than half its size in shingles.
-    size = F.pow(2, F.ceil(F.log2(F.size("wanted")))).cast("int")
+    # Notices go by size: those of a class have at least half its size in shingles.
+    power = F.pow(2, F.ceil(F.log2(F.size("wanted")))).cast("int")
+    size = F.when(F.size("wanted") < 2, 1).otherwise(F.greatest(power, F.lit(4)))
     templates = templates.withColumn("size", size)
-    sizes = sorted({1 << math.ceil(math.log2(max(1, len(words(t)) - SHINGLE + 1))) for _, t in notices})
+    sizes = sorted({_size_class(len(words(t)) - SHINGLE + 1) for _, t in notices})
     # For each similar notice of another licence: the shingles that only one of the two has.
     other = templates.select(F.col("license").alias("other"), F.col("wanted").alias("theirs"))
     rivals = templates.join(other, (F.col("license") != F.col("other")) & F.arrays_overlap("wanted", "theirs")).groupBy("n").agg(
@@ -172,7 +186,15 @@ def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         "id", "license", "notice", F.col("m.first_word"),
         (F.col("m.first_word") + F.col("m.width") + SHINGLE - 2).alias("last_word"), "m.share",
     )
-    return long.union(_find_short(cut(short), short)) if short else long
+    return _without_contained(long.union(_find_short(cut(short), short)) if short else long)
+
+
+def _without_contained(found: DataFrame) -> DataFrame:
+    """Leave out notices that are part of another licence's text."""
+    around = Window.partitionBy("id").orderBy("first_word").rangeBetween(-NEARBY, NEARBY)
+    nearby = lambda others: F.coalesce(F.bool_or(F.col("license").isin(*others)).over(around), F.lit(False))
+    contained = reduce(or_, ((F.col("license") == name) & nearby(others) for name, others in CONTAINED.items()))
+    return found.withColumn("contained", contained).where(~F.col("contained")).drop("contained")
 
 
 def license_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -132,6 +132,57 @@ def test_benchmark_items_are_found(spark):
     assert decontamination.without_benchmark(docs, benchmark.limit(0)).count() == len(texts)
 
 
+def test_copied_items_with_other_marks_or_endings(spark):
+    """Typographic marks and no-break spaces part words, and a changed last fragment hides no copy."""
+    said = [prose(400 + i, 16) for i in range(3)]
+    items = [(0, f"{said[0]}, isn't it - \"so\"? {said[1]}."), (1, f"{said[2]}. {prose(410, 8)}. Ed.")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    copies = {
+        1: items[0][1].replace("'", "\u2019").replace(" - ", "\u2014").replace('"so"', "\u201cso\u201d").replace(" ", "\u00a0"),
+        2: items[1][1].replace("Ed.", "Anon."), 3: prose(420, 60),
+    }
+    docs = spark.createDataFrame([(i, t, None) for i, t in copies.items()], DOCS)
+    for max_mb in (32, 1e-4):  # one index, then one for each few items
+        assert {(r.doc_id, r.item_id) for r in decontamination.find_items(docs, benchmark, max_mb=max_mb).collect()} == {(1, 0), (2, 1)}
+        assert [r.doc_id for r in decontamination.without_benchmark(docs, benchmark, max_mb=max_mb).collect()] == [3]
+    assert len(decontamination.in_parts(benchmark, max_mb=1e-4)) > 1
+    assert decontamination.find_items(docs.limit(0), benchmark).count() == 0
+
+
+def test_found_items_equal_those_of_a_plain_search(spark):
+    """Copies with some words replaced: those are found whose windows hold 80 % of the shingles."""
+    draw = random.Random(11)
+    items = {i: f"{prose(500 + i, 20)}? {prose(600 + i, 12)}." for i in range(40)}
+    texts = {}
+    for i, item in items.items():
+        copy = item.split()
+        for at in draw.sample(range(len(copy)), draw.randrange(4)):
+            copy[at] = "replaced"
+        texts[i] = f"{prose(700 + i, draw.randrange(90))} {' '.join(copy)} {prose(800 + i, draw.randrange(90))}"
+    shingles = lambda t: {tuple(w[i : i + 5]) for w in [decontamination.words(t)] for i in range(len(w) - 4)}
+    want = {(d, i) for d, t in texts.items() for i, item in items.items() if len(shingles(item) & shingles(t)) >= 0.8 * len(shingles(item))}
+    docs = spark.createDataFrame([(i, t, None) for i, t in texts.items()], DOCS)
+    found = decontamination.find_items(docs, spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == want and 10 < len(want) < 40
+
+
+def test_licences_told_apart_and_short_forms(spark):
+    head = next(n for name, n in licenses.NOTICES if name == "BSD-2-Clause")
+    clause = "Neither the name of the owner may be used to endorse or promote products derived from this software without specific prior written permission."
+    free = "This is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"
+    texts = [
+        (f"{head}: {prose(1, 40)}", {"BSD-2-Clause"}), (f"{head}: {prose(1, 70)} {clause}", {"BSD-3-Clause"}),
+        ("# SPDX-License-Identifier: MIT", {"MIT"}), ("// SPDX-License-Identifier: Apache-2.0", {"Apache-2.0"}),
+        ("SPDX-License-Identifier: GPL-2.0-only", {"GPL-2.0"}), ("The photos are licensed under CC BY 4.0 by their owners", {"CC-BY-4.0"}),
+        (f"{free}. {prose(2, 30)}", {"GPL-1.0-or-later"}),
+        (f"{free} as published by the Free Software Foundation, either version 3 of the License, or later", {"GPL-3.0"}),
+    ]
+    docs = [(i, f"{prose(i, 50)}\n{t}\n{prose(i + 9, 30)}", None) for i, (t, _) in enumerate(texts)]
+    found = licenses.find_notices(spark.createDataFrame(docs, DOCS)).collect()
+    assert {i: {r.license for r in found if r.id == i} for i in range(len(texts))} == {i: names for i, (_, names) in enumerate(texts)}
+    assert licenses.find_notices(spark.createDataFrame([], DOCS)).count() == 0
+
+
 def test_licence_notices(spark):
     notices = dict(enumerate(licenses.NOTICES))
     docs = [(i, f"{prose(i, 37 + i)} {notice.upper()} {prose(i + 50, 60)}", None) for i, (_, notice) in notices.items()]
