@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rxingest.functions import keys as K
 from rxingest.functions import payload as P
 from rxingest.functions.timeutil import utc_date, utc_hour_start, utc_timestamp
+from rxingest.plans import messages as M
 from rxingest.plans import profile
 
 
@@ -44,6 +45,12 @@ def test_strip_prefixes_only_in_tag_names(spark):
     assert got == '<a xmlns:ns2="urn:x" note="ns3:keep">see ns2:x</a><ns5:b/><c></c>'
 
 
+def test_each_payload_step_is_computed_once(spark):
+    lines = spark.createDataFrame([("a/20230901/f", None, "{}")], "source_file string, file_time timestamp, line string")
+    plan = M.decode_envelopes(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("!--.*?--") == 1  # the pattern that strips prefixes
+
+
 def test_first_version_trimmed(spark):
     rows = [
         ("<h><version> 2.0.5 </version><x><version>9</version></x></h>", "2.0.5"),
