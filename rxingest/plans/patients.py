@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxingest.functions import keys as K
+from rxingest.functions import payload as P
 from rxingest.functions.timeutil import utc_date
 from rxingest.plans import batch, profile, tables
 from rxingest.plans import messages as M
@@ -160,15 +161,23 @@ def research_extract(spark: SparkSession, tables_dir: str, k: int = 5, output_di
 
 def most_frequent_patients(lines: DataFrame, n: int = 10) -> list[str]:
     """The patients with the most landed envelopes; of equals, the first in order."""
-    counts = parse_envelopes(lines).where("patient != ''").groupBy("patient").count()
+    return _most_frequent(parse_envelopes(lines), n)
+
+
+def _most_frequent(envelopes: DataFrame, n: int = 10) -> list[str]:
+    counts = envelopes.where("patient != ''").groupBy("patient").count()
     return [r.patient for r in counts.orderBy(F.desc("count"), "patient").limit(n).collect()]
 
 
 def without_patients(lines: DataFrame, patients: Sequence[str]) -> DataFrame:
     """The landed lines that don't belong to the patients; unreadable lines must not name them either."""
+    return parse_envelopes(lines).where(~_theirs(F.col("malformed"), patients)).select(*lines.columns)
+
+
+def _theirs(malformed: Column, patients: Sequence[str]) -> Column:
+    """True for envelopes of the patients, and for unreadable ones that name them."""
     named = F.exists(F.array(*map(F.lit, patients)).cast("array<string>"), lambda p: F.contains("line", p))
-    theirs = F.when(F.col("malformed"), named).otherwise(F.col("patient").isin(list(patients)))
-    return parse_envelopes(lines).where(~F.coalesce(theirs, F.lit(False))).select(*lines.columns)
+    return F.coalesce(F.when(malformed, named).otherwise(F.col("patient").isin(list(patients))), F.lit(False))
 
 
 def erase_patients(
@@ -177,14 +186,21 @@ def erase_patients(
     """Erase patients from landed lines, quarantine and all tables; rows of each output before and after.
 
     The lines that stay are written below ``output_dir`` as the new landed table.  Quarantine
-    and tables are then loaded anew from them, over the earlier ones, so nothing derived from
-    an erased line is left.  By default the ten patients with the most envelopes go.
+    and tables are then written anew from their envelopes, over the earlier ones, so nothing
+    derived from an erased line is left.  Each line is parsed once for both.  By default the
+    ten patients with the most envelopes go.
     """
     lines, catalog = M.envelope_lines(spark, tables_dir), M.xsd_catalog(spark, tables_dir)
-    patients = most_frequent_patients(lines) if patients is None else patients
     out = (output_dir or storage.new_run_dir(spark, "outputs")).rstrip("/")
-    before = {"landed": lines.count(), **dict(batch.ingest_batch(spark, lines, catalog, out))}
-    kept = sinks.stage_parquet(spark, without_patients(lines, patients), f"{out}/landed")
-    after = {"landed": kept.count(), **dict(batch.ingest_batch(spark, kept, catalog, out))}
+    run = storage.new_run_dir(spark, "staging")
+    try:
+        staged = batch.stage_validated(spark, lines, catalog, run)
+        patients = _most_frequent(staged) if patients is None else patients
+        before = {"landed": lines.count(), **dict(batch.write_batch(spark, staged, out))}
+        kept = sinks.stage_parquet(spark, without_patients(lines, patients), f"{out}/landed")
+        left = staged.where(~_theirs(F.col("status") == P.BAD_ENVELOPE, patients))
+        after = {"landed": kept.count(), **dict(batch.write_batch(spark, left, out))}
+    finally:
+        storage.remove_own_dir(spark, run)
     rows = [(name, n, after.get(name, 0)) for name, n in before.items()]
     return spark.createDataFrame(rows, "output string, rows_before bigint, rows_after bigint")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rxingest.functions import payload as P
 from rxingest.plans import batch, patients, profile, reports, steps
+from rxingest.plans import messages as M
 from rxingest.sources import sinks
 
 KEY = list(profile.DISPENSE_KEY)
@@ -138,3 +139,13 @@ def test_erasure(spark, odd_tables, tmp_path):
     assert patients.without_patients(kept, gone).count() == kept.count()
     left = spark.read.parquet(str(tmp_path / "out" / batch.PATIENT))
     assert left.where(F.col("patient").isin(gone)).count() == 0
+
+
+def test_erasure_parses_each_line_once(spark, odd_tables, tmp_path, monkeypatch):
+    calls, validate = [], M.validate_lines
+    monkeypatch.setattr(M, "validate_lines", lambda *args, **more: calls.append(args) or validate(*args, **more))
+    tables = str(tmp_path / "tables")
+    sinks.sink_parquet(spark.read.parquet(f"{odd_tables}/envelopes.parquet").limit(50), f"{tables}/envelopes.parquet")
+    sinks.sink_parquet(spark.read.parquet(f"{odd_tables}/xsd_files.parquet"), f"{tables}/xsd_files.parquet")
+    assert patients.erase_patients(spark, tables).where("output = 'landed'").first().rows_before == 50
+    assert len(calls) == 1
