@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rxingest.functions import payload as P
 from rxingest.operators import conformity
 from rxingest.operators.dedup import keep_latest
-from rxingest.operators.upsert import read_table, upsert
+from rxingest.operators.upsert import BUCKET, read_table, upsert
 from rxingest.operators.xml import XsdCatalog, is_corrupt, parse_once, validating_parse
 from rxingest.plans import messages as M
 from rxingest.plans import profile, steps
@@ -85,7 +85,7 @@ def merge_loaded(table_dir: str, rows: DataFrame, replayed: bool) -> None:
     created, operation, position, *line = M.dedup_order()
     order = [created, operation, position, ~F.col("replayed"), *line]
     incoming = rows.select(*LOADED_COLUMNS).withColumn("replayed", F.lit(replayed))
-    upsert(table_dir, incoming, keys, lambda df: keep_latest(df, keys, order).select(*incoming.columns))
+    upsert(table_dir, incoming, keys, lambda df: keep_latest(df, [BUCKET, *keys], order))
 
 
 def replay_rejected(

@@ -35,3 +35,13 @@ def test_upsert(spark):
         assert len(rows) == read_table(spark, table).count() == 201
         assert rows["m3", None] == (2, "b") and rows["m4", "g"] == (1, "a") and rows["new", "g"] == (1, "c")
         assert storage.list_names(spark, staging) == left
+
+
+def test_rows_of_a_bucket_are_kept_in_key_order(spark):
+    table = storage.new_run_dir(spark, "upsert-test")
+    for start in (0, 1):
+        rows = spark.createDataFrame([(f"m{i * 7919 % 400:03}", "g", 1, "a") for i in range(start, 400, 2)], COLUMNS)
+        upsert(table, rows, ["k1", "k2"], lambda df: keep_latest(df, [BUCKET, "k1", "k2"], ["version"]))
+    buckets = [spark.read.parquet(f"{table}/{b}").coalesce(1).collect() for b in _files(spark, table)]
+    assert sum(map(len, buckets)) == 400
+    assert all([r.k1 for r in b] == sorted(r.k1 for r in b) for b in buckets)
