@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rxingest.operators import inference, nested
-from rxingest.operators.xml import CORRUPT_FIELD, XsdCatalog, parse_once, validating_parse
+from rxingest.operators.xml import CORRUPT_FIELD, XsdCatalog, parse_once, xml_options
 from rxingest.operators.xsd import tree_paths
 from rxingest.plans import messages as M
 from rxingest.plans import profile, tables
-from rxingest.sources import landing
+from rxingest.sources import landing, sinks, storage
 
 def _message_facts(valid: DataFrame, *group_cols: str) -> DataFrame:
     """What the nodes of valid messages held; the field for rejected text is none of them."""
@@ -162,22 +162,27 @@ def _struct_from_types(types: dict[str, str]) -> T.StructType:
 
 def ingest_inferred_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The product table, parsed with an inferred-then-patched schema instead of a declared one."""
-    validated = M.validated_envelopes(spark, tables_dir, paths=())
     catalog = M.xsd_catalog(spark, tables_dir)
-    facts = _message_facts(_valid(spark, tables_dir))
-    inferred = {
-        r["path"]: r["type"]
-        for r in facts.select(F.col("node").alias("path"), inference.xml_type(F.col("flags")).alias("type")).collect()
-    }
-    # Leaves stay text: a value that its XSD allows, such as a padded number, may not fit the inferred type.
-    schema = inference.text_leaves(patched_schema(inferred, catalog))
-    valid = M.valid_messages(validated).drop("msg")
-    typed = validating_parse(F.col("stripped"), F.col("xsd_name"), catalog, schema)
-    reparsed = parse_once(valid, typed, "msg")
-    # Bring the typed parse to the text shape the dispense plans expect.
-    text_schema = catalog.parse_schema(leaves_as_text=True)
-    msg_t = reparsed.schema["msg"].dataType
-    aligned = reparsed.withColumn("msg", nested.align_column(F.col("msg"), msg_t, text_schema))
-    needed = dict.fromkeys([*tables.PRODUCT_COLUMNS, *M.ORDER_COLUMNS])
-    dispenses = M.dedup_dispenses(M.dispense_rows(aligned).select(*needed))
-    return tables.product_table(dispenses)
+    path, run = f"{storage.new_run_dir(spark, 'outputs')}/smc_product", storage.new_run_dir(spark, "staging")
+    try:
+        # Checked against their XSDs once; the schema is inferred from this parse and the texts are parsed again with it.
+        columns = ("source_file", "batch_day", "line_sha256", "operation", *profile.PATIENT_COLUMNS, "stripped", "msg")
+        valid = sinks.stage_parquet(spark, _valid(spark, tables_dir).select(*columns), run)
+        facts = _message_facts(valid)
+        inferred = {
+            r["path"]: r["type"]
+            for r in facts.select(F.col("node").alias("path"), inference.xml_type(F.col("flags")).alias("type")).collect()
+        }
+        # Leaves stay text: a value that its XSD allows, such as a padded number, may not fit the inferred type.
+        schema = inference.text_leaves(patched_schema(inferred, catalog))
+        reparsed = parse_once(valid.drop("msg"), F.from_xml("stripped", schema, xml_options()), "msg")
+        # Bring the typed parse to the text shape the dispense plans expect.
+        text_schema = catalog.parse_schema(leaves_as_text=True)
+        msg_t = reparsed.schema["msg"].dataType
+        aligned = reparsed.withColumn("msg", nested.align_column(F.col("msg"), msg_t, text_schema))
+        needed = dict.fromkeys([*tables.PRODUCT_COLUMNS, *M.ORDER_COLUMNS])
+        dispenses = M.dedup_dispenses(M.dispense_rows(aligned).select(*needed))
+        sinks.sink_parquet(tables.product_table(dispenses), path)
+    finally:
+        storage.remove_own_dir(spark, run)
+    return spark.read.parquet(path)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rxingest.operators import inference, nested
 from rxingest.operators.xml import xml_options
 from rxingest.plans import feeds, schemas
+from rxingest.plans import messages as M
 
 
 # -- plain-Python JSON type inference: infer a type tree per value and merge trees.
@@ -248,3 +249,10 @@ def test_xml_schema_matches_python(spark, small_tables):
     docs = [r.stripped for r in valid.select("stripped").collect()]
     got = {r.path: r.type for r in schemas.infer_xml_schema(spark, small_tables).collect()}
     assert got == _python_xml_schema(docs)
+
+
+def test_inferred_schema_load_checks_each_message_once(spark, small_tables, monkeypatch):
+    calls, validate = [], M.validate_lines
+    monkeypatch.setattr(M, "validate_lines", lambda *args, **more: calls.append(args) or validate(*args, **more))
+    assert schemas.ingest_inferred_schema(spark, small_tables).count() > 0
+    assert len(calls) == 1
