@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from rxingest.operators.dedup import keep_latest
-from rxingest.operators.upsert import BUCKET, read_table, upsert
+from rxingest.operators.upsert import BUCKET, BUCKETS, read_table, upsert
 from rxingest.sources import storage
 
 COLUMNS = "k1 string, k2 string, version int, v string"
@@ -45,3 +45,18 @@ def test_rows_of_a_bucket_are_kept_in_key_order(spark):
     buckets = [spark.read.parquet(f"{table}/{b}").coalesce(1).collect() for b in _files(spark, table)]
     assert sum(map(len, buckets)) == 400
     assert all([r.k1 for r in b] == sorted(r.k1 for r in b) for b in buckets)
+
+
+def test_a_large_bucket_is_spread_over_tasks(spark):
+    table, rows = storage.new_run_dir(spark, "upsert-test"), spark.range(4000).selectExpr("'m' || id AS k1", "'g' AS k2", "1 AS version", "'a' AS v")
+    settings = {BUCKETS: "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        for _ in range(2):
+            upsert(table, rows, ["k1", "k2"], lambda df: keep_latest(df, [BUCKET, "k1", "k2"], ["version"]))
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    sizes = [r["count"] for r in spark.read.parquet(table).groupBy("_metadata.file_path").count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 1000
