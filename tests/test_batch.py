@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from rxingest.plans import batch, steps
+from rxingest.plans import batch, profile, steps
 from rxingest.plans import messages as M
 from rxingest.sources import storage
 from rxingest.sources.landing import batch_day
@@ -79,3 +79,17 @@ def test_upsert_resumes_and_equals_full_dedup(spark, small_tables):
     again = batch.upsert_dispenses(spark, lines, catalog, target)
     assert storage.list_names(spark, f"{target}/_log") == log
     assert again.count() == merged.count()
+
+
+def test_audit_and_patients_read_no_messages(spark, small_tables):
+    lines, catalog = M.envelope_lines(spark, small_tables), M.xsd_catalog(spark, small_tables)
+    run = storage.new_run_dir(spark, "batch-test")
+    staged = batch.stage_validated(spark, lines, catalog, run)
+    out = _fresh(spark, "batch")
+    batch.write_batch(spark, staged, out)
+    rows = M.dispense_rows(M.valid_messages(staged)).select("patientConcat", *profile.PATIENT_COLUMNS).distinct()
+    patients = spark.read.parquet(f"{out}/{batch.PATIENT}").select(rows.columns)
+    assert patients.count() == rows.count() and patients.exceptAll(rows).count() == 0
+    # A message that cannot be read any more does no harm to what needs none.
+    unread = staged.withColumn("msg", F.raise_error(F.lit("read")).cast(staged.schema["msg"].dataType))
+    assert batch.audit_rows(unread).agg(F.sum("envelopes")).first()[0] == lines.count()
