@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -242,3 +243,17 @@ def test_counts_beyond_32_bits():
         [code] = ngram_lm._unpacked(reply["pair_codes"], "<u2")
         assert 0.93 * 6_000_000_000 < ngram_lm.LEVELS[code] <= 6_000_000_000
     assert ngram_lm.LEVELS[-1] > 2**62 and (np.diff(ngram_lm.LEVELS) > 0).all()
+
+
+def test_pairs_of_a_chunk_take_little_memory():
+    texts = [prose(seed, 2000) for seed in range(100)]
+    tracemalloc.start()
+    try:
+        own = ngram_lm.Chunk(texts)
+        pairs, place = own.pairs()
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 36 * len(own.tokens)
+    assert (pairs[place] & 0xFFFFFFFF == own.tokens).all() and (pairs[place][1:] >> 32 == own.tokens[:-1]).all()
+    assert (np.diff(pairs) > 0).all()
